@@ -155,3 +155,65 @@ def _whole():
     from pyspark.sql import Window
 
     return Window.partitionBy()
+
+
+def dependency_violations(std: DataFrame) -> DataFrame:
+    """Keys that break the two lookups the repair relies on, as (rule, key, distinct_values).
+
+    ``item_price``: items with more than one distinct price. ``category_price_item``:
+    (category, price at 6 decimals) pairs with more than one distinct item; the key
+    is the category ('' when null), `` | `` and the price with two decimals.
+    Only rows with both item and price count. Empty when both dependencies hold.
+    """
+    rows = std.where(F.col("item").isNotNull() & F.col("price_per_unit").isNotNull())
+    items = (
+        rows.groupBy("item")
+        .agg(F.count_distinct("price_per_unit").alias("distinct_values"))
+        .where(F.col("distinct_values") > 1)
+        .select(F.lit("item_price").alias("rule"), F.col("item").alias("key"), "distinct_values")
+    )
+    price = F.col("price_per_unit").cast("decimal(18,6)")
+    pairs = (
+        rows.groupBy("category", price.alias("price"))
+        .agg(F.count_distinct("item").alias("distinct_values"))
+        .where(F.col("distinct_values") > 1)
+        .select(
+            F.lit("category_price_item").alias("rule"),
+            F.concat(
+                F.coalesce(F.col("category"), F.lit("")), F.lit(" | "), F.col("price").cast("decimal(18,2)").cast("string")
+            ).alias("key"),
+            "distinct_values",
+        )
+    )
+    return items.unionByName(pairs).withColumn("distinct_values", F.col("distinct_values").cast("long"))
+
+
+def duplicate_id_report(raw: DataFrame, data_cols: Sequence[str]) -> DataFrame:
+    """Ids (trimmed, case-sensitive, nulls left out) found on two or more raw rows.
+
+    copies counts rows, versions distinct row contents as exported (nulls equal),
+    raw_ids distinct untrimmed spellings; first and last line numbers are given.
+    """
+    from retailflow.functions.text import strip_space
+
+    tid = strip_space(F.col("transaction_id"))
+    grouped = (
+        raw.where(F.col("transaction_id").isNotNull())
+        .groupBy(tid.alias("_tid"))
+        .agg(
+            F.count(F.lit(1)).alias("copies"),
+            F.count_distinct(F.struct(*[F.col(c) for c in data_cols])).alias("versions"),
+            F.count_distinct("transaction_id").alias("raw_ids"),
+            F.min("line_no").alias("first_line_no"),
+            F.max("line_no").alias("last_line_no"),
+        )
+        .where(F.col("copies") >= 2)
+    )
+    return grouped.select(
+        F.col("_tid").alias("transaction_id"),
+        F.col("copies").cast("long"),
+        F.col("versions").cast("long"),
+        F.col("raw_ids").cast("long"),
+        "first_line_no",
+        "last_line_no",
+    )

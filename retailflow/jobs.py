@@ -19,7 +19,7 @@ from retailflow.operators.repair import (
     recover_missing_values as _recover,
 )
 from retailflow.operators.standardize import standardize_fields as _standardize
-from retailflow.plans import cleaning, reports
+from retailflow.plans import analytics, cleaning, insights, reports
 from retailflow.schema import DATA_COLUMNS
 from retailflow.session import configure
 from retailflow.sources import tables
@@ -156,3 +156,141 @@ def discount_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.payment_mix(_ledger(spark, data_dir))
+
+
+# ---- insights and analytics -------------------------------------------------------
+
+
+def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures of the ledger."""
+    return insights.kpi_summary(_ledger(spark, data_dir))
+
+
+def top_product_price_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean unit price of the top products against all products."""
+    return insights.top_product_price_premium(_ledger(spark, data_dir))
+
+
+def priciest_item_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest-priced items of each category with their revenue."""
+    return insights.priciest_item_per_category(_ledger(spark, data_dir))
+
+
+def price_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of unit price with revenue and orders across products."""
+    return insights.price_correlations(_ledger(spark, data_dir))
+
+
+def seasonal_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """January (by default) against the other complete months."""
+    return insights.seasonal_lift(_ledger(spark, data_dir))
+
+
+def peak_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue rank of each complete month within its year and overall."""
+    return insights.peak_months(_ledger(spark, data_dir))
+
+
+def customer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue share of the top customers against an even split."""
+    return insights.customer_concentration(_ledger(spark, data_dir))
+
+
+def discount_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discounted against undiscounted mean order value and quantity."""
+    return insights.discount_lift(_ledger(spark, data_dir))
+
+
+def channel_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue share per sales channel."""
+    return insights.channel_share(_ledger(spark, data_dir))
+
+
+def product_tail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How little the weakest products sell."""
+    return insights.product_tail(_ledger(spark, data_dir))
+
+
+def monthly_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete months with a highlight flag and the mean month."""
+    return insights.monthly_baseline(_ledger(spark, data_dir))
+
+
+def segment_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean order value per channel and per discount flag."""
+    return insights.segment_comparison(_ledger(spark, data_dir))
+
+
+def customer_lifetime_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's lifetime measures and spend rank."""
+    return analytics.customer_lifetime_summary(_ledger(spark, data_dir))
+
+
+def customer_spend_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's spend decile."""
+    return analytics.customer_spend_deciles(_ledger(spark, data_dir))
+
+
+def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product's measures, share and rank."""
+    return analytics.product_performance(_ledger(spark, data_dir))
+
+
+def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best-selling products within each category."""
+    return analytics.top_products_per_category(_ledger(spark, data_dir))
+
+
+def payment_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment methods within each sales channel."""
+    return analytics.payment_by_channel(_ledger(spark, data_dir))
+
+
+def customer_cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and active customers by first-purchase cohort and month."""
+    return analytics.customer_cohort_revenue(_ledger(spark, data_dir))
+
+
+def new_vs_returning_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New and returning customers per month."""
+    return analytics.new_vs_returning_customers(_ledger(spark, data_dir))
+
+
+def discount_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discount and unknown-flag rates per category."""
+    return analytics.discount_rate_by_category(_ledger(spark, data_dir))
+
+
+def monthly_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per month and category with the month share."""
+    return analytics.monthly_category_revenue(_ledger(spark, data_dir))
+
+
+def monthly_channel_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and mean order value per month and channel."""
+    return analytics.monthly_channel_revenue(_ledger(spark, data_dir))
+
+
+def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, orders, units and customers per day."""
+    return analytics.daily_revenue(_ledger(spark, data_dir))
+
+
+def month_over_month_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Growth of each month over the month before."""
+    return analytics.month_over_month_growth(_ledger(spark, data_dir))
+
+
+def same_month_yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Growth of each month over the same month a year earlier."""
+    return analytics.same_month_yoy_growth(_ledger(spark, data_dir))
+
+
+def cumulative_revenue_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue with the year-to-date total."""
+    return analytics.cumulative_revenue_by_year(_ledger(spark, data_dir))
+
+
+def item_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price history of items sold at more than one price."""
+    return analytics.item_price_changes(_ledger(spark, data_dir))

@@ -253,3 +253,146 @@ def item_price_changes(sales: DataFrame) -> DataFrame:
     return g.withColumn("_n", prices).where(F.col("_n") > 1).select(
         "item", "price_per_unit", "first_date", "last_date", F.col("orders").cast("long")
     )
+
+
+# DuckDB statements of the same analyses over a view named ``txn_ledger``.
+# Cents are CAST(round(total_spent * 100) AS HUGEINT); a ratio n / d rounded half
+# away from zero to hundredths is sign(n * d) * ((2 * abs(n) + abs(d)) // (2 * abs(d))) / 100.
+
+CUSTOMER_LIFETIME_SUMMARY_SQL = """
+WITH g AS (SELECT customer_id, SUM(CAST(round(total_spent * 100) AS HUGEINT)) AS c, COUNT(*) AS n,
+                  MIN(transaction_date) AS first_purchase, MAX(transaction_date) AS last_purchase
+           FROM txn_ledger GROUP BY customer_id)
+SELECT customer_id, CAST(c AS DOUBLE) / 100 AS lifetime_spend, n AS orders,
+       CAST(sign(c) * ((2 * abs(c) + n) // (2 * n)) AS DOUBLE) / 100 AS avg_order_value,
+       first_purchase, last_purchase, rank() OVER (ORDER BY c DESC) AS spend_rank
+FROM g
+"""
+
+CUSTOMER_SPEND_DECILES_SQL = """
+WITH g AS (SELECT customer_id, SUM(CAST(round(total_spent * 100) AS HUGEINT)) AS c FROM txn_ledger GROUP BY customer_id),
+p AS (SELECT customer_id, c, row_number() OVER (ORDER BY c DESC, customer_id) AS p, COUNT(*) OVER () AS n FROM g)
+SELECT customer_id, CAST(c AS DOUBLE) / 100 AS lifetime_spend, CAST(1 + (10 * (p - 1)) // n AS INTEGER) AS decile FROM p
+"""
+
+PRODUCT_PERFORMANCE_SQL = """
+WITH g AS (SELECT item, category, SUM(CAST(round(total_spent * 100) AS HUGEINT)) AS c,
+                  CAST(SUM(quantity) AS HUGEINT) AS u, COUNT(*) AS n
+           FROM txn_ledger GROUP BY item, category),
+t AS (SELECT SUM(c) AS tc FROM g)
+SELECT item, category, CAST(c AS DOUBLE) / 100 AS revenue, CAST(u AS BIGINT) AS units_sold, n AS orders,
+       CAST(sign(c * u) * ((2 * abs(c) + abs(u)) // (2 * abs(NULLIF(u, 0)))) AS DOUBLE) / 100 AS avg_unit_price,
+       CAST(sign(c) * ((2 * abs(c * 10000) + tc) // (2 * tc)) AS DOUBLE) / 100 AS revenue_share_pct,
+       rank() OVER (ORDER BY c DESC) AS revenue_rank
+FROM g, t
+"""
+
+TOP_PRODUCTS_PER_CATEGORY_SQL = """
+WITH g AS (SELECT category, item, SUM(CAST(round(total_spent * 100) AS HUGEINT)) AS c,
+                  CAST(SUM(quantity) AS BIGINT) AS units_sold, COUNT(*) AS orders
+           FROM txn_ledger GROUP BY category, item),
+r AS (SELECT *, row_number() OVER (PARTITION BY category ORDER BY c DESC, item) AS category_rank FROM g)
+SELECT category, item, CAST(c AS DOUBLE) / 100 AS revenue, units_sold, orders, CAST(category_rank AS INTEGER) AS category_rank
+FROM r WHERE category_rank <= 3
+"""
+
+PAYMENT_BY_CHANNEL_SQL = """
+WITH g AS (SELECT location, payment_method, SUM(CAST(round(total_spent * 100) AS HUGEINT)) AS c, COUNT(*) AS n
+           FROM txn_ledger GROUP BY location, payment_method),
+w AS (SELECT *, SUM(n) OVER (PARTITION BY location) AS ln FROM g)
+SELECT location, payment_method, n AS orders,
+       CAST((2 * n * 10000 + ln) // (2 * ln) AS DOUBLE) / 100 AS channel_share_pct,
+       CAST(c AS DOUBLE) / 100 AS revenue
+FROM w
+"""
+
+CUSTOMER_COHORT_REVENUE_SQL = """
+WITH f AS (SELECT customer_id, strftime(MIN(transaction_date), '%Y-%m') AS cohort_month FROM txn_ledger GROUP BY customer_id),
+s AS (SELECT l.*, f.cohort_month, CAST(round(total_spent * 100) AS HUGEINT) AS c
+      FROM txn_ledger l JOIN f USING (customer_id))
+SELECT cohort_month, year_month,
+       CAST((CAST(substr(year_month, 1, 4) AS INT) * 12 + CAST(substr(year_month, 6, 2) AS INT))
+          - (CAST(substr(cohort_month, 1, 4) AS INT) * 12 + CAST(substr(cohort_month, 6, 2) AS INT)) AS INTEGER) AS months_since,
+       COUNT(DISTINCT customer_id) AS active_customers, COUNT(*) AS orders, CAST(SUM(c) AS DOUBLE) / 100 AS revenue
+FROM s GROUP BY cohort_month, year_month
+"""
+
+NEW_VS_RETURNING_CUSTOMERS_SQL = """
+WITH f AS (SELECT customer_id, strftime(MIN(transaction_date), '%Y-%m') AS cohort_month FROM txn_ledger GROUP BY customer_id),
+s AS (SELECT l.*, l.year_month = f.cohort_month AS is_new, CAST(round(total_spent * 100) AS HUGEINT) AS c
+      FROM txn_ledger l JOIN f USING (customer_id))
+SELECT year_month,
+       COUNT(DISTINCT customer_id) FILTER (WHERE is_new) AS new_customers,
+       COUNT(DISTINCT customer_id) FILTER (WHERE NOT is_new) AS returning_customers,
+       CAST(COALESCE(SUM(c) FILTER (WHERE is_new), 0) AS DOUBLE) / 100 AS new_revenue,
+       CAST(COALESCE(SUM(c) FILTER (WHERE NOT is_new), 0) AS DOUBLE) / 100 AS returning_revenue
+FROM s GROUP BY year_month
+"""
+
+DISCOUNT_RATE_BY_CATEGORY_SQL = """
+WITH g AS (SELECT category, COUNT(*) AS n,
+                  COUNT(*) FILTER (WHERE discount_applied = 'Yes') AS y,
+                  COUNT(*) FILTER (WHERE discount_applied = 'No') AS o,
+                  COUNT(*) FILTER (WHERE discount_applied = 'Unknown') AS u
+           FROM txn_ledger GROUP BY category)
+SELECT category, n AS orders,
+       CAST((2 * y * 10000 + (y + o)) // (2 * NULLIF(y + o, 0)) AS DOUBLE) / 100 AS discounted_pct,
+       CAST((2 * u * 10000 + n) // (2 * n) AS DOUBLE) / 100 AS unknown_pct
+FROM g
+"""
+
+MONTHLY_CATEGORY_REVENUE_SQL = """
+WITH g AS (SELECT year_month, category, SUM(CAST(round(total_spent * 100) AS HUGEINT)) AS c, COUNT(*) AS orders,
+                  CAST(SUM(quantity) AS BIGINT) AS units_sold
+           FROM txn_ledger GROUP BY year_month, category),
+w AS (SELECT *, SUM(c) OVER (PARTITION BY year_month) AS mc FROM g)
+SELECT year_month, category, CAST(c AS DOUBLE) / 100 AS revenue, orders, units_sold,
+       CAST(sign(c * mc) * ((2 * abs(c * 10000) + abs(mc)) // (2 * abs(NULLIF(mc, 0)))) AS DOUBLE) / 100 AS month_share_pct
+FROM w
+"""
+
+MONTHLY_CHANNEL_REVENUE_SQL = """
+WITH g AS (SELECT year_month, location, SUM(CAST(round(total_spent * 100) AS HUGEINT)) AS c, COUNT(*) AS n
+           FROM txn_ledger GROUP BY year_month, location)
+SELECT year_month, location, CAST(c AS DOUBLE) / 100 AS revenue, n AS orders,
+       CAST(sign(c) * ((2 * abs(c) + n) // (2 * n)) AS DOUBLE) / 100 AS avg_order_value
+FROM g
+"""
+
+DAILY_REVENUE_SQL = """
+SELECT transaction_date, CAST(SUM(CAST(round(total_spent * 100) AS HUGEINT)) AS DOUBLE) / 100 AS revenue,
+       COUNT(*) AS orders, CAST(SUM(quantity) AS BIGINT) AS units_sold, COUNT(DISTINCT customer_id) AS customers
+FROM txn_ledger GROUP BY transaction_date
+"""
+
+MONTH_OVER_MONTH_GROWTH_SQL = """
+WITH m AS (SELECT year_month, SUM(CAST(round(total_spent * 100) AS HUGEINT)) AS c FROM txn_ledger GROUP BY year_month),
+l AS (SELECT year_month, c, LAG(c) OVER (ORDER BY year_month) AS p FROM m)
+SELECT year_month, CAST(c AS DOUBLE) / 100 AS revenue, CAST(p AS DOUBLE) / 100 AS prev_revenue,
+       CAST(sign((c - p) * p) * ((2 * abs((c - p) * 10000) + abs(p)) // (2 * abs(NULLIF(p, 0)))) AS DOUBLE) / 100 AS growth_pct
+FROM l
+"""
+
+SAME_MONTH_YOY_GROWTH_SQL = """
+WITH m AS (SELECT year_month, SUM(CAST(round(total_spent * 100) AS HUGEINT)) AS c FROM txn_ledger GROUP BY year_month),
+l AS (SELECT a.year_month, a.c, b.c AS p FROM m a
+      LEFT JOIN m b ON b.year_month = strftime(CAST(a.year_month || '-01' AS DATE) - INTERVAL 12 MONTH, '%Y-%m'))
+SELECT year_month, CAST(c AS DOUBLE) / 100 AS revenue, CAST(p AS DOUBLE) / 100 AS last_year_revenue,
+       CAST(sign((c - p) * p) * ((2 * abs((c - p) * 10000) + abs(p)) // (2 * abs(NULLIF(p, 0)))) AS DOUBLE) / 100 AS growth_pct
+FROM l
+"""
+
+CUMULATIVE_REVENUE_BY_YEAR_SQL = """
+WITH m AS (SELECT year, year_month, SUM(CAST(round(total_spent * 100) AS HUGEINT)) AS c FROM txn_ledger GROUP BY year, year_month)
+SELECT CAST(year AS INTEGER) AS year, year_month, CAST(c AS DOUBLE) / 100 AS revenue,
+       CAST(SUM(c) OVER (PARTITION BY year ORDER BY year_month) AS DOUBLE) / 100 AS ytd_revenue
+FROM m
+"""
+
+ITEM_PRICE_CHANGES_SQL = """
+WITH g AS (SELECT item, CAST(price_per_unit AS DECIMAL(18,6)) AS p6, MIN(price_per_unit) AS price_per_unit,
+                  MIN(transaction_date) AS first_date, MAX(transaction_date) AS last_date, COUNT(*) AS orders
+           FROM txn_ledger WHERE item <> 'Unknown Item' GROUP BY item, p6)
+SELECT item, price_per_unit, first_date, last_date, orders FROM g
+QUALIFY COUNT(*) OVER (PARTITION BY item) > 1
+"""

@@ -237,3 +237,148 @@ def segment_comparison(sales: DataFrame) -> DataFrame:
         F.lit("discount").alias("dimension"), F.col("discount_applied").alias("segment"), mean_order_value().alias("avg_order_value")
     )
     return channels.unionByName(discounts)
+
+
+# DuckDB statements of the same analyses over a view named ``txn_ledger``.
+# Cents are CAST(round(total_spent * 100) AS HUGEINT); a ratio n / d rounded half
+# away from zero to hundredths is sign(n * d) * ((2 * abs(n) + abs(d)) // (2 * abs(d))) / 100.
+
+KPI_SUMMARY_SQL = """
+WITH s AS (SELECT *, CAST(round(total_spent * 100) AS HUGEINT) AS c FROM txn_ledger)
+SELECT COUNT(*) AS orders,
+       CAST(COALESCE(SUM(c), 0) AS DOUBLE) / 100 AS revenue,
+       CAST(sign(SUM(c)) * ((2 * abs(SUM(c)) + COUNT(*)) // (2 * NULLIF(COUNT(*), 0))) AS DOUBLE) / 100 AS avg_order_value,
+       COUNT(DISTINCT customer_id) AS customers,
+       COUNT(DISTINCT CASE WHEN item <> 'Unknown Item' THEN item END) AS products,
+       COUNT(DISTINCT category) AS categories,
+       MIN(transaction_date) AS first_date, MAX(transaction_date) AS last_date
+FROM s
+"""
+
+CHANNEL_SHARE_SQL = """
+WITH g AS (SELECT location, SUM(CAST(round(total_spent * 100) AS HUGEINT)) AS c, COUNT(*) AS n
+           FROM txn_ledger GROUP BY location),
+t AS (SELECT SUM(c) AS tc FROM g)
+SELECT location, CAST(c AS DOUBLE) / 100 AS revenue, n AS orders,
+       CAST(sign(c) * ((2 * abs(c * 10000) + tc) // (2 * tc)) AS DOUBLE) / 100 AS revenue_share_pct
+FROM g, t
+"""
+
+SEGMENT_COMPARISON_SQL = """
+WITH s AS (SELECT *, CAST(round(total_spent * 100) AS HUGEINT) AS c FROM txn_ledger),
+g AS (SELECT 'channel' AS dimension, location AS segment, SUM(c) AS c, COUNT(*) AS n FROM s GROUP BY location
+      UNION ALL
+      SELECT 'discount', discount_applied, SUM(c), COUNT(*) FROM s
+      WHERE discount_applied IN ('Yes', 'No') GROUP BY discount_applied)
+SELECT dimension, segment, CAST(sign(c) * ((2 * abs(c) + n) // (2 * n)) AS DOUBLE) / 100 AS avg_order_value FROM g
+"""
+
+DISCOUNT_LIFT_SQL = """
+WITH s AS (SELECT *, CAST(round(total_spent * 100) AS HUGEINT) AS c FROM txn_ledger),
+a AS (SELECT COUNT(*) FILTER (WHERE discount_applied = 'Yes') AS ny,
+             COUNT(*) FILTER (WHERE discount_applied = 'No') AS nn,
+             COALESCE(SUM(c) FILTER (WHERE discount_applied = 'Yes'), 0) AS cy,
+             COALESCE(SUM(c) FILTER (WHERE discount_applied = 'No'), 0) AS cn,
+             CAST(COALESCE(SUM(quantity) FILTER (WHERE discount_applied = 'Yes'), 0) AS HUGEINT) AS qy,
+             CAST(COALESCE(SUM(quantity) FILTER (WHERE discount_applied = 'No'), 0) AS HUGEINT) AS qn
+      FROM s)
+SELECT CAST(sign(cy) * ((2 * abs(cy) + ny) // (2 * NULLIF(ny, 0))) AS DOUBLE) / 100 AS aov_yes,
+       CAST(sign(cn) * ((2 * abs(cn) + nn) // (2 * NULLIF(nn, 0))) AS DOUBLE) / 100 AS aov_no,
+       CASE WHEN ny > 0 AND nn > 0 THEN CAST(sign((cy * nn - cn * ny) * cn) * ((2 * abs((cy * nn - cn * ny) * 10000) + abs(cn * ny))
+            // (2 * abs(NULLIF(cn * ny, 0)))) AS DOUBLE) / 100 END AS aov_lift_pct,
+       CAST(sign(qy) * ((2 * abs(qy * 100) + ny) // (2 * NULLIF(ny, 0))) AS DOUBLE) / 100 AS qty_yes,
+       CAST(sign(qn) * ((2 * abs(qn * 100) + nn) // (2 * NULLIF(nn, 0))) AS DOUBLE) / 100 AS qty_no,
+       CASE WHEN ny > 0 AND nn > 0 THEN CAST(sign((qy * nn - qn * ny) * qn) * ((2 * abs((qy * nn - qn * ny) * 10000) + abs(qn * ny))
+            // (2 * abs(NULLIF(qn * ny, 0)))) AS DOUBLE) / 100 END AS qty_lift_pct
+FROM a
+"""
+
+CUSTOMER_CONCENTRATION_SQL = """
+WITH g AS (SELECT customer_id, SUM(CAST(round(total_spent * 100) AS HUGEINT)) AS c FROM txn_ledger GROUP BY customer_id),
+t AS (SELECT SUM(c) AS tc, COUNT(*) AS nc FROM g),
+k AS (SELECT SUM(c) AS kc FROM (SELECT c FROM g ORDER BY c DESC, customer_id LIMIT 5))
+SELECT nc AS customers, CAST(kc AS DOUBLE) / 100 AS top_revenue,
+       CAST(sign(kc) * ((2 * abs(kc * 10000) + tc) // (2 * tc)) AS DOUBLE) / 100 AS top_share_pct,
+       CAST((2 * least(5, nc) * 10000 + nc) // (2 * nc) AS DOUBLE) / 100 AS even_share_pct
+FROM t, k
+"""
+
+PRODUCT_TAIL_SQL = """
+WITH g AS (SELECT item, category, SUM(CAST(round(total_spent * 100) AS HUGEINT)) AS c, COUNT(*) AS n
+           FROM txn_ledger GROUP BY item, category),
+t AS (SELECT SUM(c) AS tc, SUM(n) AS tn, COUNT(*) AS np FROM g),
+k AS (SELECT COUNT(*) AS kp, SUM(n) AS kn, SUM(c) AS kc
+      FROM (SELECT c, n FROM g ORDER BY c, item, category LIMIT 10))
+SELECT kp AS tail_products,
+       CAST((2 * kn * 100 + kp) // (2 * kp) AS DOUBLE) / 100 AS tail_avg_orders,
+       CAST((2 * tn * 100 + np) // (2 * np) AS DOUBLE) / 100 AS all_avg_orders,
+       CAST(sign(kc) * ((2 * abs(kc * 10000) + tc) // (2 * tc)) AS DOUBLE) / 100 AS tail_revenue_share_pct
+FROM k, t
+"""
+
+SEASONAL_LIFT_SQL = """
+WITH m AS (SELECT year_month, SUM(CAST(round(total_spent * 100) AS HUGEINT)) AS c FROM txn_ledger
+           WHERE year_month < (SELECT strftime(max(transaction_date), '%Y-%m') FROM txn_ledger)
+           GROUP BY year_month),
+a AS (SELECT COUNT(*) FILTER (WHERE CAST(substr(year_month, 6, 2) AS INT) = 1) AS nh,
+             COUNT(*) FILTER (WHERE CAST(substr(year_month, 6, 2) AS INT) <> 1) AS no,
+             COALESCE(SUM(c) FILTER (WHERE CAST(substr(year_month, 6, 2) AS INT) = 1), 0) AS sh,
+             COALESCE(SUM(c) FILTER (WHERE CAST(substr(year_month, 6, 2) AS INT) <> 1), 0) AS so
+      FROM m)
+SELECT nh AS months_highlight, no AS months_other,
+       CAST(sign(sh) * ((2 * abs(sh) + nh) // (2 * NULLIF(nh, 0))) AS DOUBLE) / 100 AS highlight_avg,
+       CAST(sign(so) * ((2 * abs(so) + no) // (2 * NULLIF(no, 0))) AS DOUBLE) / 100 AS other_avg,
+       CASE WHEN nh > 0 AND no > 0 THEN CAST(sign((sh * no - so * nh) * so) * ((2 * abs((sh * no - so * nh) * 10000) + abs(so * nh))
+            // (2 * abs(NULLIF(so * nh, 0)))) AS DOUBLE) / 100 END AS lift_pct
+FROM a
+"""
+
+PEAK_MONTHS_SQL = """
+WITH m AS (SELECT year_month, SUM(CAST(round(total_spent * 100) AS HUGEINT)) AS c FROM txn_ledger
+           WHERE year_month < (SELECT strftime(max(transaction_date), '%Y-%m') FROM txn_ledger)
+           GROUP BY year_month)
+SELECT year_month, CAST(substr(year_month, 1, 4) AS INTEGER) AS year, CAST(c AS DOUBLE) / 100 AS revenue,
+       CAST(rank() OVER (PARTITION BY substr(year_month, 1, 4) ORDER BY c DESC) AS INTEGER) AS rank_in_year,
+       CAST(rank() OVER (ORDER BY c DESC) AS INTEGER) AS rank_overall
+FROM m
+"""
+
+MONTHLY_BASELINE_SQL = """
+WITH m AS (SELECT year_month, SUM(CAST(round(total_spent * 100) AS HUGEINT)) AS c, COUNT(*) AS orders,
+                  CAST(SUM(quantity) AS BIGINT) AS units_sold
+           FROM txn_ledger
+           WHERE year_month < (SELECT strftime(max(transaction_date), '%Y-%m') FROM txn_ledger)
+           GROUP BY year_month)
+SELECT year_month, CAST(year_month || '-01' AS DATE) AS month_start, CAST(c AS DOUBLE) / 100 AS revenue,
+       orders, units_sold, CAST(substr(year_month, 6, 2) AS INT) = 1 AS is_highlight,
+       AVG(CAST(c AS DOUBLE)) OVER () / 100 AS baseline_revenue
+FROM m ORDER BY year_month
+"""
+
+PRICIEST_ITEM_PER_CATEGORY_SQL = """
+WITH g AS (SELECT category, item, MAX(price_per_unit) AS price_per_unit,
+                  SUM(CAST(round(total_spent * 100) AS HUGEINT)) AS c
+           FROM txn_ledger WHERE item <> 'Unknown Item' GROUP BY category, item)
+SELECT category, item, price_per_unit, CAST(c AS DOUBLE) / 100 AS revenue
+FROM g QUALIFY price_per_unit = MAX(price_per_unit) OVER (PARTITION BY category)
+"""
+
+TOP_PRODUCT_PRICE_PREMIUM_SQL = """
+WITH g AS (SELECT item, category, SUM(CAST(round(total_spent * 100) AS HUGEINT)) AS c, SUM(quantity) AS u
+           FROM txn_ledger GROUP BY item, category),
+p AS (SELECT item, category, c, CAST(c AS DOUBLE) / (u * 100.0) AS unit_price FROM g),
+t AS (SELECT AVG(unit_price) AS t FROM (SELECT unit_price FROM p ORDER BY c DESC, item, category LIMIT 10)),
+a AS (SELECT AVG(unit_price) AS a FROM p)
+SELECT round(t, 2) AS top_avg_price, round(a, 2) AS all_avg_price, round(100.0 * (t - a) / NULLIF(a, 0), 2) AS premium_pct
+FROM t, a
+"""
+
+PRICE_CORRELATIONS_SQL = """
+WITH g AS (SELECT item, category, SUM(CAST(round(total_spent * 100) AS HUGEINT)) AS c, SUM(quantity) AS u, COUNT(*) AS n
+           FROM txn_ledger WHERE item <> 'Unknown Item' GROUP BY item, category),
+p AS (SELECT CAST(c AS DOUBLE) / (u * 100.0) AS unit_price, CAST(c AS DOUBLE) / 100 AS rev, CAST(n AS DOUBLE) AS orders FROM g)
+SELECT COUNT(*) AS products,
+       CASE WHEN COUNT(*) >= 2 AND stddev_pop(unit_price) > 0 AND stddev_pop(rev) > 0 THEN corr(unit_price, rev) END AS corr_price_revenue,
+       CASE WHEN COUNT(*) >= 2 AND stddev_pop(unit_price) > 0 AND stddev_pop(orders) > 0 THEN corr(unit_price, orders) END AS corr_price_orders
+FROM p
+"""

@@ -19,9 +19,9 @@ from retailflow.operators.repair import (
     recover_missing_values as _recover,
 )
 from retailflow.operators.standardize import standardize_fields as _standardize
-from retailflow.plans import analytics, cleaning, insights, reports
+from retailflow.plans import analytics, cleaning, exports, insights, publishing, reports
 from retailflow.schema import DATA_COLUMNS
-from retailflow.session import configure
+from retailflow.session import configure, scratch_path
 from retailflow.sources import tables
 
 
@@ -84,9 +84,16 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_transactions(_raw(spark, data_dir))
 
 
-def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw row cleaning leaves out, with the reason."""
-    return cleaning.quarantine_rejected_rows(_run(spark, data_dir))
+def quarantine_rejected_rows(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Every raw row cleaning leaves out, with the reason.
+
+    The rows are kept with all their raw values in ``quarantine_dir`` (a new
+    folder under the checkpoint root by default); the result is read from there.
+    """
+    target = quarantine_dir or scratch_path(spark, "quarantine")
+    rejected = cleaning.quarantine_rejected_rows(_run(spark, data_dir), with_raw_values=True)
+    rejected.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target).select("line_no", "transaction_id", "reason")
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -294,3 +301,103 @@ def cumulative_revenue_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price history of items sold at more than one price."""
     return analytics.item_price_changes(_ledger(spark, data_dir))
+
+
+# ---- raw export checks and the legacy export -----------------------------------------
+
+
+def late_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export rows dated more than a week before a sale seen earlier in the file."""
+    return exports.late_rows(_raw(spark, data_dir))
+
+
+def restatement_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales sent again in the export that the ledger already holds, with the columns that change."""
+    cleaned = cleaning.clean_transactions(_raw(spark, data_dir))
+    return exports.restatement_diff(_ledger(spark, data_dir), cleaned)
+
+
+def _legacy_run(spark: SparkSession, data_dir: str) -> cleaning.CleaningRun:
+    configure(spark)
+    return exports.prepare_legacy_cleaning(cleaning.ingest_raw_export(tables.legacy_export(spark, data_dir)))
+
+
+def legacy_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Table-rule violations of the legacy export after cleaning it by the same rules."""
+    return exports.legacy_rule_violations(_legacy_run(spark, data_dir))
+
+
+def legacy_valid_rows(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Legacy rows that pass every table rule; the others go to ``quarantine_dir`` with their broken rules."""
+    valid, rejected = exports.legacy_valid_rows(_legacy_run(spark, data_dir))
+    rejected.write.mode("overwrite").parquet(quarantine_dir or scratch_path(spark, "legacy-quarantine"))
+    return valid
+
+
+# ---- publishing ----------------------------------------------------------------------
+
+
+def publish_clean_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Cleaned transactions written as a headed CSV folder and read back under the clean schema."""
+    cleaned = cleaning.clean_transactions(_raw(spark, data_dir))
+    return publishing.publish_clean_csv(cleaned, out_dir or scratch_path(spark, "clean-csv"))
+
+
+def load_ledger(spark: SparkSession, data_dir: str, ledger_path: str | None = None) -> DataFrame:
+    """Cleaned export validated, published as the ledger table and reconciled."""
+    cleaned = cleaning.clean_transactions(_raw(spark, data_dir))
+    return publishing.load_ledger(cleaned, ledger_path or scratch_path(spark, "ledger"))
+
+
+def export_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The nine reports over the ledger saved as CSV folders, with their row counts."""
+    return publishing.export_reports(_ledger(spark, data_dir), out_dir or scratch_path(spark, "reports"))
+
+
+def run_end_to_end(
+    spark: SparkSession, data_dir: str, ledger_path: str | None = None, reports_dir: str | None = None
+) -> DataFrame:
+    """Raw export to published ledger and saved reports in one application."""
+    configure(spark)
+    return publishing.run_end_to_end(
+        tables.export(spark, data_dir),
+        ledger_path or scratch_path(spark, "ledger"),
+        reports_dir or scratch_path(spark, "reports"),
+    )
+
+
+def incremental_ledger_upsert(spark: SparkSession, data_dir: str, ledger_path: str | None = None) -> DataFrame:
+    """The ledger after merging the cleaned export into it by transaction id.
+
+    The merge replaces a table, so the given ledger is first published as a
+    working copy at ``ledger_path`` (a new folder by default).
+    """
+    target = ledger_path or scratch_path(spark, "ledger")
+    from retailflow.sources import files
+
+    files.write_ledger(_ledger(spark, data_dir), target)
+    cleaned = cleaning.clean_transactions(_raw(spark, data_dir))
+    return publishing.merge_into_ledger(spark, target, cleaned)
+
+
+def resumable_export_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The export loaded in committed batches of consecutive lines, then cleaned whole."""
+    configure(spark)
+    return publishing.resumable_export_load(
+        spark, tables.table_path(data_dir, tables.EXPORT), work_dir or scratch_path(spark, "batched-load")
+    )
+
+
+# A question over the published ledger: revenue and orders per year and channel.
+LEDGER_QUESTION_SQL = """
+SELECT year, location, ROUND(SUM(total_spent), 2) AS revenue, COUNT(*) AS orders
+FROM txn_ledger GROUP BY year, location ORDER BY year, location
+"""
+
+
+def query_ledger_sql(spark: SparkSession, data_dir: str, sql: str = LEDGER_QUESTION_SQL) -> DataFrame:
+    """Answer an ad hoc SQL question over the ledger, registered as the view ``txn_ledger``."""
+    from retailflow.sources import files
+
+    configure(spark)
+    return files.query_table(spark, tables.table_path(data_dir, tables.LEDGER), sql)

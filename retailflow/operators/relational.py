@@ -104,3 +104,27 @@ def with_global_positions(
     if position_col:
         out = out.withColumn(position_col, (F.row_number().over(local) + F.col("_offset")).cast("long"))
     return out.drop("_bucket", "_offset")
+
+
+def with_running_max_before(
+    df: DataFrame, order_col: str, value_col: str, out_col: str, buckets: int | None = None
+) -> DataFrame:
+    """Add ``out_col`` = max of ``value_col`` over all rows with a lower ``order_col`` (nulls ignored).
+
+    A prefix scan without one big task: rows are range-partitioned on
+    ``order_col``; each range's own maximum is computed, the maxima of all
+    earlier ranges are combined on a table with one row per range, and each
+    range then runs its local running maximum and takes the larger of the two.
+    """
+    spark = df.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, F.col(order_col)).withColumn("_bucket", F.spark_partition_id())
+    tops = ranged.groupBy("_bucket").agg(F.max(value_col).alias("_top"))
+    earlier = tops.select(
+        "_bucket", F.max("_top").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier")
+    )
+    local = F.max(value_col).over(
+        Window.partitionBy("_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    out = ranged.join(F.broadcast(earlier), "_bucket").withColumn(out_col, F.greatest(F.col("_earlier"), local))
+    return out.drop("_bucket", "_earlier")

@@ -401,3 +401,66 @@ def query_ledger_sql(spark: SparkSession, data_dir: str, sql: str = LEDGER_QUEST
 
     configure(spark)
     return files.query_table(spark, tables.table_path(data_dir, tables.LEDGER), sql)
+
+
+# ---- streaming ----------------------------------------------------------------------------
+
+
+def _export_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    from retailflow.streaming.jobs import export_stream
+
+    configure(spark)
+    return export_stream(spark, data_dir, f"{tables.EXPORT}.parquet")
+
+
+def stream_dedup_transactions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Streaming removal of repeat rows and repeated ids, state kept across batches and restarts."""
+    from retailflow.streaming import jobs as streaming
+
+    return streaming.stream_dedup_transactions(_export_stream(spark, data_dir), work_dir or scratch_path(spark, "stream-dedup"))
+
+
+def stream_clean_transactions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Streaming cleaning with lookups from earlier lines only; rule breakers quarantined."""
+    from retailflow.streaming import jobs as streaming
+
+    return streaming.stream_clean_transactions(_export_stream(spark, data_dir), work_dir or scratch_path(spark, "stream-clean"))
+
+
+def stream_monthly_revenue(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Monthly revenue kept current as the export streams in."""
+    from retailflow.streaming import jobs as streaming
+
+    return streaming.stream_monthly_revenue(_export_stream(spark, data_dir), work_dir or scratch_path(spark, "stream-monthly"))
+
+
+def stream_daily_channel_revenue(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Daily revenue per channel kept current as the export streams in."""
+    from retailflow.streaming import jobs as streaming
+
+    return streaming.stream_daily_channel_revenue(
+        _export_stream(spark, data_dir), work_dir or scratch_path(spark, "stream-daily-channel")
+    )
+
+
+def stream_late_rows(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Rows arriving well behind the latest date already seen in the stream."""
+    from retailflow.streaming import jobs as streaming
+
+    return streaming.stream_late_rows(_export_stream(spark, data_dir), work_dir or scratch_path(spark, "stream-late"))
+
+
+def stream_ledger_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The ledger with streamed clean rows merged in by transaction id."""
+    from retailflow.streaming import jobs as streaming
+
+    return streaming.stream_ledger_upsert(
+        _export_stream(spark, data_dir), _ledger(spark, data_dir), work_dir or scratch_path(spark, "stream-upsert")
+    )
+
+
+def stream_customer_spend(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Running spend and orders per customer as the export streams in."""
+    from retailflow.streaming import jobs as streaming
+
+    return streaming.stream_customer_spend(_export_stream(spark, data_dir), work_dir or scratch_path(spark, "stream-customers"))

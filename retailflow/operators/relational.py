@@ -74,36 +74,62 @@ def rank_within(partition: Sequence[str], order: Sequence[Column]) -> Column:
     return F.rank().over(Window.partitionBy(*partition).orderBy(*order))
 
 
+def with_value_buckets(df: DataFrame, key: str, buckets: int, out_col: str = "_bucket") -> DataFrame:
+    """Add ``out_col``: the bucket 0..buckets-1 of numeric ``key`` by approximate quantile boundaries.
+
+    The boundaries (at most ``buckets - 1`` numbers) are computed once and
+    fixed, and the bucket is a binary search over them in the JVM, so it is a
+    pure function of the value: equal keys share a bucket and a lower bucket
+    only holds lower keys, however the rows are partitioned or how often the
+    plan runs.
+    """
+    from pyspark.ml.feature import Bucketizer
+
+    bounds: list[float] = []
+    if buckets > 1:
+        probs = [i / buckets for i in range(1, buckets)]
+        bounds = sorted(set(df.approxQuantile(key, probs, 1.0 / (10 * buckets))))
+    if not bounds:
+        return df.withColumn(out_col, F.lit(0))
+    splits = [float("-inf"), *bounds, float("inf")]
+    keyed = df.withColumn("_bucket_key", F.col(key).cast("double"))
+    out = Bucketizer(splits=splits, inputCol="_bucket_key", outputCol=out_col, handleInvalid="keep").transform(keyed)
+    return out.withColumn(out_col, F.col(out_col).cast("int")).drop("_bucket_key")
+
+
+def _bucket_count(df: DataFrame, buckets: int | None) -> int:
+    return buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def with_global_positions(
     df: DataFrame,
-    order: Sequence[Column],
+    key: str,
+    descending: bool = True,
+    tiebreak: Sequence[Column] = (),
     rank_col: str | None = "rank",
     position_col: str | None = None,
     buckets: int | None = None,
 ) -> DataFrame:
-    """Add a global rank (ties share, next skips) and/or row position in ``order`` without one big task.
+    """Add a global rank on numeric ``key`` (ties share, next skips) and/or a row position.
 
-    Rows are range-partitioned on ``order`` into ``buckets`` contiguous ranges
-    (equal keys always land in the same range). Each range is numbered locally
-    and shifted by the number of rows in all earlier ranges; that offset table
-    has one row per range. So the work is spread over ``buckets`` tasks instead
-    of the single task of an unpartitioned window.
+    Positions order by ``key`` and then ``tiebreak``. No single task sees all
+    rows: rows are bucketed into contiguous value ranges, each range is
+    numbered locally and shifted by the number of rows in all lower ranges,
+    from a table with one row per range.
     """
-    spark = df.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_bucket", F.spark_partition_id())
-    sizes = ranged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
-        "_bucket",
-        (F.sum("_size").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    ).fillna(0, ["_offset"])
-    local = Window.partitionBy("_bucket").orderBy(*order)
-    out = ranged.join(F.broadcast(offsets), "_bucket")
+    n = _bucket_count(df, buckets)
+    sort = -F.col(key) if descending else F.col(key)
+    tagged = with_value_buckets(df.withColumn("_sort", sort), "_sort", n)
+    sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    local = Window.partitionBy("_bucket").orderBy(F.col("_sort"), *tiebreak)
+    out = tagged.join(F.broadcast(offsets), "_bucket")
     if rank_col:
         out = out.withColumn(rank_col, (F.rank().over(local) + F.col("_offset")).cast("long"))
     if position_col:
         out = out.withColumn(position_col, (F.row_number().over(local) + F.col("_offset")).cast("long"))
-    return out.drop("_bucket", "_offset")
+    return out.drop("_bucket", "_offset", "_sort")
 
 
 def with_running_max_before(
@@ -111,20 +137,20 @@ def with_running_max_before(
 ) -> DataFrame:
     """Add ``out_col`` = max of ``value_col`` over all rows with a lower ``order_col`` (nulls ignored).
 
-    A prefix scan without one big task: rows are range-partitioned on
-    ``order_col``; each range's own maximum is computed, the maxima of all
-    earlier ranges are combined on a table with one row per range, and each
-    range then runs its local running maximum and takes the larger of the two.
+    A prefix scan without one big task: rows are bucketed into contiguous
+    ranges of ``order_col``; each range's own maximum is computed, the maxima
+    of all lower ranges are combined on a table with one row per range, and
+    each range then runs its local running maximum and takes the larger of
+    the two.
     """
-    spark = df.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, F.col(order_col)).withColumn("_bucket", F.spark_partition_id())
-    tops = ranged.groupBy("_bucket").agg(F.max(value_col).alias("_top"))
+    n = _bucket_count(df, buckets)
+    tagged = with_value_buckets(df, order_col, n)
+    tops = tagged.groupBy("_bucket").agg(F.max(value_col).alias("_top"))
     earlier = tops.select(
         "_bucket", F.max("_top").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier")
     )
     local = F.max(value_col).over(
         Window.partitionBy("_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     )
-    out = ranged.join(F.broadcast(earlier), "_bucket").withColumn(out_col, F.greatest(F.col("_earlier"), local))
+    out = tagged.join(F.broadcast(earlier), "_bucket").withColumn(out_col, F.greatest(F.col("_earlier"), local))
     return out.drop("_bucket", "_earlier")

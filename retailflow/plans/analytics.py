@@ -42,7 +42,7 @@ def customer_lifetime_summary(sales: DataFrame) -> DataFrame:
         F.min("transaction_date").alias("first_purchase"),
         F.max("transaction_date").alias("last_purchase"),
     )
-    ranked = with_global_positions(c, [F.col(CENTS).desc()], rank_col="spend_rank")
+    ranked = with_global_positions(c, CENTS, descending=True, rank_col="spend_rank")
     return ranked.select(
         "customer_id",
         revenue().alias("lifetime_spend"),
@@ -58,7 +58,7 @@ def customer_spend_deciles(sales: DataFrame) -> DataFrame:
     """Every customer's spend decile, 1 for the top tenth (spend descending, then id)."""
     c = sales_measures(sales, ["customer_id"])
     n = c.agg(F.count(F.lit(1))).scalar()
-    pos = with_global_positions(c, [F.col(CENTS).desc(), F.col("customer_id")], rank_col=None, position_col="_p")
+    pos = with_global_positions(c, CENTS, True, [F.col("customer_id")], rank_col=None, position_col="_p")
     decile = (F.lit(1) + F.floor(F.lit(10) * (F.col("_p") - 1) / n)).cast("int")
     return pos.select("customer_id", revenue().alias("lifetime_spend"), decile.alias("decile"))
 
@@ -67,7 +67,7 @@ def product_performance(sales: DataFrame) -> DataFrame:
     """Every product's revenue, units, orders, mean unit price, revenue share and revenue rank."""
     p = sales_measures(sales, ["item", "category"])
     whole = grand_total(p, CENTS)
-    ranked = with_global_positions(p, [F.col(CENTS).desc()], rank_col="revenue_rank")
+    ranked = with_global_positions(p, CENTS, descending=True, rank_col="revenue_rank")
     return ranked.select(
         "item",
         "category",

@@ -59,10 +59,26 @@ def test_ranks_do_not_depend_on_bucket_count(spark, sf001):
 
     ledger = jobs._ledger(spark, sf001)
     per = ledger.groupBy("customer_id").agg(F.sum("quantity").alias("u"))
-    a = with_global_positions(per, [F.col("u").desc()], "r", "p", buckets=3)
-    b = with_global_positions(per, [F.col("u").desc()], "r", "p", buckets=17)
+    a = with_global_positions(per, "u", True, [F.col("customer_id")], "r", "p", buckets=3)
+    b = with_global_positions(per, "u", True, [F.col("customer_id")], "r", "p", buckets=17)
     ra = {r.customer_id: (r.r, r.u) for r in a.collect()}
     rb = {r.customer_id: (r.r, r.u) for r in b.collect()}
     assert ra == rb
     pos = sorted(r.p for r in a.collect())
     assert pos == list(range(1, len(pos) + 1))
+
+
+def test_running_max_matches_a_single_window_and_is_stable(spark, sf001):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from retailflow.operators.relational import with_running_max_before
+    from retailflow.operators.standardize import standardize_fields
+
+    std = standardize_fields(jobs._raw(spark, sf001)).select("line_no", "transaction_id", "transaction_date")
+    w = Window.orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    expected = {r.line_no: r.hw for r in std.select("line_no", F.max("transaction_date").over(w).alias("hw")).collect()}
+    for buckets in (1, 5, 8):
+        got = with_running_max_before(std, "line_no", "transaction_date", "hw", buckets)
+        assert {r.line_no: r.hw for r in got.collect()} == expected
+        assert {r.line_no: r.hw for r in got.select("line_no", "hw").collect()} == expected

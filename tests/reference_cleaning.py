@@ -149,3 +149,68 @@ def clean(raw: pd.DataFrame) -> pd.DataFrame:
     rec["year_month"] = [d.strftime("%Y-%m") for d in rec["transaction_date"]]
     cols = [c for c in DATA] + ["year", "month", "year_month"]
     return rec[["line_no", *cols]].reset_index(drop=True)
+
+
+def clean_in_arrival_order(raw: pd.DataFrame) -> pd.DataFrame:
+    """Cleaning where each lookup answer only uses earlier lines, and rule breakers are set aside.
+
+    The first row (by line) that passes the other rules keeps a repeated trimmed id.
+    """
+    std = standardize(dedup(ingest(raw)), label=False).sort_values("line_no")
+    item_price, cat_item = {}, {}
+    out = []
+    for r in std.to_dict("records"):
+        r = {k: _v(v) for k, v in r.items()}
+        p, q, t, item = r["price_per_unit"], r["quantity"], r["total_spent"], r["item"]
+        if p is None and item is not None:
+            p = item_price.get(item)
+        missing = [x is None for x in (p, q, t)]
+        if sum(missing) == 1:
+            if t is None:
+                t = p * q
+            elif q is None:
+                q = t / p if p != 0 else None
+            else:
+                p = t / q if q != 0 else None
+        if item is None and p is not None:
+            item = cat_item.get((r["category"], round(p, 6)))
+        if r["item"] is not None and r["price_per_unit"] is not None:
+            item_price.setdefault(r["item"], r["price_per_unit"])
+            cat_item.setdefault((r["category"], round(r["price_per_unit"], 6)), r["item"])
+        if p is None or q is None or t is None:
+            continue
+        d = r["transaction_date"]
+        q2 = int(np.rint(q))
+        t2 = float(np.rint(t * 100) / 100)
+        row = {
+            "line_no": r["line_no"],
+            "transaction_id": r["transaction_id"],
+            "customer_id": r["customer_id"],
+            "category": r["category"],
+            "item": item if item is not None else "Unknown Item",
+            "price_per_unit": float(p),
+            "quantity": q2,
+            "total_spent": t2,
+            "payment_method": r["payment_method"],
+            "location": r["location"],
+            "transaction_date": d,
+            "discount_applied": py_flag(r["discount_applied"]),
+            "year": d.year if d else None,
+            "month": d.month if d else None,
+            "year_month": d.strftime("%Y-%m") if d else None,
+        }
+        out.append(row)
+    emitted, seen = [], set()
+    for row in out:
+        ok = (
+            row["price_per_unit"] > 0
+            and row["quantity"] > 0
+            and row["total_spent"] > 0
+            and abs(row["price_per_unit"] * row["quantity"] - row["total_spent"]) < 0.01
+            and row["transaction_date"] is not None
+            and all(v is not None for v in row.values())
+        )
+        if ok and row["transaction_id"] not in seen:
+            seen.add(row["transaction_id"])
+            emitted.append(row)
+    return pd.DataFrame(emitted)

@@ -19,7 +19,7 @@ from retailflow.operators.repair import (
     recover_missing_values as _recover,
 )
 from retailflow.operators.standardize import standardize_fields as _standardize
-from retailflow.plans import analytics, cleaning, exports, insights, publishing, reports
+from retailflow.plans import analytics, cleaning, estimates, exports, insights, publishing, reports
 from retailflow.schema import DATA_COLUMNS
 from retailflow.session import configure, scratch_path
 from retailflow.sources import tables
@@ -464,3 +464,41 @@ def stream_customer_spend(spark: SparkSession, data_dir: str, work_dir: str | No
     from retailflow.streaming import jobs as streaming
 
     return streaming.stream_customer_spend(_export_stream(spark, data_dir), work_dir or scratch_path(spark, "stream-customers"))
+
+
+# ---- estimates and models ---------------------------------------------------------------
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct customers per month."""
+    return estimates.approx_distinct_customers_by_month(_ledger(spark, data_dir))
+
+
+def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated order value quantiles per category."""
+    return estimates.approx_order_value_quantiles(_ledger(spark, data_dir))
+
+
+def heavy_hitter_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers holding an outsized share of orders."""
+    return estimates.heavy_hitter_customers(_ledger(spark, data_dir))
+
+
+def sampled_category_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category orders and revenue estimated from a sample."""
+    return estimates.sampled_category_estimate(_ledger(spark, data_dir))
+
+
+def customer_value_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers clustered into value segments by recency, frequency and spend."""
+    return estimates.customer_value_segments(_ledger(spark, data_dir))
+
+
+def monthly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue forecast per category for the coming months."""
+    return estimates.monthly_revenue_forecast(_ledger(spark, data_dir))
+
+
+def discount_effect_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bootstrap interval for the discount effect on mean order value."""
+    return estimates.discount_effect_interval(_ledger(spark, data_dir))

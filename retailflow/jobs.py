@@ -121,6 +121,11 @@ def validate_clean_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_rule_violations(_run(spark, data_dir).finished)
 
 
+def ledger_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published ledger checked against its own table rules, one row per rule."""
+    return quality.ledger_rule_violations(_ledger(spark, data_dir))
+
+
 def duplicate_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids found on several raw rows, with copies and versions."""
     return quality.duplicate_id_report(_raw(spark, data_dir), DATA_COLUMNS)

@@ -65,6 +65,25 @@ def clean_row_rules() -> dict[str, Column]:
     }
 
 
+LEDGER_RULE_ORDER = (
+    "unique_id",
+    "positive_price",
+    "positive_quantity",
+    "positive_total",
+    "identity",
+    "date_present",
+    "not_null",
+    "discount_allowed",
+    "calendar",
+)
+
+
+def ledger_rule_violations(ledger: DataFrame) -> DataFrame:
+    """(rule, violations) of a stored ledger: the table rules plus calendar columns that match the date."""
+    rules = {**clean_row_rules(), "calendar": calendar_mismatch()}
+    return rule_violations(ledger, rules, "transaction_id", LEDGER_RULE_ORDER)
+
+
 def rule_violations(
     df: DataFrame,
     row_rules: Mapping[str, Column],

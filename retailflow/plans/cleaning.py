@@ -121,22 +121,33 @@ def prepare_cleaning(raw: DataFrame, date_formats=("yyyy-M-d",)) -> CleaningRun:
     return CleaningRun(raw, deduped, std, item_prices, category_items, recovered, finish_rows(recovered))
 
 
+# Checks that stop a cleaning run; the remaining table rules are enforced when the table is loaded.
+CLEANING_GATE = ("unique_id", "positive_price", "positive_quantity", "identity", "date_present")
+
+
 def clean_rule_violations(finished: DataFrame) -> DataFrame:
     """(rule, violations) of the table rules over cleaned rows, all eight rules listed."""
     return rule_violations(finished, clean_row_rules(), "transaction_id", CLEAN_RULE_ORDER)
 
 
+def cleaning_gate_violations(finished: DataFrame) -> DataFrame:
+    """(rule, violations) of the checks that stop a cleaning run."""
+    rules = {k: v for k, v in clean_row_rules().items() if k in CLEANING_GATE}
+    return rule_violations(finished, rules, "transaction_id", CLEANING_GATE)
+
+
 def clean_transactions(raw: DataFrame, strict: bool = True, run: CleaningRun | None = None) -> DataFrame:
     """One validated, typed row per transaction, sorted by date then id.
 
-    With ``strict`` the rules are checked first (one aggregate job) and a
-    violation raises :class:`~retailflow.operators.quality.RuleViolation`, so
-    nothing downstream is written. Null counts before and after cleaning are
-    logged.
+    With ``strict`` the cleaning checks (unique ids, positive price and
+    quantity, price x quantity = total, a date on every row) run first, in one
+    aggregate job, and a violation raises
+    :class:`~retailflow.operators.quality.RuleViolation`, so nothing
+    downstream is written. Null counts before and after cleaning are logged.
     """
     run = run or prepare_cleaning(raw)
     if strict:
-        assert_no_violations(clean_rule_violations(run.finished), "clean_transactions")
+        assert_no_violations(cleaning_gate_violations(run.finished), "clean_transactions")
     if log.isEnabledFor(logging.INFO):
         log.info("null counts: %s", [tuple(r) for r in cleaning_null_profile(run).collect()])
     return run.finished.select(*CLEAN_COLUMNS).orderBy("transaction_date", "transaction_id")
@@ -206,3 +217,197 @@ def cleaning_audit(run: CleaningRun) -> DataFrame:
         F.lit(len(CLEAN_COLUMNS)).alias("clean_columns"),
         ratio_round(F.col("clean_rows"), F.col("raw_rows"), 100, 1).alias("pct_kept"),
     )
+
+
+# ---- the same rules in DuckDB SQL, over a view named ``retail_export`` ----------------------
+
+# Outer white space as Python strips it (Unicode White_Space plus U+001C..U+001F).
+_SQL_SPACE = r"[\t\n\x0b\x0c\r\x{1c}-\x{1f} \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+_SQL_NULL_TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+))
+
+
+def _sql_null(c: str) -> str:
+    return f"CASE WHEN {c} IN ({_SQL_NULL_TOKENS}) THEN NULL ELSE {c} END"
+
+
+def _sql_strip(c: str) -> str:
+    return f"regexp_replace({c}, '^{_SQL_SPACE}+|{_SQL_SPACE}+$', '', 'g')"
+
+
+def _sql_title(c: str) -> str:
+    runs = f"regexp_extract_all({_sql_strip(c)}, '(\\p{{L}}+|\\P{{L}}+)')"
+    cased = f"array_to_string(list_transform({runs}, lambda x: upper(x[1]) || lower(x[2:])), '')"
+    return f"regexp_replace({cased}, '\\bAnd\\b', 'and', 'g')"
+
+
+def _sql_number(c: str) -> str:
+    s = _sql_strip(c)
+    pattern = "[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?"
+    v = f"TRY_CAST({s} AS DOUBLE)"
+    return f"CASE WHEN regexp_full_match({s}, '{pattern}') AND NOT isinf({v}) THEN {v} END"
+
+
+def _sql_date(c: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') "
+        f"THEN TRY_CAST(try_strptime({c}, '%Y-%m-%d') AS DATE) END"
+    )
+
+
+_SQL_INGESTED = "SELECT line_no, " + ", ".join(f"{_sql_null(c)} AS {c}" for c in DATA_COLUMNS) + " FROM retail_export"
+
+_SQL_STANDARDIZED_COLUMNS = ", ".join(
+    [
+        "line_no",
+        f"{_sql_strip('transaction_id')} AS transaction_id",
+        f"{_sql_strip('customer_id')} AS customer_id",
+        f"{_sql_title('category')} AS category",
+        f"{_sql_strip('item')} AS item",
+        f"{_sql_number('price_per_unit')} AS price_per_unit",
+        f"{_sql_number('quantity')} AS quantity",
+        f"{_sql_number('total_spent')} AS total_spent",
+        f"{_sql_title('payment_method')} AS payment_method",
+        f"{_sql_title('location')} AS location",
+        f"{_sql_date('transaction_date')} AS transaction_date",
+    ]
+)
+_SQL_FLAG = "CASE lower(discount_applied) WHEN 'true' THEN 'Yes' WHEN 'false' THEN 'No' ELSE 'Unknown' END"
+
+INGEST_RAW_EXPORT_SQL = _SQL_INGESTED
+
+DEDUP_TRANSACTIONS_SQL = (
+    f"SELECT * FROM ({_SQL_INGESTED}) QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY line_no) = 1"
+)
+
+STANDARDIZE_FIELDS_SQL = (
+    f"SELECT {_SQL_STANDARDIZED_COLUMNS}, {_SQL_FLAG} AS discount_applied FROM ({_SQL_INGESTED})"
+)
+
+_SQL_DEDUP_STANDARDIZED = (
+    f"SELECT {_SQL_STANDARDIZED_COLUMNS}, discount_applied FROM ({DEDUP_TRANSACTIONS_SQL})"
+)
+
+ITEM_PRICE_LOOKUP_SQL = f"""
+SELECT item, arg_min(price_per_unit, line_no) AS price_per_unit
+FROM ({_SQL_DEDUP_STANDARDIZED}) WHERE item IS NOT NULL AND price_per_unit IS NOT NULL GROUP BY item
+"""
+
+CATEGORY_PRICE_ITEM_LOOKUP_SQL = f"""
+SELECT category, CAST(price_per_unit AS DECIMAL(18,6)) AS price_per_unit, arg_min(item, line_no) AS item
+FROM ({_SQL_DEDUP_STANDARDIZED}) WHERE item IS NOT NULL AND price_per_unit IS NOT NULL
+GROUP BY category, CAST(price_per_unit AS DECIMAL(18,6))
+"""
+
+RECOVER_MISSING_VALUES_SQL = f"""
+WITH s AS ({_SQL_DEDUP_STANDARDIZED}),
+ip AS ({ITEM_PRICE_LOOKUP_SQL}),
+ci AS ({CATEGORY_PRICE_ITEM_LOOKUP_SQL}),
+a AS (SELECT s.line_no, s.transaction_id, s.category, s.item,
+             COALESCE(s.price_per_unit, ip.price_per_unit) AS p, s.quantity AS q, s.total_spent AS t
+      FROM s LEFT JOIN ip ON s.price_per_unit IS NULL AND s.item = ip.item),
+b AS (SELECT line_no, transaction_id, category, item,
+             COALESCE(p, CASE WHEN q IS NOT NULL AND t IS NOT NULL AND q <> 0 THEN t / q END) AS p,
+             COALESCE(q, CASE WHEN p IS NOT NULL AND t IS NOT NULL AND p <> 0 THEN t / p END) AS q,
+             COALESCE(t, p * q) AS t
+      FROM a)
+SELECT b.line_no, b.transaction_id, b.category, COALESCE(b.item, ci.item) AS item,
+       b.p AS price_per_unit, b.q AS quantity, b.t AS total_spent
+FROM b LEFT JOIN ci ON b.item IS NULL AND b.p IS NOT NULL
+     AND b.category IS NOT DISTINCT FROM ci.category AND CAST(b.p AS DECIMAL(18,6)) = ci.price_per_unit
+"""
+
+CLEAN_TRANSACTIONS_SQL = f"""
+WITH r AS ({RECOVER_MISSING_VALUES_SQL}),
+s AS ({_SQL_DEDUP_STANDARDIZED})
+SELECT s.transaction_id, s.customer_id, s.category, COALESCE(r.item, 'Unknown Item') AS item,
+       r.price_per_unit, CAST(round_even(r.quantity, 0) AS BIGINT) AS quantity,
+       round_even(r.total_spent * 100, 0) / 100 AS total_spent,
+       s.payment_method, s.location, s.transaction_date,
+       CASE lower(s.discount_applied) WHEN 'true' THEN 'Yes' WHEN 'false' THEN 'No' ELSE 'Unknown' END AS discount_applied,
+       CAST(year(s.transaction_date) AS INTEGER) AS year, CAST(month(s.transaction_date) AS INTEGER) AS month,
+       strftime(s.transaction_date, '%Y-%m') AS year_month
+FROM r JOIN s USING (line_no)
+WHERE r.price_per_unit IS NOT NULL AND r.quantity IS NOT NULL AND r.total_spent IS NOT NULL
+ORDER BY s.transaction_date, s.transaction_id
+"""
+
+MISSING_PATTERNS_SQL = f"""
+WITH s AS ({_SQL_DEDUP_STANDARDIZED}),
+p AS (SELECT concat_ws(',',
+         CASE WHEN item IS NULL THEN 'item' END, CASE WHEN price_per_unit IS NULL THEN 'price_per_unit' END,
+         CASE WHEN quantity IS NULL THEN 'quantity' END, CASE WHEN total_spent IS NULL THEN 'total_spent' END,
+         CASE WHEN discount_applied IS NULL THEN 'discount_applied' END) AS pattern,
+         (item IS NULL OR price_per_unit IS NULL OR quantity IS NULL OR total_spent IS NULL) AS any4,
+         discount_applied IS NULL AS nd
+      FROM s),
+g AS (SELECT pattern, COUNT(*) AS n FROM p GROUP BY pattern
+      UNION ALL SELECT '__any__', COUNT(*) FILTER (WHERE any4 OR nd) FROM p
+      UNION ALL SELECT '__any_but_discount__', COUNT(*) FILTER (WHERE any4) FROM p),
+t AS (SELECT COUNT(*) AS total FROM p)
+SELECT pattern, n AS rows, CAST((2 * n * 10000 + total) // (2 * total) AS DOUBLE) / 100 AS pct_rows FROM g, t
+"""
+
+DUPLICATE_ID_REPORT_SQL = f"""
+WITH r AS ({_SQL_INGESTED})
+SELECT {_sql_strip('transaction_id')} AS transaction_id, COUNT(*) AS copies,
+       COUNT(DISTINCT ({", ".join(DATA_COLUMNS)})) AS versions,
+       COUNT(DISTINCT transaction_id) AS raw_ids, MIN(line_no) AS first_line_no, MAX(line_no) AS last_line_no
+FROM r WHERE transaction_id IS NOT NULL
+GROUP BY {_sql_strip('transaction_id')} HAVING COUNT(*) >= 2
+"""
+
+LATE_ROWS_REPORT_SQL = f"""
+WITH s AS (SELECT line_no, {_sql_strip('transaction_id')} AS transaction_id, {_sql_date('transaction_date')} AS d
+           FROM ({_SQL_INGESTED})),
+h AS (SELECT *, MAX(d) OVER (ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high_water FROM s)
+SELECT line_no, transaction_id, d AS transaction_date, high_water, CAST(high_water - d AS INTEGER) AS days_late
+FROM h WHERE high_water - d > 7
+"""
+
+_SQL_RULE_COUNTS = """
+SELECT 'unique_id' AS rule, COUNT(*) - COUNT(DISTINCT transaction_id)
+         - CASE WHEN COUNT(*) FILTER (WHERE transaction_id IS NULL) > 0 THEN 1 ELSE 0 END AS violations FROM c
+UNION ALL SELECT 'positive_price', COUNT(*) FILTER (WHERE NOT COALESCE(price_per_unit > 0, FALSE)) FROM c
+UNION ALL SELECT 'positive_quantity', COUNT(*) FILTER (WHERE NOT COALESCE(quantity > 0, FALSE)) FROM c
+UNION ALL SELECT 'positive_total', COUNT(*) FILTER (WHERE NOT COALESCE(total_spent > 0, FALSE)) FROM c
+UNION ALL SELECT 'identity', COUNT(*) FILTER (
+    WHERE NOT COALESCE(abs(price_per_unit * quantity - total_spent) < 0.01, FALSE)) FROM c
+UNION ALL SELECT 'date_present', COUNT(*) FILTER (WHERE transaction_date IS NULL) FROM c
+UNION ALL SELECT 'not_null', COUNT(*) FILTER (WHERE transaction_id IS NULL OR customer_id IS NULL OR category IS NULL
+    OR item IS NULL OR price_per_unit IS NULL OR quantity IS NULL OR total_spent IS NULL OR payment_method IS NULL
+    OR location IS NULL OR transaction_date IS NULL OR discount_applied IS NULL OR year IS NULL OR month IS NULL
+    OR year_month IS NULL) FROM c
+UNION ALL SELECT 'discount_allowed', COUNT(*) FILTER (
+    WHERE NOT COALESCE(discount_applied IN ('Yes', 'No', 'Unknown'), FALSE)) FROM c
+"""
+
+VALIDATE_CLEAN_RULES_SQL = f"WITH c AS ({CLEAN_TRANSACTIONS_SQL}) {_SQL_RULE_COUNTS}"
+
+LEDGER_RULE_CHECK_SQL = f"""
+WITH c AS (SELECT * FROM txn_ledger) {_SQL_RULE_COUNTS}
+UNION ALL SELECT 'calendar', COUNT(*) FILTER (WHERE NOT COALESCE(
+    year = year(transaction_date) AND month = month(transaction_date)
+    AND year_month = strftime(transaction_date, '%Y-%m'), FALSE)) FROM c
+"""
+
+CLEANING_AUDIT_SQL = f"""
+WITH r AS (SELECT COUNT(*) AS n FROM retail_export),
+d AS (SELECT COUNT(*) AS n FROM ({DEDUP_TRANSACTIONS_SQL})),
+c AS (SELECT COUNT(*) AS n FROM ({CLEAN_TRANSACTIONS_SQL}))
+SELECT r.n AS raw_rows, 11 AS raw_columns, r.n - d.n AS duplicates_removed, d.n - c.n AS rows_dropped,
+       c.n AS clean_rows, 14 AS clean_columns, CAST((2 * c.n * 1000 + r.n) // (2 * r.n) AS DOUBLE) / 10 AS pct_kept
+FROM r, d, c
+"""
+
+DEPENDENCY_VIOLATIONS_SQL = f"""
+WITH s AS ({_SQL_DEDUP_STANDARDIZED}), k AS (SELECT * FROM s WHERE item IS NOT NULL AND price_per_unit IS NOT NULL)
+SELECT 'item_price' AS rule, item AS key, COUNT(DISTINCT price_per_unit) AS distinct_values
+FROM k GROUP BY item HAVING COUNT(DISTINCT price_per_unit) > 1
+UNION ALL
+SELECT 'category_price_item', COALESCE(category, '') || ' | ' || CAST(CAST(CAST(price_per_unit AS DECIMAL(18,6)) AS DECIMAL(18,2)) AS VARCHAR),
+       COUNT(DISTINCT item)
+FROM k GROUP BY category, CAST(price_per_unit AS DECIMAL(18,6)) HAVING COUNT(DISTINCT item) > 1
+"""

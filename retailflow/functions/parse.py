@@ -9,10 +9,8 @@ from pyspark.sql import functions as F
 
 from retailflow.functions.text import strip_space
 
-# A plain decimal number: optional sign, digits with an optional fraction (or a
-# bare fraction), optional exponent. Thousands separators, currency marks, units,
-# type suffixes such as '5d', 'nan' and 'inf' do not match.
-_PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# The characters a plain decimal number may use: digits, sign, point, exponent.
+_NUMBER_CHARS = "0123456789+-.eE"
 
 
 def parse_date(c: Column, formats: Sequence[str] = ("yyyy-M-d",)) -> Column:
@@ -25,9 +23,16 @@ def parse_date(c: Column, formats: Sequence[str] = ("yyyy-M-d",)) -> Column:
 
 
 def parse_number(c: Column) -> Column:
-    """The value of a plain decimal number with optional outer white space, else null."""
+    """The value of a plain decimal number with optional outer white space, else null.
+
+    A plain number has an optional sign, digits with an optional fraction (or a
+    bare fraction) and an optional exponent. A value made only of those
+    characters is cast; the cast rejects any other arrangement of them. So
+    thousands separators, currency marks, units, suffixes such as '5d', 'nan'
+    and 'inf' give null.
+    """
     s = strip_space(c)
-    value = F.when(s.rlike(_PLAIN_NUMBER), s.try_cast("double"))
+    value = F.when(F.translate(s, _NUMBER_CHARS, "") == "", s.try_cast("double"))
     # An exponent can overflow to infinity; that is not a usable amount either.
     return F.when(F.abs(value) < F.lit(float("inf")), value)
 

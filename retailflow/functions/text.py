@@ -9,12 +9,18 @@ from pyspark.sql import functions as F
 
 from retailflow.schema import NULL_TOKENS
 
-# Outer white space as Python's str.strip() sees it: Unicode White_Space plus the
-# information separators U+001C..U+001F. Tabs and no-break spaces are included.
-_OUTER_SPACE = r"(?U)\A[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+\z"
+# The characters Python's str.strip() removes: every code point for which
+# str.isspace() is true (tab to carriage return, the information separators
+# U+001C..U+001F, space, next line, no-break space, the Unicode space separators,
+# line and paragraph separators).
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
-# A run of letters or a run of non-letters.
-_LETTER_RUNS = r"(\p{L}+|\P{L}+)"
+# Any character that is neither a letter nor a plain space.
+_NON_LETTER = r"([^\p{L} ])"
 
 
 def null_tokens_to_null(c: Column, tokens: Iterable[str] = NULL_TOKENS) -> Column:
@@ -23,8 +29,11 @@ def null_tokens_to_null(c: Column, tokens: Iterable[str] = NULL_TOKENS) -> Colum
 
 
 def strip_space(c: Column) -> Column:
-    """Remove outer white space of any kind; an all-blank value becomes '' and null stays null."""
-    return F.regexp_replace(c, _OUTER_SPACE, "")
+    """Remove outer white space of any kind; an all-blank value becomes '' and null stays null.
+
+    Spark's ``trim`` with an explicit character set: no regular expression.
+    """
+    return F.trim(c, F.lit(WHITE_SPACE))
 
 
 def title_case(c: Column, lower_words: Iterable[str] = ("And",)) -> Column:
@@ -35,9 +44,10 @@ def title_case(c: Column, lower_words: Iterable[str] = ("And",)) -> Column:
     whole word in ``lower_words`` is then lower-cased again, so
     ``MILK AND honey`` becomes ``Milk and Honey``.
     """
-    runs = F.regexp_extract_all(c, F.lit(_LETTER_RUNS), 1)
-    cased = F.transform(runs, lambda r: F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))))
-    out = F.when(c.isNull(), F.lit(None).cast("string")).otherwise(F.array_join(cased, ""))
+    # initcap starts a word after a space only; a space is put after every other
+    # non-letter first and taken away again afterwards.
+    spaced = F.regexp_replace(F.lower(c), _NON_LETTER, "$1 ")
+    out = F.regexp_replace(F.initcap(spaced), _NON_LETTER + " ", "$1")
     for word in lower_words:
         out = F.regexp_replace(out, r"(?U)\b" + word + r"\b", word.lower())
     return out

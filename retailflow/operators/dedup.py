@@ -1,16 +1,16 @@
 """Keep-first deduplication in file order.
 
-"First" always means the lowest ``line_no``. Both operators are aggregations,
-so Spark combines rows map-side before the shuffle: a key that holds a third of
-all rows (null ids, a hot id, a block of identical copies) is reduced to one row
-per map task before it reaches a reducer, and no task ever holds a whole group.
+"First" always means the lowest ``line_no``. Both operators reduce rows
+map-side before the shuffle: a key that holds a third of all rows (null ids, a
+hot id, a block of identical copies) is cut to one row per map task before it
+reaches a reducer, and no task ever holds a whole group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailflow.schema import DATA_COLUMNS, ORDER_COLUMN
@@ -19,15 +19,12 @@ from retailflow.schema import DATA_COLUMNS, ORDER_COLUMN
 def keep_first(df: DataFrame, keys: Sequence[str], order_col: str = ORDER_COLUMN) -> DataFrame:
     """The earliest row (lowest ``order_col``) per key; null keys form one group.
 
-    One shuffle on ``keys``. The row travels as a struct led by ``order_col``, so
-    ``min`` of the struct is the earliest row and partial aggregation keeps one
-    row per key per map task.
+    ``row_number() = 1`` over the key: Spark plans it as a group limit that
+    keeps one row per key in each map task, one shuffle on ``keys``, and the
+    same limit after it, so no full group is ever sorted in one task.
     """
-    keys = list(keys)
-    payload = [c for c in df.columns if c not in keys and c != order_col]
-    first = F.min(F.struct(F.col(order_col), *[F.col(c) for c in payload])).alias("_first")
-    out = df.groupBy(*keys).agg(first)
-    return out.select(*[F.col(c) if c in keys else F.col(f"_first.{c}").alias(c) for c in df.columns])
+    w = Window.partitionBy(*keys).orderBy(F.col(order_col))
+    return df.withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") == 1).drop("_pos")
 
 
 def first_copy_lines(df: DataFrame, cols: Sequence[str] = DATA_COLUMNS, order_col: str = ORDER_COLUMN) -> DataFrame:

@@ -308,6 +308,16 @@ def item_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.item_price_changes(_ledger(spark, data_dir))
 
 
+def weekday_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, orders and mean order value per day of the week."""
+    return analytics.weekday_revenue(_ledger(spark, data_dir))
+
+
+def customer_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buying customers per month and the share who bought before."""
+    return analytics.customer_repeat_rate(_ledger(spark, data_dir))
+
+
 # ---- raw export checks and the legacy export -----------------------------------------
 
 

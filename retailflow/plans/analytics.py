@@ -255,6 +255,32 @@ def item_price_changes(sales: DataFrame) -> DataFrame:
     )
 
 
+def weekday_revenue(sales: DataFrame) -> DataFrame:
+    """Revenue, orders and mean order value per day of the week (1 = Monday), for staffing and promotions."""
+    dow = ((F.dayofweek("transaction_date") + 5) % 7 + 1).alias("weekday")
+    m = sales_measures(sales.select(dow, "total_spent", "quantity"), ["weekday"])
+    whole = grand_total(m, CENTS)
+    return m.select(
+        F.col("weekday").cast("int"),
+        F.date_format(F.date_add(F.lit("2024-01-01").cast("date"), F.col("weekday") - 1), "EEEE").alias("day_name"),
+        revenue().alias("revenue"),
+        F.col(ROWS).alias("orders"),
+        mean_order_value().alias("avg_order_value"),
+        share_pct(F.col(CENTS), whole).alias("revenue_share_pct"),
+    )
+
+
+def customer_repeat_rate(sales: DataFrame) -> DataFrame:
+    """Per month, buying customers and the share of them who had bought in an earlier month."""
+    cm = _customer_months(sales).withColumn("_returning", F.col("year_month") > F.col("cohort_month"))
+    g = cm.groupBy("year_month").agg(
+        F.count(F.lit(1)).alias("customers"), F.count_if("_returning").alias("_r")
+    )
+    return g.select(
+        "year_month", F.col("customers").cast("long"), share_pct(F.col("_r"), F.col("customers")).alias("repeat_pct")
+    )
+
+
 # DuckDB statements of the same analyses over a view named ``txn_ledger``.
 # Cents are CAST(round(total_spent * 100) AS HUGEINT); a ratio n / d rounded half
 # away from zero to hundredths is sign(n * d) * ((2 * abs(n) + abs(d)) // (2 * abs(d))) / 100.
@@ -396,3 +422,22 @@ WITH g AS (SELECT item, CAST(price_per_unit AS DECIMAL(18,6)) AS p6, MIN(price_p
 SELECT item, price_per_unit, first_date, last_date, orders FROM g
 QUALIFY COUNT(*) OVER (PARTITION BY item) > 1
 """
+
+WEEKDAY_REVENUE_SQL = """
+WITH g AS (SELECT CAST(isodow(transaction_date) AS INTEGER) AS weekday,
+                  SUM(CAST(round(total_spent * 100) AS HUGEINT)) AS c, COUNT(*) AS n
+           FROM txn_ledger GROUP BY 1),
+t AS (SELECT SUM(c) AS tc FROM g)
+SELECT weekday, dayname(DATE '2024-01-01' + (weekday - 1)) AS day_name, CAST(c AS DOUBLE) / 100 AS revenue, n AS orders,
+       CAST(sign(c) * ((2 * abs(c) + n) // (2 * n)) AS DOUBLE) / 100 AS avg_order_value,
+       CAST(sign(c) * ((2 * abs(c * 10000) + tc) // (2 * tc)) AS DOUBLE) / 100 AS revenue_share_pct
+FROM g, t
+"""
+
+CUSTOMER_REPEAT_RATE_SQL = """
+WITH f AS (SELECT customer_id, MIN(year_month) AS cohort_month FROM txn_ledger GROUP BY customer_id),
+cm AS (SELECT DISTINCT l.customer_id, l.year_month, f.cohort_month FROM txn_ledger l JOIN f USING (customer_id))
+SELECT year_month, COUNT(*) AS customers,
+       CAST((2 * COUNT(*) FILTER (WHERE year_month > cohort_month) * 10000 + COUNT(*)) // (2 * COUNT(*)) AS DOUBLE) / 100 AS repeat_pct
+FROM cm GROUP BY year_month
+"""

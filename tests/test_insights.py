@@ -42,6 +42,8 @@ CASES = [
         "same_month_yoy_growth",
         "cumulative_revenue_by_year",
         "item_price_changes",
+        "weekday_revenue",
+        "customer_repeat_rate",
     )
 ]
 

@@ -11,7 +11,7 @@ the result independent of how the stream is cut into batches:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,6 +28,7 @@ ITEM_PRICES = "item_prices"
 CATEGORY_ITEMS = "category_items"
 EMITTED = "clean_rows"
 QUARANTINE = "quarantine"
+CHECKED = "checked_rows"
 
 ITEM_PRICE_SCHEMA = T.StructType(
     [T.StructField("item", T.StringType()), T.StructField("price_per_unit", T.DoubleType()), T.StructField("first_line", T.LongType())]
@@ -58,9 +59,16 @@ def _first_per_key(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
 
 
 def _prefix_fill(df: DataFrame, lookup: DataFrame, cond: Column, want: Column, target: str, value: str) -> DataFrame:
-    """Fill ``target`` from ``lookup.value`` where ``want`` holds and the lookup row is earlier than the row."""
+    """Fill ``target`` from ``lookup.value`` where ``want`` holds and the lookup row is earlier than the row.
+
+    The lookup is broadcast when its measured size is under the cap.
+    """
+    from retailflow.operators.joins import max_broadcast_rows
+
+    lookup = lookup.persist()
+    side = F.broadcast(lookup) if lookup.count() <= max_broadcast_rows(df.sparkSession) else lookup
     keyed = df.withColumn("_want", F.coalesce(want, F.lit(False)))
-    joined = keyed.join(lookup, cond & F.col("_want") & (F.col("_lk_first") < F.col(ORDER_COLUMN)), "left")
+    joined = keyed.join(side, cond & F.col("_want") & (F.col("_lk_first") < F.col(ORDER_COLUMN)), "left")
     return joined.withColumn(target, F.coalesce(F.col(target), F.col(value))).drop(*lookup.columns, "_want")
 
 
@@ -103,30 +111,25 @@ def _learn(std: DataFrame) -> tuple[DataFrame, DataFrame]:
     return ip.select(*ITEM_PRICE_SCHEMA.names), ci.select(*CATEGORY_ITEM_SCHEMA.names)
 
 
-def split_by_rules(finished: DataFrame, earlier_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows to emit, rows to quarantine with the rules they break).
+def check_rules(finished: DataFrame, earlier_ids: DataFrame) -> DataFrame:
+    """Cleaned rows with ``broken_rules``: the table rules each breaks, empty for rows to emit.
 
     A row breaks ``unique_id`` when its trimmed id was emitted before, or an
     earlier row of this batch that passes the other rules has the same id.
+    The earliest passing row per id comes from one window over the id, with
+    passing rows ordered first; a hot id is sorted within its own partition
+    only, and only this batch's rows are involved.
     """
     rules = clean_row_rules()
     others = F.array_compact(F.array(*[F.when(pred, F.lit(name)) for name, pred in rules.items()]))
-    marked = finished.withColumn("broken_rules", others)
-    passing = marked.where(F.size("broken_rules") == 0)
-    first_ids = keep_first(passing.select(ORDER_COLUMN, "transaction_id"), ["transaction_id"]).select(
-        ORDER_COLUMN, F.lit(True).alias("_first")
-    )
+    marked = finished.withColumn("broken_rules", others).withColumn("_fails", F.size("broken_rules") > 0)
+    w = Window.partitionBy("transaction_id").orderBy(F.col("_fails"), F.col(ORDER_COLUMN))
+    ranked = marked.withColumn("_pos", F.row_number().over(w))
     seen = earlier_ids.select(F.col("transaction_id").alias("_seen_id")).distinct()
-    checked = (
-        marked.join(first_ids, ORDER_COLUMN, "left")
-        .join(seen, F.col("transaction_id").eqNullSafe(F.col("_seen_id")), "left")
-    )
-    repeated = (F.size("broken_rules") == 0) & (F.col("_first").isNull() | F.col("_seen_id").isNotNull())
+    checked = ranked.join(seen, F.col("transaction_id").eqNullSafe(F.col("_seen_id")), "left")
+    repeated = ~F.col("_fails") & ((F.col("_pos") > 1) | F.col("_seen_id").isNotNull())
     broken = F.when(repeated, F.array(F.lit("unique_id"))).otherwise(F.col("broken_rules"))
-    checked = checked.withColumn("broken_rules", broken).drop("_first", "_seen_id")
-    emit = checked.where(F.size("broken_rules") == 0).select(*CLEAN_COLUMNS, ORDER_COLUMN)
-    quarantine = checked.where(F.size("broken_rules") > 0)
-    return emit, quarantine
+    return checked.withColumn("broken_rules", broken).drop("_fails", "_pos", "_seen_id")
 
 
 def clean_batch(store: BatchStore, raw_batch: DataFrame, batch_id: int) -> DataFrame:
@@ -134,20 +137,18 @@ def clean_batch(store: BatchStore, raw_batch: DataFrame, batch_id: int) -> DataF
     new = dedup_batch(store, ingest_raw_export(raw_batch), batch_id)
     std = standardize_fields(new, raw_discount=True)
     batch_ip, batch_ci = _learn(std)
+    store.write(ITEM_PRICES, batch_id, batch_ip)
+    store.write(CATEGORY_ITEMS, batch_id, batch_ci)
     ip = _first_per_key(
-        store.read(ITEM_PRICES, ITEM_PRICE_SCHEMA, before=batch_id).drop("batch").unionByName(batch_ip),
-        ["item"],
-        "price_per_unit",
+        store.read(ITEM_PRICES, ITEM_PRICE_SCHEMA, before=batch_id + 1).drop("batch"), ["item"], "price_per_unit"
     )
     ci = _first_per_key(
-        store.read(CATEGORY_ITEMS, CATEGORY_ITEM_SCHEMA, before=batch_id).drop("batch").unionByName(batch_ci),
+        store.read(CATEGORY_ITEMS, CATEGORY_ITEM_SCHEMA, before=batch_id + 1).drop("batch"),
         ["category", "price_key"],
         "item",
     )
     finished = finish_rows(recover_with_earlier_rows(std, ip, ci))
     earlier = store.read(EMITTED, EMITTED_SCHEMA, before=batch_id)
-    emit, quarantine = split_by_rules(finished, earlier)
-    store.write(QUARANTINE, batch_id, quarantine)
-    store.write(ITEM_PRICES, batch_id, batch_ip)
-    store.write(CATEGORY_ITEMS, batch_id, batch_ci)
-    return store.write(EMITTED, batch_id, emit)
+    checked = store.write(CHECKED, batch_id, check_rules(finished, earlier))
+    store.write(QUARANTINE, batch_id, checked.where(F.size("broken_rules") > 0))
+    return store.write(EMITTED, batch_id, checked.where(F.size("broken_rules") == 0).select(*CLEAN_COLUMNS, ORDER_COLUMN))

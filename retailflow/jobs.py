@@ -328,7 +328,7 @@ def late_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restatement_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales sent again in the export that the ledger already holds, with the columns that change."""
-    cleaned = cleaning.clean_transactions(_raw(spark, data_dir))
+    cleaned = cleaning.clean_transactions(_raw(spark, data_dir), sort=False)
     return exports.restatement_diff(_ledger(spark, data_dir), cleaned)
 
 
@@ -360,7 +360,7 @@ def publish_clean_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def load_ledger(spark: SparkSession, data_dir: str, ledger_path: str | None = None) -> DataFrame:
     """Cleaned export validated, published as the ledger table and reconciled."""
-    cleaned = cleaning.clean_transactions(_raw(spark, data_dir))
+    cleaned = cleaning.clean_transactions(_raw(spark, data_dir), sort=False)
     return publishing.load_ledger(cleaned, ledger_path or scratch_path(spark, "ledger"))
 
 
@@ -391,7 +391,7 @@ def incremental_ledger_upsert(spark: SparkSession, data_dir: str, ledger_path: s
     from retailflow.sources import files
 
     files.write_ledger(_ledger(spark, data_dir), target)
-    cleaned = cleaning.clean_transactions(_raw(spark, data_dir))
+    cleaned = cleaning.clean_transactions(_raw(spark, data_dir), sort=False)
     return publishing.merge_into_ledger(spark, target, cleaned)
 
 

@@ -136,9 +136,14 @@ def cleaning_gate_violations(finished: DataFrame) -> DataFrame:
     return rule_violations(finished, rules, "transaction_id", CLEANING_GATE)
 
 
-def clean_transactions(raw: DataFrame, strict: bool = True, run: CleaningRun | None = None) -> DataFrame:
+def clean_transactions(
+    raw: DataFrame, strict: bool = True, run: CleaningRun | None = None, sort: bool = True
+) -> DataFrame:
     """One validated, typed row per transaction, sorted by date then id.
 
+    ``sort=False`` skips the final global sort for consumers that do not need
+    the order (joins, merges, staging), saving a range shuffle.
+
     With ``strict`` the cleaning checks (unique ids, positive price and
     quantity, price x quantity = total, a date on every row) run first, in one
     aggregate job, and a violation raises
@@ -150,7 +155,8 @@ def clean_transactions(raw: DataFrame, strict: bool = True, run: CleaningRun | N
         assert_no_violations(cleaning_gate_violations(run.finished), "clean_transactions")
     if log.isEnabledFor(logging.INFO):
         log.info("null counts: %s", [tuple(r) for r in cleaning_null_profile(run).collect()])
-    return run.finished.select(*CLEAN_COLUMNS).orderBy("transaction_date", "transaction_id")
+    rows = run.finished.select(*CLEAN_COLUMNS)
+    return rows.orderBy("transaction_date", "transaction_id") if sort else rows
 
 
 def standardized_view(raw: DataFrame) -> DataFrame:
@@ -174,18 +180,17 @@ def row_fates(run: CleaningRun) -> DataFrame:
     Every join is on ``line_no``, which is unique, so no key is hot.
     """
     firsts = first_copy_lines(run.raw).withColumn("_first_copy", F.lit(True))
-    kept_ids = run.deduped.select(ORDER_COLUMN).withColumn("_first_id", F.lit(True))
-    kept = run.finished.select(ORDER_COLUMN).withColumn("_kept", F.lit(True))
+    complete = F.col("price_per_unit").isNotNull() & F.col("quantity").isNotNull() & F.col("total_spent").isNotNull()
+    deduped = run.recovered.select(ORDER_COLUMN, complete.alias("_complete"))
     fates = (
         run.raw.select(ORDER_COLUMN, "transaction_id")
         .join(firsts, ORDER_COLUMN, "left")
-        .join(kept_ids, ORDER_COLUMN, "left")
-        .join(kept, ORDER_COLUMN, "left")
+        .join(deduped, ORDER_COLUMN, "left")
     )
     fate = (
         F.when(F.col("_first_copy").isNull(), F.lit("duplicate_row"))
-        .when(F.col("_first_id").isNull(), F.lit("duplicate_id"))
-        .when(F.col("_kept").isNull(), F.lit("unrecoverable"))
+        .when(F.col("_complete").isNull(), F.lit("duplicate_id"))
+        .when(~F.col("_complete"), F.lit("unrecoverable"))
         .otherwise(F.lit("kept"))
     )
     return fates.select(ORDER_COLUMN, "transaction_id", fate.alias("fate"))

@@ -18,7 +18,6 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +36,7 @@ from retailflow.operators.repair import (
 )
 from retailflow.operators.standardize import standardize_fields
 from retailflow.schema import CLEAN_COLUMNS, DATA_COLUMNS, ORDER_COLUMN, UNKNOWN_ITEM
+from retailflow.sources.staging import stage, unstage
 
 log = logging.getLogger(__name__)
 
@@ -64,7 +64,7 @@ def ingest_raw_export(table: DataFrame) -> DataFrame:
 
 @dataclass
 class CleaningRun:
-    """The intermediate frames of one cleaning run, all lazy except ``standardized``."""
+    """The intermediate frames of one cleaning run; ``standardized`` is staged, the rest are lazy."""
 
     raw: DataFrame
     deduped: DataFrame
@@ -73,10 +73,15 @@ class CleaningRun:
     category_items: DataFrame
     recovered: DataFrame
     finished: DataFrame
+    stage_path: str | None = None
 
     def release(self) -> None:
-        for df in (self.standardized, self.item_prices, self.category_items):
+        """Drop the cached lookups and the staged rows; frames of this run cannot be used afterwards."""
+        for df in (self.item_prices, self.category_items):
             df.unpersist()
+        if self.stage_path is not None:
+            unstage(self.standardized, self.stage_path)
+            self.stage_path = None
 
 
 def finish_rows(recovered: DataFrame) -> DataFrame:
@@ -108,17 +113,17 @@ def finish_rows(recovered: DataFrame) -> DataFrame:
 def prepare_cleaning(raw: DataFrame, date_formats=("yyyy-M-d",)) -> CleaningRun:
     """Build every stage of a cleaning run over ingested ``raw`` rows.
 
-    The deduplicated, standardised rows are persisted: the two lookups and the
-    fill all read them, and keeping them avoids repeating the keep-first shuffle.
-    Cached blocks lost with an executor are recomputed from the lineage.
+    The deduplicated, standardised rows are staged once as Parquet under the
+    checkpoint root: the two lookups, the fill, the checks and the output all
+    read them, so the keep-first shuffle runs once, and lineage is cut there.
     """
     deduped = dedup_transactions(raw)
     std = standardize_fields(deduped, date_formats=date_formats, raw_discount=True)
-    std = std.persist(StorageLevel.MEMORY_AND_DISK)
+    std, path = stage(std, "standardized")
     item_prices = item_price_lookup(std)
     category_items = category_price_item_lookup(std)
     recovered = recover_missing_values(std, item_prices, category_items)
-    return CleaningRun(raw, deduped, std, item_prices, category_items, recovered, finish_rows(recovered))
+    return CleaningRun(raw, deduped, std, item_prices, category_items, recovered, finish_rows(recovered), path)
 
 
 # Checks that stop a cleaning run; the remaining table rules are enforced when the table is loaded.

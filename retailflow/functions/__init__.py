@@ -11,10 +11,14 @@ from retailflow.functions.money import (
     ratio_round,
     round_half_even,
 )
+from retailflow.functions.calendar import before_period, format_iso_date, month_start
 from retailflow.functions.parse import label_flag, parse_date, parse_number
 from retailflow.functions.text import null_tokens_to_null, strip_space, title_case
 
 __all__ = [
+    "before_period",
+    "format_iso_date",
+    "month_start",
     "cents",
     "from_cents",
     "ratio_2dp",

@@ -32,6 +32,11 @@ def first_copy_lines(df: DataFrame, cols: Sequence[str] = DATA_COLUMNS, order_co
     return df.groupBy(*cols).agg(F.min(order_col).alias(order_col)).select(order_col)
 
 
+def drop_exact_repeats(df: DataFrame, cols: Sequence[str] = DATA_COLUMNS, order_col: str = ORDER_COLUMN) -> DataFrame:
+    """Rows that no earlier row equals in all of ``cols`` (nulls equal): the first of each set of copies."""
+    return keep_first(df, list(cols), order_col)
+
+
 def dedup_transactions(raw: DataFrame, id_col: str = "transaction_id") -> DataFrame:
     """Drop exact repeats, then keep the earliest row per untrimmed id.
 

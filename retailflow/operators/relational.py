@@ -50,6 +50,17 @@ def share_pct(part: Column, whole: Column) -> Column:
     return ratio_2dp(part, whole, 100)
 
 
+def total_and_segments(df: DataFrame, key: str, measures: Sequence[Column], label: str, out_key: str = "segment") -> DataFrame:
+    """One labelled row over all rows, then one row per ``key`` value, as a union.
+
+    Unlike a rollup, an empty input still gives the labelled row (with empty
+    measures), and the overall row comes first.
+    """
+    overall = df.agg(*measures).select(F.lit(label).alias(out_key), "*")
+    per = df.groupBy(F.col(key).alias(out_key)).agg(*measures)
+    return overall.unionByName(per)
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows in ``order``: a bounded top-k, no full sort."""
     return df.orderBy(*order).limit(k)

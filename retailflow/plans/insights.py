@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from retailflow.functions.calendar import before_period, month_start
 from retailflow.functions.money import cents, from_cents, ratio_2dp
 from retailflow.operators.relational import (
     CENTS,
@@ -41,7 +42,7 @@ def _month_cutoff(sales: DataFrame, before_month: str | None) -> Column:
 
 def _monthly_cents(sales: DataFrame, before_month: str | None) -> DataFrame:
     cutoff = _month_cutoff(sales, before_month)
-    return sales_measures(sales.where(F.col("year_month") < cutoff), ["year_month"])
+    return sales_measures(sales.where(before_period(F.col("year_month"), cutoff)), ["year_month"])
 
 
 def kpi_summary(sales: DataFrame) -> DataFrame:
@@ -219,7 +220,7 @@ def monthly_baseline(sales: DataFrame, before_month: str | None = None, highligh
     mean = F.avg(F.col(CENTS).cast("double")).over(Window.partitionBy()) / F.lit(100.0)
     return m.select(
         "year_month",
-        F.to_date(F.concat(F.col("year_month"), F.lit("-01"))).alias("month_start"),
+        month_start(F.col("year_month")).alias("month_start"),
         revenue().alias("revenue"),
         F.col(ROWS).alias("orders"),
         F.col(UNITS).alias("units_sold"),

@@ -23,6 +23,7 @@ DATA = [
 ]
 NUMBER = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
 DATE = re.compile(r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})")
+DAY_FIRST = re.compile(r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})")
 
 
 def ingest(raw: pd.DataFrame) -> pd.DataFrame:
@@ -61,14 +62,15 @@ def py_number(v):
     return None if math.isinf(x) or math.isnan(x) else x
 
 
-def py_date(v):
+def py_date(v, day_first=False):
     if v is None:
         return None
-    m = DATE.fullmatch(v)
+    m = (DAY_FIRST if day_first else DATE).fullmatch(v)
     if not m:
         return None
+    y, mo, d = (int(m[3]), int(m[2]), int(m[1])) if day_first else (int(m[1]), int(m[2]), int(m[3]))
     try:
-        return dt.date(int(m[1]), int(m[2]), int(m[3]))
+        return dt.date(y, mo, d)
     except ValueError:
         return None
 
@@ -79,7 +81,7 @@ def py_flag(v):
     return {"true": "Yes", "false": "No"}.get(v.lower(), "Unknown")
 
 
-def standardize(rows: pd.DataFrame, label: bool) -> pd.DataFrame:
+def standardize(rows: pd.DataFrame, label: bool, day_first: bool = False) -> pd.DataFrame:
     out = rows.copy()
     for c in ("transaction_id", "customer_id", "item"):
         out[c] = [py_strip(v) for v in out[c]]
@@ -87,7 +89,7 @@ def standardize(rows: pd.DataFrame, label: bool) -> pd.DataFrame:
         out[c] = [py_title(v) for v in out[c]]
     for c in ("price_per_unit", "quantity", "total_spent"):
         out[c] = [py_number(v) for v in out[c]]
-    out["transaction_date"] = [py_date(v) for v in out["transaction_date"]]
+    out["transaction_date"] = [py_date(v, day_first) for v in out["transaction_date"]]
     if label:
         out["discount_applied"] = [py_flag(v) for v in out["discount_applied"]]
     return out
@@ -134,8 +136,8 @@ def recover(std: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=std.columns)
 
 
-def clean(raw: pd.DataFrame) -> pd.DataFrame:
-    std = standardize(dedup(ingest(raw)), label=False)
+def clean(raw: pd.DataFrame, day_first: bool = False) -> pd.DataFrame:
+    std = standardize(dedup(ingest(raw)), label=False, day_first=day_first)
     rec = recover(std)
     keep = [all(_v(x) is not None for x in t) for t in zip(rec["price_per_unit"], rec["quantity"], rec["total_spent"])]
     rec = rec[keep].copy()
@@ -144,9 +146,11 @@ def clean(raw: pd.DataFrame) -> pd.DataFrame:
     rec["quantity"] = np.rint(rec["quantity"].astype(float)).astype("int64")
     rec["total_spent"] = np.rint(rec["total_spent"].astype(float) * 100) / 100
     rec["price_per_unit"] = rec["price_per_unit"].astype(float)
-    rec["year"] = [d.year for d in rec["transaction_date"]]
-    rec["month"] = [d.month for d in rec["transaction_date"]]
-    rec["year_month"] = [d.strftime("%Y-%m") for d in rec["transaction_date"]]
+    dates = [_v(d) for d in rec["transaction_date"]]
+    rec["transaction_date"] = dates
+    rec["year"] = [d.year if d else None for d in dates]
+    rec["month"] = [d.month if d else None for d in dates]
+    rec["year_month"] = [d.strftime("%Y-%m") if d else None for d in dates]
     cols = [c for c in DATA] + ["year", "month", "year_month"]
     return rec[["line_no", *cols]].reset_index(drop=True)
 

@@ -15,7 +15,7 @@ from retailflow.operators.dedup import keep_first
 from retailflow.operators.quality import RuleViolation
 from retailflow.plans import cleaning
 from retailflow.schema import CLEAN_COLUMNS, RAW_SCHEMA
-from tests import reference_cleaning as ref
+from tests import row_rules as ref
 
 
 @pytest.fixture(scope="module")

@@ -10,7 +10,7 @@ import pytest
 
 from retailflow import jobs
 from retailflow.schema import CLEAN_COLUMNS
-from tests import reference_cleaning as ref
+from tests import row_rules as ref
 
 
 @pytest.fixture(scope="module")

@@ -45,3 +45,14 @@ def standardize_fields(
         out.append(col.alias(c))
     extra = [F.col(c) for c in df.columns if c not in (ORDER_COLUMN, *DATA_COLUMNS)]
     return df.select(*out, *extra)
+
+
+def drop_incomplete(df: DataFrame, cols: Sequence[str] = ("price_per_unit", "quantity", "total_spent")) -> DataFrame:
+    """Rows with every one of ``cols`` present; a row missing any of them cannot give revenue."""
+    return df.dropna(how="any", subset=list(cols))
+
+
+def add_calendar(df: DataFrame, date_col: str = "transaction_date") -> DataFrame:
+    """Add ``year``, ``month`` and ``year_month`` (``yyyy-MM``) from a date column."""
+    d = F.col(date_col)
+    return df.withColumns({"year": F.year(d), "month": F.month(d), "year_month": F.date_format(d, "yyyy-MM")})

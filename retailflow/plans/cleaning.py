@@ -34,7 +34,7 @@ from retailflow.operators.repair import (
     item_price_lookup,
     recover_missing_values,
 )
-from retailflow.operators.standardize import standardize_fields
+from retailflow.operators.standardize import add_calendar, drop_incomplete, standardize_fields
 from retailflow.schema import CLEAN_COLUMNS, DATA_COLUMNS, ORDER_COLUMN, UNKNOWN_ITEM
 from retailflow.sources.staging import stage, unstage
 
@@ -89,9 +89,8 @@ def finish_rows(recovered: DataFrame) -> DataFrame:
 
     Keeps ``line_no`` after the 14 clean columns so rows can be traced back.
     """
-    kept = recovered.dropna(how="any", subset=["price_per_unit", "quantity", "total_spent"])
-    d = F.col("transaction_date")
-    return kept.select(
+    kept = drop_incomplete(recovered)
+    labelled = kept.select(
         "transaction_id",
         "customer_id",
         "category",
@@ -101,13 +100,11 @@ def finish_rows(recovered: DataFrame) -> DataFrame:
         round_half_even(F.col("total_spent"), 2).alias("total_spent"),
         "payment_method",
         "location",
-        d.alias("transaction_date"),
+        "transaction_date",
         label_flag(F.col("discount_applied")).alias("discount_applied"),
-        F.year(d).alias("year"),
-        F.month(d).alias("month"),
-        F.date_format(d, "yyyy-MM").alias("year_month"),
         ORDER_COLUMN,
     )
+    return add_calendar(labelled).select(*CLEAN_COLUMNS, ORDER_COLUMN)
 
 
 def prepare_cleaning(raw: DataFrame, date_formats=("yyyy-M-d",)) -> CleaningRun:

@@ -9,14 +9,12 @@ small check results.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from retailflow.operators import quality
 from retailflow.operators.dedup import dedup_transactions as _dedup
 from retailflow.operators.repair import (
     category_price_item_lookup as _category_items,
     item_price_lookup as _item_prices,
-    recover_missing_values as _recover,
 )
 from retailflow.operators.standardize import standardize_fields as _standardize
 from retailflow.plans import analytics, cleaning, estimates, exports, insights, publishing, reports

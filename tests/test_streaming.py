@@ -11,8 +11,6 @@ import pytest
 
 from retailflow import jobs
 from retailflow.plans import publishing, reports
-from retailflow.plans.cleaning import ingest_raw_export
-from retailflow.sources import tables
 from retailflow.streaming import jobs as streaming
 from tests import row_rules as ref
 from tests.conftest import assert_same_rows

@@ -18,7 +18,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from retailflow.functions import label_flag, null_tokens_to_null, ratio_round, round_half_even
@@ -74,6 +74,7 @@ class CleaningRun:
     recovered: DataFrame
     finished: DataFrame
     stage_path: str | None = None
+    null_counts: dict | None = None
 
     def release(self) -> None:
         """Drop the cached lookups and the staged rows; frames of this run cannot be used afterwards."""
@@ -116,11 +117,18 @@ def prepare_cleaning(raw: DataFrame, date_formats=("yyyy-M-d",)) -> CleaningRun:
     """
     deduped = dedup_transactions(raw)
     std = standardize_fields(deduped, date_formats=date_formats, raw_discount=True)
-    std, path = stage(std, "standardized")
+    seen = Observation("parsed null counts")
+    std, path = stage(std.observe(seen, *_null_count_columns(DATA_COLUMNS)), "standardized")
     item_prices = item_price_lookup(std)
     category_items = category_price_item_lookup(std)
     recovered = recover_missing_values(std, item_prices, category_items)
-    return CleaningRun(raw, deduped, std, item_prices, category_items, recovered, finish_rows(recovered), path)
+    run = CleaningRun(raw, deduped, std, item_prices, category_items, recovered, finish_rows(recovered), path)
+    run.null_counts = {"coerced": dict(seen.get)}
+    return run
+
+
+def _null_count_columns(cols) -> list:
+    return [F.count_if(F.col(c).isNull()).alias(c) for c in cols]
 
 
 # Checks that stop a cleaning run; the remaining table rules are enforced when the table is loaded.
@@ -150,13 +158,17 @@ def clean_transactions(
     quantity, price x quantity = total, a date on every row) run first, in one
     aggregate job, and a violation raises
     :class:`~retailflow.operators.quality.RuleViolation`, so nothing
-    downstream is written. Null counts before and after cleaning are logged.
+    downstream is written. Null counts per column before cleaning (gathered
+    while the parsed rows are staged) and after it (gathered by the check job)
+    are logged and kept in ``run.null_counts``; neither costs a pass of its own.
     """
     run = run or prepare_cleaning(raw)
     if strict:
-        assert_no_violations(cleaning_gate_violations(run.finished), "clean_transactions")
-    if log.isEnabledFor(logging.INFO):
-        log.info("null counts: %s", [tuple(r) for r in cleaning_null_profile(run).collect()])
+        after = Observation("cleaned null counts")
+        observed = run.finished.observe(after, *_null_count_columns(CLEAN_COLUMNS))
+        assert_no_violations(cleaning_gate_violations(observed), "clean_transactions")
+        run.null_counts = {**(run.null_counts or {}), "cleaned": dict(after.get)}
+    log.info("null counts per column: %s", run.null_counts)
     rows = run.finished.select(*CLEAN_COLUMNS)
     return rows.orderBy("transaction_date", "transaction_id") if sort else rows
 

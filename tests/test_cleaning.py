@@ -207,3 +207,12 @@ def test_zero_price_with_missing_quantity_is_dropped_and_counted(spark):
     run = cleaning.prepare_cleaning(cleaning.ingest_raw_export(raw))
     audit = cleaning.cleaning_audit(run).first()
     assert (audit.clean_rows, audit.rows_dropped) == (1, 1)
+
+
+def test_null_counts_are_gathered_while_cleaning(spark, sf001):
+    run = cleaning.prepare_cleaning(jobs._raw(spark, sf001))
+    cleaning.clean_transactions(None, run=run)
+    profile = {(r.stage, r.column_name): r.null_count for r in cleaning.cleaning_null_profile(run).collect()}
+    assert run.null_counts["coerced"] == {c: profile[("coerced", c)] for c in run.null_counts["coerced"]}
+    assert run.null_counts["cleaned"] == {c: 0 for c in CLEAN_COLUMNS}
+    run.release()

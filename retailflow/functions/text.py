@@ -44,10 +44,13 @@ def title_case(c: Column, lower_words: Iterable[str] = ("And",)) -> Column:
     whole word in ``lower_words`` is then lower-cased again, so
     ``MILK AND honey`` becomes ``Milk and Honey``.
     """
-    # initcap starts a word after a space only; a space is put after every other
-    # non-letter first and taken away again afterwards.
-    spaced = F.regexp_replace(F.lower(c), _NON_LETTER, "$1 ")
-    out = F.regexp_replace(F.initcap(spaced), _NON_LETTER + " ", "$1")
+    # initcap starts a word after a space only. That is already right for text of
+    # letters and spaces; elsewhere a space is put after every other non-letter
+    # first and taken away again afterwards.
+    low = F.lower(c)
+    spaced = F.regexp_replace(F.initcap(F.regexp_replace(low, _NON_LETTER, "$1 ")), _NON_LETTER + " ", "$1")
+    out = F.when(low.rlike(_NON_LETTER), spaced).otherwise(F.initcap(low))
     for word in lower_words:
-        out = F.regexp_replace(out, r"(?U)\b" + word + r"\b", word.lower())
+        lowered = F.regexp_replace(out, r"(?U)\b" + word + r"\b", word.lower())
+        out = F.when(out.contains(word), lowered).otherwise(out)
     return out

@@ -2,26 +2,29 @@
 
 from __future__ import annotations
 
+import logging
 import os
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job expects; applied only where the session has none.
-RECOMMENDED_CONF = {
-    "spark.sql.session.timeZone": "UTC",
+log = logging.getLogger(__name__)
+
+# Settings the jobs rely on: adaptive execution re-plans joins from measured sizes
+# and splits skewed shuffle partitions. Both are on by default in Spark 4.
+EXPECTED_CONF = {
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply :data:`RECOMMENDED_CONF` where unset (the time zone keeps dates stable)."""
-    for key, value in RECOMMENDED_CONF.items():
-        if spark.conf.get(key, None) in (None, ""):
-            spark.conf.set(key, value)
+    """Warn when a setting the jobs rely on has been switched off; the session is not changed."""
+    for key, value in EXPECTED_CONF.items():
+        current = spark.conf.get(key, value)
+        if str(current).lower() != value:
+            log.warning("%s is %s; the jobs are planned for %s", key, current, value)
     return spark
 
 

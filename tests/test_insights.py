@@ -84,3 +84,22 @@ def test_running_max_matches_a_single_window_and_is_stable(spark, sf001):
         got = with_running_max_before(std, "line_no", "transaction_date", "hw", buckets)
         assert {r.line_no: r.hw for r in got.collect()} == expected
         assert {r.line_no: r.hw for r in got.select("line_no", "hw").collect()} == expected
+
+
+ODD_CASES = [
+    (reports_module, n)
+    for reports_module, n in [(None, "top_products"), (None, "category_share"), (None, "yearly_growth")]
+] + [(insights, "kpi_summary"), (insights, "customer_concentration"), (analytics, "customer_spend_deciles"), (analytics, "customer_cohort_revenue")]
+
+
+@pytest.mark.parametrize("module,name", ODD_CASES, ids=[n for _, n in ODD_CASES])
+def test_odd_ledger_matches_sql(spark, module, name):
+    import os
+
+    from retailflow.plans import reports
+    from tests.conftest import data_root
+
+    odd = os.path.join(data_root(), "odd")
+    sql = getattr(module or reports, name.upper() + "_SQL")
+    got = getattr(jobs, name)(spark, odd).collect()
+    assert_same_rows(got, duck(odd).execute(sql).fetchall(), tol=1e-9)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from retailflow import jobs
-from retailflow.plans import analytics, insights
+from retailflow.plans import analytics, insights, reports
 from tests.conftest import assert_same_rows, duck
 
 CASES = [
@@ -87,19 +87,23 @@ def test_running_max_matches_a_single_window_and_is_stable(spark, sf001):
 
 
 ODD_CASES = [
-    (reports_module, n)
-    for reports_module, n in [(None, "top_products"), (None, "category_share"), (None, "yearly_growth")]
-] + [(insights, "kpi_summary"), (insights, "customer_concentration"), (analytics, "customer_spend_deciles"), (analytics, "customer_cohort_revenue")]
+    (reports, "top_products"),
+    (reports, "category_share"),
+    (reports, "yearly_growth"),
+    (insights, "kpi_summary"),
+    (insights, "customer_concentration"),
+    (analytics, "customer_spend_deciles"),
+    (analytics, "customer_cohort_revenue"),
+]
 
 
 @pytest.mark.parametrize("module,name", ODD_CASES, ids=[n for _, n in ODD_CASES])
 def test_odd_ledger_matches_sql(spark, module, name):
     import os
 
-    from retailflow.plans import reports
     from tests.conftest import data_root
 
     odd = os.path.join(data_root(), "odd")
-    sql = getattr(module or reports, name.upper() + "_SQL")
+    sql = getattr(module, name.upper() + "_SQL")
     got = getattr(jobs, name)(spark, odd).collect()
     assert_same_rows(got, duck(odd).execute(sql).fetchall(), tol=1e-9)

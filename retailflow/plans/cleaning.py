@@ -220,19 +220,23 @@ def quarantine_rejected_rows(run: CleaningRun, with_raw_values: bool = False) ->
 
 
 def cleaning_audit(run: CleaningRun) -> DataFrame:
-    """One row: rows and columns in and out, repeats removed, rows dropped and percent kept."""
-    counts = row_fates(run).agg(
-        F.count(F.lit(1)).alias("raw_rows"),
-        F.count_if(F.col("fate").isin("duplicate_row", "duplicate_id")).cast("long").alias("duplicates_removed"),
-        F.count_if(F.col("fate") == "unrecoverable").cast("long").alias("rows_dropped"),
-        F.count_if(F.col("fate") == "kept").cast("long").alias("clean_rows"),
+    """One row: rows and columns in and out, repeats removed, rows dropped and percent kept.
+
+    Three counts suffice: raw lines, deduplicated lines (the staged rows) and
+    cleaned rows; repeats removed and rows dropped are their differences. No
+    row-level join or shuffle of row contents is needed.
+    """
+    deduped = run.standardized.agg(F.count(F.lit(1))).scalar()
+    cleaned = run.finished.agg(F.count(F.lit(1))).scalar()
+    counts = run.raw.agg(F.count(F.lit(1)).alias("raw_rows")).select(
+        "raw_rows", deduped.alias("_deduped"), cleaned.alias("clean_rows")
     )
     return counts.select(
         "raw_rows",
         F.lit(len(DATA_COLUMNS)).alias("raw_columns"),
-        "duplicates_removed",
-        "rows_dropped",
-        "clean_rows",
+        (F.col("raw_rows") - F.col("_deduped")).cast("long").alias("duplicates_removed"),
+        (F.col("_deduped") - F.col("clean_rows")).cast("long").alias("rows_dropped"),
+        F.col("clean_rows").cast("long"),
         F.lit(len(CLEAN_COLUMNS)).alias("clean_columns"),
         ratio_round(F.col("clean_rows"), F.col("raw_rows"), 100, 1).alias("pct_kept"),
     )

@@ -133,38 +133,47 @@ def duplicate_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten products with the most revenue."""
     return reports.top_products(_ledger(spark, data_dir))
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, orders and units per month, the partial last month included."""
     return reports.monthly_trend(_ledger(spark, data_dir))
 
 
 def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, orders, mean order value and revenue share per category."""
     return reports.category_share(_ledger(spark, data_dir))
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five customers with the highest lifetime spend."""
     return reports.top_customers(_ledger(spark, data_dir))
 
 
 def order_value_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean order value over all orders and per sales channel."""
     return reports.order_value_by_channel(_ledger(spark, data_dir))
 
 
 def bottom_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten products with the least revenue among those that sold."""
     return reports.bottom_products(_ledger(spark, data_dir))
 
 
 def yearly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and orders per full year with growth over the previous year."""
     return reports.yearly_growth(_ledger(spark, data_dir))
 
 
 def discount_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, mean order value and mean quantity per discount label."""
     return reports.discount_impact(_ledger(spark, data_dir))
 
 
 def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, share of orders and revenue per payment method."""
     return reports.payment_mix(_ledger(spark, data_dir))
 
 

@@ -107,3 +107,15 @@ def test_stream_aggregates_equal_batch_reports_over_emitted_rows(spark, sf0001,
     ledger = jobs._ledger(spark, sf0001)
     upserted = streaming.stream_ledger_upsert(_source(spark, arrived), ledger, _work()).collect()
     assert_same_rows(upserted, publishing.upsert_ledger(ledger, emitted).collect())
+
+
+def test_stream_monthly_revenue_survives_a_restart(spark, raw_pdf, arrived):
+    folder, work = tempfile.mkdtemp(prefix="retailflow-arrivals-"), _work()
+    rows = raw_pdf.sort_values("line_no")
+    rows.iloc[:1500].to_parquet(os.path.join(folder, "chunk-0000.parquet"), index=False)
+    first = streaming.stream_monthly_revenue(_source(spark, folder), work).collect()
+    _arrive(folder, raw_pdf, [1500, 2600], start=1)
+    resumed = streaming.stream_monthly_revenue(_source(spark, folder), work).collect()
+    one_go = streaming.stream_monthly_revenue(_source(spark, arrived), _work()).collect()
+    assert sum(r.orders for r in first) < sum(r.orders for r in resumed)
+    assert_same_rows(resumed, one_go)

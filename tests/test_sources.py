@@ -103,3 +103,29 @@ def test_run_end_to_end_publishes_and_reports(spark, sf0001, scratch_dir):
     loaded = files.read_ledger(spark, ledger)
     assert counts["monthly_trend"] == loaded.select("year_month").distinct().count()
     assert sorted(os.listdir(out)) == sorted(counts)
+
+
+def test_clean_csv_reader_fails_on_a_malformed_line(spark, scratch_dir):
+    import pytest
+
+    path = os.path.join(scratch_dir, "bad_csv")
+    os.makedirs(path)
+    header = ",".join(CLEAN_COLUMNS)
+    good = "T1,C1,Toys,SKU-1,2.5,2,5.0,Cash,Online,2024-01-05,Yes,2024,1,2024-01"
+    bad = "T2,C1,Toys,SKU-1,not-a-price,2,5.0,Cash,Online,2024-01-05,Yes,2024,1,2024-01"
+    with open(os.path.join(path, "part-00000.csv"), "w") as fh:
+        fh.write("\n".join([header, good, bad]) + "\n")
+    with pytest.raises(Exception):
+        files.read_clean_csv(spark, path).collect()
+
+
+def test_column_names_are_normalised_and_collisions_rejected(spark):
+    import pytest
+
+    from retailflow.operators.standardize import normalize_column_names
+
+    df = spark.createDataFrame([(1, 2)], "`Price Per Unit ` int, `Total Spent` int")
+    assert normalize_column_names(df).columns == ["price_per_unit", "total_spent"]
+    clash = spark.createDataFrame([(1, 2)], "`A B` int, `a b` int")
+    with pytest.raises(ValueError):
+        normalize_column_names(clash)

@@ -216,3 +216,22 @@ def test_null_counts_are_gathered_while_cleaning(spark, sf001):
     assert run.null_counts["coerced"] == {c: profile[("coerced", c)] for c in run.null_counts["coerced"]}
     assert run.null_counts["cleaned"] == {c: 0 for c in CLEAN_COLUMNS}
     run.release()
+
+
+def test_large_lookups_take_the_shuffle_join_with_the_same_result(spark, sf0001):
+    from retailflow.operators.joins import MAX_BROADCAST_ROWS_CONF
+    from tests.test_plans import plan_text
+
+    expected = sorted(map(tuple, jobs.recover_missing_values(spark, sf0001).collect()), key=repr)
+    spark.conf.set(MAX_BROADCAST_ROWS_CONF, "0")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = jobs.recover_missing_values(spark, sf0001)
+        assert "SortMergeJoin" in plan_text(df)
+        got = sorted(map(tuple, df.collect()), key=repr)
+    finally:
+        spark.conf.unset(MAX_BROADCAST_ROWS_CONF)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    assert got == expected

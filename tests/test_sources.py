@@ -129,3 +129,14 @@ def test_column_names_are_normalised_and_collisions_rejected(spark):
     clash = spark.createDataFrame([(1, 2)], "`A B` int, `a b` int")
     with pytest.raises(ValueError):
         normalize_column_names(clash)
+
+
+def test_pipeline_from_a_raw_csv_matches_the_table_pipeline(spark, sf0001, scratch_dir):
+    raw = jobs._raw(spark, sf0001)
+    csv = os.path.join(scratch_dir, "export_csv")
+    files.write_csv(raw.orderBy("line_no").select(*[F.col(c).alias(RAW_HEADERS[c]) for c in DATA_COLUMNS]).coalesce(1), csv)
+    out = os.path.join(scratch_dir, "out")
+    counts = {r.report: r.row_count for r in publishing.run_pipeline(spark, csv, out).collect()}
+    ledger = files.read_ledger(spark, os.path.join(out, "ledger"))
+    assert_same_rows(ledger.collect(), jobs.clean_transactions(spark, sf0001).collect(), tol=0)
+    assert counts["top_products"] == 10 and len(counts) == 9

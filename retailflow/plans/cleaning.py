@@ -280,54 +280,46 @@ def _sql_date(c: str) -> str:
     )
 
 
-_SQL_INGESTED = "SELECT line_no, " + ", ".join(f"{_sql_null(c)} AS {c}" for c in DATA_COLUMNS) + " FROM retail_export"
-
-_SQL_STANDARDIZED_COLUMNS = ", ".join(
-    [
-        "line_no",
-        f"{_sql_strip('transaction_id')} AS transaction_id",
-        f"{_sql_strip('customer_id')} AS customer_id",
-        f"{_sql_title('category')} AS category",
-        f"{_sql_strip('item')} AS item",
-        f"{_sql_number('price_per_unit')} AS price_per_unit",
-        f"{_sql_number('quantity')} AS quantity",
-        f"{_sql_number('total_spent')} AS total_spent",
-        f"{_sql_title('payment_method')} AS payment_method",
-        f"{_sql_title('location')} AS location",
-        f"{_sql_date('transaction_date')} AS transaction_date",
-    ]
-)
-_SQL_FLAG = "CASE lower(discount_applied) WHEN 'true' THEN 'Yes' WHEN 'false' THEN 'No' ELSE 'Unknown' END"
-
-INGEST_RAW_EXPORT_SQL = _SQL_INGESTED
-
-DEDUP_TRANSACTIONS_SQL = (
-    f"SELECT * FROM ({_SQL_INGESTED}) QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY line_no) = 1"
-)
-
-STANDARDIZE_FIELDS_SQL = (
-    f"SELECT {_SQL_STANDARDIZED_COLUMNS}, {_SQL_FLAG} AS discount_applied FROM ({_SQL_INGESTED})"
-)
+def _sql_day_first_date(c: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({c}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
+        f"THEN TRY_CAST(try_strptime({c}, '%d/%m/%Y') AS DATE) END"
+    )
 
-_SQL_DEDUP_STANDARDIZED = (
-    f"SELECT {_SQL_STANDARDIZED_COLUMNS}, discount_applied FROM ({DEDUP_TRANSACTIONS_SQL})"
-)
 
-ITEM_PRICE_LOOKUP_SQL = f"""
+def _sql_cleaning(table: str, date_sql) -> dict[str, str]:
+    """The cleaning steps over ``table`` as DuckDB statements, dates read by ``date_sql``."""
+    ingested = "SELECT line_no, " + ", ".join(f"{_sql_null(c)} AS {c}" for c in DATA_COLUMNS) + f" FROM {table}"
+    dedup = f"SELECT * FROM ({ingested}) QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY line_no) = 1"
+    columns = ", ".join(
+        [
+            "line_no",
+            f"{_sql_strip('transaction_id')} AS transaction_id",
+            f"{_sql_strip('customer_id')} AS customer_id",
+            f"{_sql_title('category')} AS category",
+            f"{_sql_strip('item')} AS item",
+            f"{_sql_number('price_per_unit')} AS price_per_unit",
+            f"{_sql_number('quantity')} AS quantity",
+            f"{_sql_number('total_spent')} AS total_spent",
+            f"{_sql_title('payment_method')} AS payment_method",
+            f"{_sql_title('location')} AS location",
+            f"{date_sql('transaction_date')} AS transaction_date",
+        ]
+    )
+    dedup_std = f"SELECT {columns}, discount_applied FROM ({dedup})"
+    item_prices = f"""
 SELECT item, arg_min(price_per_unit, line_no) AS price_per_unit
-FROM ({_SQL_DEDUP_STANDARDIZED}) WHERE item IS NOT NULL AND price_per_unit IS NOT NULL GROUP BY item
+FROM ({dedup_std}) WHERE item IS NOT NULL AND price_per_unit IS NOT NULL GROUP BY item
 """
-
-CATEGORY_PRICE_ITEM_LOOKUP_SQL = f"""
+    category_items = f"""
 SELECT category, CAST(price_per_unit AS DECIMAL(18,6)) AS price_per_unit, arg_min(item, line_no) AS item
-FROM ({_SQL_DEDUP_STANDARDIZED}) WHERE item IS NOT NULL AND price_per_unit IS NOT NULL
+FROM ({dedup_std}) WHERE item IS NOT NULL AND price_per_unit IS NOT NULL
 GROUP BY category, CAST(price_per_unit AS DECIMAL(18,6))
 """
-
-RECOVER_MISSING_VALUES_SQL = f"""
-WITH s AS ({_SQL_DEDUP_STANDARDIZED}),
-ip AS ({ITEM_PRICE_LOOKUP_SQL}),
-ci AS ({CATEGORY_PRICE_ITEM_LOOKUP_SQL}),
+    recovered = f"""
+WITH s AS ({dedup_std}),
+ip AS ({item_prices}),
+ci AS ({category_items}),
 a AS (SELECT s.line_no, s.transaction_id, s.category, s.item,
              COALESCE(s.price_per_unit, ip.price_per_unit) AS p, s.quantity AS q, s.total_spent AS t
       FROM s LEFT JOIN ip ON s.price_per_unit IS NULL AND s.item = ip.item),
@@ -341,10 +333,9 @@ SELECT b.line_no, b.transaction_id, b.category, COALESCE(b.item, ci.item) AS ite
 FROM b LEFT JOIN ci ON b.item IS NULL AND b.p IS NOT NULL
      AND b.category IS NOT DISTINCT FROM ci.category AND CAST(b.p AS DECIMAL(18,6)) = ci.price_per_unit
 """
-
-CLEAN_TRANSACTIONS_SQL = f"""
-WITH r AS ({RECOVER_MISSING_VALUES_SQL}),
-s AS ({_SQL_DEDUP_STANDARDIZED})
+    cleaned = f"""
+WITH r AS ({recovered}),
+s AS ({dedup_std})
 SELECT s.transaction_id, s.customer_id, s.category, COALESCE(r.item, 'Unknown Item') AS item,
        r.price_per_unit, CAST(round_even(r.quantity, 0) AS BIGINT) AS quantity,
        round_even(r.total_spent * 100, 0) / 100 AS total_spent,
@@ -354,8 +345,39 @@ SELECT s.transaction_id, s.customer_id, s.category, COALESCE(r.item, 'Unknown It
        strftime(s.transaction_date, '%Y-%m') AS year_month
 FROM r JOIN s USING (line_no)
 WHERE r.price_per_unit IS NOT NULL AND r.quantity IS NOT NULL AND r.total_spent IS NOT NULL
-ORDER BY s.transaction_date, s.transaction_id
 """
+    return {
+        "ingested": ingested,
+        "dedup": dedup,
+        "dedup_std": dedup_std,
+        "item_prices": item_prices,
+        "category_items": category_items,
+        "recovered": recovered,
+        "cleaned": cleaned,
+        "columns": columns,
+    }
+
+
+_EXPORT_SQL = _sql_cleaning("retail_export", _sql_date)
+_LEGACY_SQL = _sql_cleaning("legacy_export", _sql_day_first_date)
+
+_SQL_INGESTED = _EXPORT_SQL["ingested"]
+_SQL_FLAG = "CASE lower(discount_applied) WHEN 'true' THEN 'Yes' WHEN 'false' THEN 'No' ELSE 'Unknown' END"
+_SQL_DEDUP_STANDARDIZED = _EXPORT_SQL["dedup_std"]
+
+INGEST_RAW_EXPORT_SQL = _SQL_INGESTED
+
+DEDUP_TRANSACTIONS_SQL = _EXPORT_SQL["dedup"]
+
+STANDARDIZE_FIELDS_SQL = f"SELECT {_EXPORT_SQL['columns']}, {_SQL_FLAG} AS discount_applied FROM ({_SQL_INGESTED})"
+
+ITEM_PRICE_LOOKUP_SQL = _EXPORT_SQL["item_prices"]
+
+CATEGORY_PRICE_ITEM_LOOKUP_SQL = _EXPORT_SQL["category_items"]
+
+RECOVER_MISSING_VALUES_SQL = _EXPORT_SQL["recovered"]
+
+CLEAN_TRANSACTIONS_SQL = _EXPORT_SQL["cleaned"] + "ORDER BY s.transaction_date, s.transaction_id\n"
 
 MISSING_PATTERNS_SQL = f"""
 WITH s AS ({_SQL_DEDUP_STANDARDIZED}),
@@ -434,3 +456,26 @@ SELECT 'category_price_item', COALESCE(category, '') || ' | ' || CAST(CAST(CAST(
        COUNT(DISTINCT item)
 FROM k GROUP BY category, CAST(price_per_unit AS DECIMAL(18,6)) HAVING COUNT(DISTINCT item) > 1
 """
+
+LEGACY_RULE_VIOLATIONS_SQL = f"""
+WITH c AS ({_LEGACY_SQL["cleaned"]})
+SELECT 'unique_id' AS rule, COUNT(*) - COUNT(DISTINCT transaction_id)
+         - CASE WHEN COUNT(*) FILTER (WHERE transaction_id IS NULL) > 0 THEN 1 ELSE 0 END AS violations FROM c
+UNION ALL SELECT 'null_id', COUNT(*) FILTER (WHERE transaction_id IS NULL) FROM c
+UNION ALL SELECT 'positive_price', COUNT(*) FILTER (WHERE NOT COALESCE(price_per_unit > 0, FALSE)) FROM c
+UNION ALL SELECT 'positive_quantity', COUNT(*) FILTER (WHERE NOT COALESCE(quantity > 0, FALSE)) FROM c
+UNION ALL SELECT 'positive_total', COUNT(*) FILTER (WHERE NOT COALESCE(total_spent > 0, FALSE)) FROM c
+UNION ALL SELECT 'identity', COUNT(*) FILTER (
+    WHERE NOT COALESCE(abs(price_per_unit * quantity - total_spent) < 0.01, FALSE)) FROM c
+UNION ALL SELECT 'date_present', COUNT(*) FILTER (WHERE transaction_date IS NULL) FROM c
+UNION ALL SELECT 'discount_allowed', COUNT(*) FILTER (
+    WHERE NOT COALESCE(discount_applied IN ('Yes', 'No', 'Unknown'), FALSE)) FROM c
+"""
+
+LEGACY_VALID_ROWS_SQL = f"""
+WITH c AS ({_LEGACY_SQL["cleaned"]}),
+n AS (SELECT transaction_id, COUNT(*) AS copies FROM c WHERE transaction_id IS NOT NULL GROUP BY transaction_id)
+SELECT c.* FROM c JOIN n USING (transaction_id)
+WHERE n.copies = 1 AND c.price_per_unit > 0 AND c.quantity > 0 AND c.total_spent > 0
+  AND abs(c.price_per_unit * c.quantity - c.total_spent) < 0.01 AND c.transaction_date IS NOT NULL
+"""

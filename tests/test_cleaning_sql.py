@@ -23,6 +23,8 @@ NAMES = [
     "ledger_rule_check",
     "cleaning_audit",
     "dependency_violations",
+    "legacy_rule_violations",
+    "legacy_valid_rows",
 ]
 
 

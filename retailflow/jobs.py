@@ -356,6 +356,12 @@ def legacy_valid_rows(spark: SparkSession, data_dir: str, quarantine_dir: str |
     return valid
 
 
+def legacy_ledger_backfill(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """The ledger with the legacy export's valid sales added where their id is new."""
+    valid = legacy_valid_rows(spark, data_dir, quarantine_dir)
+    return exports.legacy_ledger_backfill(_ledger(spark, data_dir), valid)
+
+
 # ---- publishing ----------------------------------------------------------------------
 
 

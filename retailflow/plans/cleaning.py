@@ -479,3 +479,10 @@ SELECT c.* FROM c JOIN n USING (transaction_id)
 WHERE n.copies = 1 AND c.price_per_unit > 0 AND c.quantity > 0 AND c.total_spent > 0
   AND abs(c.price_per_unit * c.quantity - c.total_spent) < 0.01 AND c.transaction_date IS NOT NULL
 """
+
+LEGACY_LEDGER_BACKFILL_SQL = f"""
+WITH v AS ({LEGACY_VALID_ROWS_SQL})
+SELECT * FROM txn_ledger
+UNION ALL
+SELECT v.* FROM v WHERE v.transaction_id NOT IN (SELECT transaction_id FROM txn_ledger)
+"""

@@ -25,6 +25,7 @@ NAMES = [
     "dependency_violations",
     "legacy_rule_violations",
     "legacy_valid_rows",
+    "legacy_ledger_backfill",
 ]
 
 

@@ -339,6 +339,12 @@ def restatement_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.restatement_diff(_ledger(spark, data_dir), cleaned)
 
 
+def export_month_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, orders and revenue of the ledger against the cleaned export."""
+    cleaned = cleaning.clean_transactions(_raw(spark, data_dir), sort=False)
+    return exports.export_month_reconciliation(_ledger(spark, data_dir), cleaned)
+
+
 def _legacy_run(spark: SparkSession, data_dir: str) -> cleaning.CleaningRun:
     configure(spark)
     return exports.prepare_legacy_cleaning(cleaning.ingest_raw_export(tables.legacy_export(spark, data_dir)))

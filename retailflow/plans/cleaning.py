@@ -486,3 +486,16 @@ SELECT * FROM txn_ledger
 UNION ALL
 SELECT v.* FROM v WHERE v.transaction_id NOT IN (SELECT transaction_id FROM txn_ledger)
 """
+
+EXPORT_MONTH_RECONCILIATION_SQL = f"""
+WITH e AS (SELECT year_month, COUNT(*) AS n, SUM(CAST(round(total_spent * 100) AS HUGEINT)) AS c
+           FROM ({_EXPORT_SQL["cleaned"]}) GROUP BY year_month),
+l AS (SELECT year_month, COUNT(*) AS n, SUM(CAST(round(total_spent * 100) AS HUGEINT)) AS c
+      FROM txn_ledger GROUP BY year_month)
+SELECT COALESCE(l.year_month, e.year_month) AS year_month,
+       COALESCE(l.n, 0) AS ledger_orders, COALESCE(e.n, 0) AS export_orders,
+       CAST(COALESCE(l.c, 0) AS DOUBLE) / 100 AS ledger_revenue, CAST(COALESCE(e.c, 0) AS DOUBLE) / 100 AS export_revenue,
+       COALESCE(e.n, 0) - COALESCE(l.n, 0) AS orders_diff,
+       CAST(COALESCE(e.c, 0) - COALESCE(l.c, 0) AS DOUBLE) / 100 AS revenue_diff
+FROM l FULL OUTER JOIN e ON l.year_month = e.year_month
+"""

@@ -26,6 +26,7 @@ NAMES = [
     "legacy_rule_violations",
     "legacy_valid_rows",
     "legacy_ledger_backfill",
+    "export_month_reconciliation",
 ]
 
 

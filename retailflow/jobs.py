@@ -355,6 +355,11 @@ def legacy_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.legacy_rule_violations(_legacy_run(spark, data_dir))
 
 
+def legacy_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null counts per column of the legacy export after parsing and after cleaning."""
+    return cleaning.cleaning_null_profile(_legacy_run(spark, data_dir))
+
+
 def legacy_valid_rows(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Legacy rows that pass every table rule; the others go to ``quarantine_dir`` with their broken rules."""
     valid, rejected = exports.legacy_valid_rows(_legacy_run(spark, data_dir))

@@ -94,3 +94,15 @@ def test_null_profile_counts_exactly(spark, sf001):
     got = {r.column_name: r.null_count for r in jobs.null_profile(spark, sf001).collect() if r.stage == "coerced"}
     assert got.pop("__total__") == sum(expected.values())
     assert got == expected
+
+
+def test_legacy_null_profile_counts_exactly(spark, sf001, legacy_clean):
+    raw = pd.read_parquet(os.path.join(sf001, "legacy_export.parquet"))
+    std = ref.standardize(ref.dedup(ref.ingest(raw)), label=False, day_first=True)
+    expected = {c: int(sum(ref._v(v) is None for v in std[c])) for c in ref.DATA}
+    rows = jobs.legacy_null_profile(spark, sf001).collect()
+    got = {r.column_name: r.null_count for r in rows if r.stage == "coerced"}
+    assert got.pop("__total__") == sum(expected.values())
+    assert got == expected
+    cleaned = {r.column_name: r.null_count for r in rows if r.stage == "cleaned"}
+    assert cleaned["transaction_date"] == sum(ref._v(d) is None for d in legacy_clean["transaction_date"])

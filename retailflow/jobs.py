@@ -8,6 +8,8 @@ small check results.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from retailflow.operators import quality
@@ -114,9 +116,12 @@ def dependency_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.dependency_violations(_deduped_standardized(spark, data_dir))
 
 
-def validate_clean_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Table-rule violation counts of the cleaned export, as a report."""
-    return cleaning.clean_rule_violations(_run(spark, data_dir).finished)
+def validate_clean_rules(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Table-rule violation counts of the cleaned export, as a report; with ``strict`` any violation raises."""
+    checks = cleaning.clean_rule_violations(_run(spark, data_dir).finished)
+    if strict:
+        quality.assert_no_violations(checks, "validate_clean_rules")
+    return checks
 
 
 def ledger_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -449,7 +454,8 @@ def _export_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     from retailflow.streaming.jobs import export_stream
 
     configure(spark)
-    return export_stream(spark, data_dir, f"{tables.EXPORT}.parquet")
+    # As a pattern, the path can be one file or a folder of part files.
+    return export_stream(spark, os.path.join(data_dir, f"{tables.EXPORT}.parque[t]"), "*")
 
 
 def stream_dedup_transactions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -1,38 +1,23 @@
-"""Joins of large row sets to small learned tables, with a measured broadcast decision."""
+"""Joins of large row sets to small learned tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Session setting that caps the rows of a lookup that may be broadcast.
-MAX_BROADCAST_ROWS_CONF = "retailflow.lookup.maxBroadcastRows"
-DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+from retailflow.schema import ORDER_COLUMN
 
+SPREAD = 4096
 
-def max_broadcast_rows(spark) -> int:
-    return int(spark.conf.get(MAX_BROADCAST_ROWS_CONF, str(DEFAULT_MAX_BROADCAST_ROWS)))
 
+def join_lookup(df: DataFrame, lookup: DataFrame, cond: Column, need: Column) -> DataFrame:
+    """Left-join ``lookup`` onto the rows of ``df`` for which ``need`` holds; the others get nulls.
 
-def join_lookup(df: DataFrame, lookup: DataFrame, cond: Column, need: Column | None = None) -> DataFrame:
-    """Left-join ``lookup`` onto ``df`` on ``cond``.
-
-    The lookup is persisted and its rows counted. Up to the row cap it is
-    broadcast, so the large side is never shuffled. Beyond the cap the join is a
-    shuffle join, and only rows for which ``need`` holds take part: the rest,
-    whose key is null and would all hash to one reducer, are unioned back
-    unchanged, and adaptive execution splits any remaining hot key.
+    Spark chooses the join from measured sizes. In a shuffle join, rows that
+    need nothing have no key of their own and would all go to one reducer, so
+    an extra key deals them out by line number; on the lookup it is always 0.
     """
-    spark = df.sparkSession
-    lookup = lookup.persist()
-    rows = lookup.count()
-    if rows <= max_broadcast_rows(spark):
-        return df.join(F.broadcast(lookup), cond, "left")
-    if need is None:
-        return df.join(lookup, cond, "left")
-    flagged = df.withColumn("_need_lookup", F.coalesce(need, F.lit(False)))
-    joined = flagged.where("_need_lookup").join(lookup, cond, "left").drop("_need_lookup")
-    untouched = flagged.where(~F.col("_need_lookup")).drop("_need_lookup")
-    for c in lookup.columns:
-        untouched = untouched.withColumn(c, F.lit(None).cast(lookup.schema[c].dataType))
-    return joined.unionByName(untouched)
+    spread = F.when(F.coalesce(need, F.lit(False)), 0).otherwise(1 + F.pmod(F.xxhash64(ORDER_COLUMN), F.lit(SPREAD)).cast("int"))
+    keyed = df.withColumn("_spread", spread)
+    side = lookup.withColumn("_lk_spread", F.lit(0))
+    return keyed.join(side, cond & (F.col("_spread") == F.col("_lk_spread")), "left").drop("_spread", "_lk_spread")

@@ -191,7 +191,7 @@ def dependency_violations(std: DataFrame) -> DataFrame:
         .where(F.col("distinct_values") > 1)
         .select(F.lit("item_price").alias("rule"), F.col("item").alias("key"), "distinct_values")
     )
-    price = F.col("price_per_unit").cast("decimal(18,6)")
+    price = F.col("price_per_unit").try_cast("decimal(38,6)")
     pairs = (
         rows.groupBy("category", price.alias("price"))
         .agg(F.count_distinct("item").alias("distinct_values"))
@@ -199,7 +199,7 @@ def dependency_violations(std: DataFrame) -> DataFrame:
         .select(
             F.lit("category_price_item").alias("rule"),
             F.concat(
-                F.coalesce(F.col("category"), F.lit("")), F.lit(" | "), F.col("price").cast("decimal(18,2)").cast("string")
+                F.coalesce(F.col("category"), F.lit("")), F.lit(" | "), F.col("price").cast("decimal(38,2)").cast("string")
             ).alias("key"),
             "distinct_values",
         )

@@ -39,14 +39,17 @@ def item_price_lookup(std: DataFrame) -> DataFrame:
 
 
 def category_price_item_lookup(std: DataFrame) -> DataFrame:
-    """(category, price at 6 decimals) -> item of the earliest row with that pair."""
+    """(category, price at 6 decimals) -> item of the earliest row with that pair.
+
+    Prices of a trillion or more do not fit the key and teach nothing.
+    """
     rows = std.where(F.col("item").isNotNull() & F.col("price_per_unit").isNotNull()).select(
         "category",
-        F.col("price_per_unit").cast(PRICE_KEY).alias("price_per_unit"),
+        F.col("price_per_unit").try_cast(PRICE_KEY).alias("price_per_unit"),
         "item",
         ORDER_COLUMN,
     )
-    return learn_lookup(rows, ["category", "price_per_unit"], "item")
+    return learn_lookup(rows.where(F.col("price_per_unit").isNotNull()), ["category", "price_per_unit"], "item")
 
 
 def fill_price_from_item(df: DataFrame, item_prices: DataFrame) -> DataFrame:
@@ -91,7 +94,7 @@ def fill_item_from_price(df: DataFrame, category_items: DataFrame) -> DataFrame:
     )
     want = F.col("item").isNull() & F.col("price_per_unit").isNotNull()
     keyed = df.withColumn("_want", want).withColumn(
-        "_want_price", F.when(F.col("_want"), F.col("price_per_unit").cast(PRICE_KEY))
+        "_want_price", F.when(F.col("_want"), F.col("price_per_unit").try_cast(PRICE_KEY))
     )
     cond = (F.col("_want_price") == F.col("_lk_price")) & F.col("category").eqNullSafe(F.col("_lk_cat"))
     joined = join_lookup(keyed, lookup, cond, F.col("_want"))

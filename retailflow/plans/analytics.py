@@ -242,7 +242,7 @@ def cumulative_revenue_by_year(sales: DataFrame) -> DataFrame:
 
 def item_price_changes(sales: DataFrame) -> DataFrame:
     """Items sold at more than one unit price: each price with its first and last date and orders."""
-    price6 = F.col("price_per_unit").cast("decimal(18,6)")
+    price6 = F.col("price_per_unit").try_cast("decimal(38,6)")
     g = sales.where(F.col("item") != UNKNOWN_ITEM).groupBy("item", price6.alias("_p6")).agg(
         F.min("price_per_unit").alias("price_per_unit"),
         F.min("transaction_date").alias("first_date"),

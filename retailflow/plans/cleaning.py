@@ -97,7 +97,7 @@ def finish_rows(recovered: DataFrame) -> DataFrame:
         "category",
         F.coalesce(F.col("item"), F.lit(UNKNOWN_ITEM)).alias("item"),
         "price_per_unit",
-        round_half_even(F.col("quantity")).cast("long").alias("quantity"),
+        round_half_even(F.col("quantity")).try_cast("long").alias("quantity"),
         round_half_even(F.col("total_spent"), 2).alias("total_spent"),
         "payment_method",
         "location",

@@ -144,7 +144,8 @@ def monthly_revenue_forecast(sales: DataFrame, horizon: int = 3, before_month: s
     recent = m.where(F.col("t") > last - 12).join(F.broadcast(index), "cal")
     level = recent.groupBy("category").agg(F.avg(F.col("c") / F.col("season")).alias("level"))
     targets = level.select("category", "level", F.explode(F.sequence(last + 1, last + horizon)).alias("t"))
-    out = targets.withColumn("cal", F.col("t") % 12).join(F.broadcast(index), "cal")
+    # A calendar month that the history lacks counts as an average month.
+    out = targets.withColumn("cal", F.col("t") % 12).join(F.broadcast(index), "cal", "left").fillna(1.0, ["season"])
     return out.select(
         "category",
         _month_name(F.col("t")).alias("year_month"),

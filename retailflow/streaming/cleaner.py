@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retailflow.operators.dedup import keep_first
+from retailflow.operators.joins import join_lookup
 from retailflow.operators.quality import clean_row_rules
 from retailflow.operators.repair import PRICE_KEY, derive_from_identity
 from retailflow.operators.standardize import standardize_fields
@@ -59,17 +60,9 @@ def _first_per_key(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
 
 
 def _prefix_fill(df: DataFrame, lookup: DataFrame, cond: Column, want: Column, target: str, value: str) -> DataFrame:
-    """Fill ``target`` from ``lookup.value`` where ``want`` holds and the lookup row is earlier than the row.
-
-    The lookup is broadcast when its measured size is under the cap.
-    """
-    from retailflow.operators.joins import max_broadcast_rows
-
-    lookup = lookup.persist()
-    side = F.broadcast(lookup) if lookup.count() <= max_broadcast_rows(df.sparkSession) else lookup
-    keyed = df.withColumn("_want", F.coalesce(want, F.lit(False)))
-    joined = keyed.join(side, cond & F.col("_want") & (F.col("_lk_first") < F.col(ORDER_COLUMN)), "left")
-    return joined.withColumn(target, F.coalesce(F.col(target), F.col(value))).drop(*lookup.columns, "_want")
+    """Fill ``target`` from ``lookup.value`` where ``want`` holds and the lookup row is earlier than the row."""
+    joined = join_lookup(df, lookup, cond & (F.col("_lk_first") < F.col(ORDER_COLUMN)), want)
+    return joined.withColumn(target, F.coalesce(F.col(target), F.col(value))).drop(*lookup.columns)
 
 
 def recover_with_earlier_rows(std: DataFrame, item_prices: DataFrame, category_items: DataFrame) -> DataFrame:
@@ -92,7 +85,7 @@ def recover_with_earlier_rows(std: DataFrame, item_prices: DataFrame, category_i
         F.col("item").alias("_lk_item"),
         F.col("first_line").alias("_lk_first"),
     )
-    cond = F.col("category").eqNullSafe(F.col("_lk_cat")) & (F.col("price_per_unit").cast(PRICE_KEY) == F.col("_lk_pkey"))
+    cond = F.col("category").eqNullSafe(F.col("_lk_cat")) & (F.col("price_per_unit").try_cast(PRICE_KEY) == F.col("_lk_pkey"))
     return _prefix_fill(
         out, ci, cond, F.col("item").isNull() & F.col("price_per_unit").isNotNull(), "item", "_lk_item"
     )
@@ -104,7 +97,7 @@ def _learn(std: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     ip = _first_per_key(known.select("item", "price_per_unit", "first_line"), ["item"], "price_per_unit")
     ci = _first_per_key(
-        known.select("category", F.col("price_per_unit").cast(PRICE_KEY).alias("price_key"), "item", "first_line"),
+        known.select("category", F.col("price_per_unit").try_cast(PRICE_KEY).alias("price_key"), "item", "first_line"),
         ["category", "price_key"],
         "item",
     )

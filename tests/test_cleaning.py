@@ -219,11 +219,9 @@ def test_null_counts_are_gathered_while_cleaning(spark, sf001):
 
 
 def test_large_lookups_take_the_shuffle_join_with_the_same_result(spark, sf0001):
-    from retailflow.operators.joins import MAX_BROADCAST_ROWS_CONF
     from tests.test_plans import plan_text
 
     expected = sorted(map(tuple, jobs.recover_missing_values(spark, sf0001).collect()), key=repr)
-    spark.conf.set(MAX_BROADCAST_ROWS_CONF, "0")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     try:
@@ -231,7 +229,17 @@ def test_large_lookups_take_the_shuffle_join_with_the_same_result(spark, sf0001)
         assert "SortMergeJoin" in plan_text(df)
         got = sorted(map(tuple, df.collect()), key=repr)
     finally:
-        spark.conf.unset(MAX_BROADCAST_ROWS_CONF)
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
     assert got == expected
+
+
+def test_outsized_numbers_are_counted_by_the_rules(spark, sf0001):
+    table = spark.read.parquet(f"{sf0001}/retail_export.parquet").limit(200)
+    # Made-up numbers far outside what a till writes.
+    for column, value, rule in (("quantity", "1e19", "positive_quantity"), ("price_per_unit", "1e13", "identity")):
+        raw = table.withColumn(column, F.when(F.col("line_no") % 50 == 0, value).otherwise(F.col(column)))
+        run = cleaning.prepare_cleaning(cleaning.ingest_raw_export(raw))
+        counts = {r.rule: r.violations for r in cleaning.clean_rule_violations(run.finished).collect()}
+        assert counts[rule] > 0
+        run.release()

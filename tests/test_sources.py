@@ -96,6 +96,17 @@ def test_resumed_batched_load_equals_one_full_clean(spark, sf0001, scratch_dir):
     assert_same_rows(done.collect(), jobs.clean_transactions(spark, sf0001).collect(), tol=0)
 
 
+def test_batched_load_goes_on_with_another_batch_size_and_with_new_lines(spark, sf0001, scratch_dir):
+    export = spark.read.parquet(os.path.join(sf0001, "retail_export.parquet"))
+    part, work = os.path.join(scratch_dir, "part"), os.path.join(scratch_dir, "changed")
+    export.where("line_no <= 3000").write.parquet(part)
+    assert publishing.resumable_export_load(spark, part, work, batch_lines=700, stop_after=2) is None
+    publishing.resumable_export_load(spark, part, work, batch_lines=1000)
+    export.where("line_no > 3000").write.mode("append").parquet(part)
+    done = publishing.resumable_export_load(spark, part, work, batch_lines=5000)
+    assert_same_rows(done.collect(), jobs.clean_transactions(spark, sf0001).collect(), tol=0)
+
+
 def test_run_end_to_end_publishes_and_reports(spark, sf0001, scratch_dir):
     ledger, out = os.path.join(scratch_dir, "ledger"), os.path.join(scratch_dir, "reports")
     counts = {r.report: r.row_count for r in jobs.run_end_to_end(spark, sf0001, ledger, out).collect()}

@@ -119,3 +119,12 @@ def test_stream_monthly_revenue_survives_a_restart(spark, raw_pdf, arrived):
     one_go = streaming.stream_monthly_revenue(_source(spark, arrived), _work()).collect()
     assert sum(r.orders for r in first) < sum(r.orders for r in resumed)
     assert_same_rows(resumed, one_go)
+
+
+def test_a_table_of_several_files_streams_like_a_single_file(spark, sf0001, scratch_dir):
+    table = spark.read.parquet(os.path.join(sf0001, "retail_export.parquet"))
+    table.repartitionByRange(3, "line_no").write.parquet(os.path.join(scratch_dir, "retail_export.parquet"))
+    one = jobs.stream_dedup_transactions(spark, sf0001)
+    many = jobs.stream_dedup_transactions(spark, scratch_dir)
+    assert many.count() > 0
+    assert_same_rows(many.collect(), one.collect(), tol=0)

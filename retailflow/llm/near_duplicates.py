@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from retailflow.llm.batches import in_small_batches
 from retailflow.llm.graph import components
 from retailflow.llm.hashing import ODD, mix, shingles
 from retailflow.sources.staging import stage, unstage
@@ -143,7 +144,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     and share a component. A row without id stands alone too. An empty table
     gives an empty result; other columns are ignored.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = in_small_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
     signed = stage(docs.mapInPandas(_signatures, "doc_id long, n_shingles long, s1 long, s2 long, bands array<long>"), "near-signatures")
     known = signed[0].where("doc_id is not null and n_shingles > 0")
     classes = known.groupBy("s1", "s2").agg(F.min("doc_id").alias("rep"))

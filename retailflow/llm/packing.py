@@ -20,11 +20,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retailflow.llm.batches import in_small_batches
 from retailflow.llm.token_counts import in_portions
 from retailflow.sources.staging import stage
 
 CHARS_AT_ONCE = 2_000_000
-CACHED_WORDS = 800_000
+CACHED_WORDS = 300_000
 STOPS = frozenset(".,")
 ID_BYTES = 4
 _ids: dict[int, dict[str, bytes]] = {}  # of this Python worker, by tokenizer
@@ -117,7 +118,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id:
                 out = pd.DataFrame(rows, columns=[c.split()[0] for c in schema.split(", ")])
                 yield out.astype({"doc_id": "Int64"})
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(pieces, schema)
+    return in_small_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")).mapInPandas(pieces, schema)
 
 
 class Bins:

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from retailflow.llm.batches import in_small_batches
 from retailflow.llm.hashing import as_bytes, windows, word_hashes
 from retailflow.sources.staging import stage
 
@@ -81,7 +82,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
             yield out.astype({"doc_id": "Int64"})
 
     schema = "doc_id long, " + ", ".join(f"{c} long" for c in COUNTS)
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(measured, schema)
+    return in_small_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")).mapInPandas(measured, schema)
 
 
 def binomial_tail(k: int, n: int, p: float) -> float:

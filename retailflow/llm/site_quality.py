@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from retailflow.llm.batches import in_small_batches
 from retailflow.llm.hashing import as_bytes, word_hashes
 from retailflow.llm.quality_rules import measure
 from retailflow.sources.staging import stage
@@ -86,7 +87,7 @@ def fit(docs: DataFrame, labels: DataFrame, target: Column, rows: int = TRAIN_RO
             yield pd.DataFrame({"doc_id": batch["doc_id"], "bad": batch["bad"], "slots": [a.astype(np.int32) for a, _ in both], "shape": [b for _, b in both]})
 
     rows_in = docs.select("doc_id", "text").join(drawn, "doc_id")
-    table = rows_in.mapInPandas(made, "doc_id long, bad int, slots array<int>, shape array<double>").toPandas().sort_values("doc_id", kind="stable")
+    table = in_small_batches(rows_in).mapInPandas(made, "doc_id long, bad int, slots array<int>, shape array<double>").toPandas().sort_values("doc_id", kind="stable")
     if table["bad"].nunique() < 2:
         return None
     return TextModel([(np.asarray(s), np.asarray(x)) for s, x in zip(table["slots"], table["shape"])], table["bad"].to_numpy())
@@ -107,7 +108,7 @@ def evidence(docs: DataFrame, models: Sequence[TextModel], extra: Sequence[str])
 
     kinds = dict(docs.dtypes)
     schema = ", ".join(f"`{c}` {kinds[c]}" for c in ("doc_id", *extra)) + ", p_text double"
-    return docs.select("doc_id", *extra, "text").mapInPandas(scored, schema)
+    return in_small_batches(docs.select("doc_id", *extra, "text")).mapInPandas(scored, schema)
 
 
 def shrunk_shares(rows: DataFrame, keys: Sequence[str], above: str, out: str) -> DataFrame:

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from retailflow.llm.batches import in_small_batches
+
 SPACE = "▁"  # how the vocabulary writes a space
 NONE = np.int64(2**31 - 1)
 PRE_TOKEN = re.compile(r" *[^ \n]+|\n| +")
@@ -166,7 +168,7 @@ def token_count(text: Column, model_file: str) -> Column:
 def with_token_counts(docs: DataFrame, model_file: str, limit: int = 4096) -> DataFrame:
     """Add ``n_bytes`` (UTF-8), ``n_tokens`` and ``over_limit`` to ``docs``; every row stays, other columns are carried along."""
     names = [c for c in docs.columns if c not in ("n_bytes", "n_tokens", "over_limit")]
-    counted = docs.select(
+    counted = in_small_batches(docs).select(
         *names, F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), token_count(F.col("text"), model_file).alias("n_tokens")
     )
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)

@@ -44,19 +44,20 @@ class TextModel:
 
     def __init__(self, rows: Sequence[tuple[np.ndarray, np.ndarray]], bad: np.ndarray, steps: int = 300):
         bad = np.asarray(bad, dtype=float)
-        owner = np.repeat(np.arange(len(rows)), [len(s) for s, _ in rows])
-        slots = np.concatenate([s for s, _ in rows]).astype(np.int64)
-        seen, with_bad = np.bincount(slots, minlength=SLOTS), np.bincount(slots, weights=bad[owner], minlength=SLOTS)
+        seen, with_bad = np.zeros(SLOTS), np.zeros(SLOTS)
+        for (slots, _), is_bad in zip(rows, bad):
+            seen[slots] += 1
+            with_bad[slots] += is_bad
         share = bad.mean()
         telling = np.abs(with_bad - seen * share) / np.sqrt(seen * share * (1 - share) + 1)
         self.place = np.full(SLOTS, -1)
-        best = np.argsort(-telling, kind="stable")[:WORDS]
-        self.place[best] = np.arange(WORDS)
+        self.place[np.argsort(-telling, kind="stable")[:WORDS]] = np.arange(WORDS)
+        columns = [place[place >= 0] for place in (self.place[slots] for slots, _ in rows)]
+        owner = np.repeat(np.arange(len(rows)), [len(c) for c in columns])
+        column = np.concatenate(columns).astype(np.int64)
         shape = np.array([s for _, s in rows])
         self.centre, self.scale = shape.mean(axis=0), shape.std(axis=0) + 1e-6
         shape = (shape - self.centre) / self.scale
-        here = self.place[slots] >= 0
-        owner, column = owner[here], self.place[slots[here]]
         self.words, self.shape, self.bias = np.zeros(WORDS), np.zeros(shape.shape[1]), 0.0
         moved = [np.full(WORDS, 1e-6), np.full(shape.shape[1], 1e-6), 1e-6]
         for _ in range(steps):
@@ -90,7 +91,7 @@ def fit(docs: DataFrame, labels: DataFrame, target: Column, rows: int = TRAIN_RO
     table = in_small_batches(rows_in).mapInPandas(made, "doc_id long, bad int, slots array<int>, shape array<double>").toPandas().sort_values("doc_id", kind="stable")
     if table["bad"].nunique() < 2:
         return None
-    return TextModel([(np.asarray(s), np.asarray(x)) for s, x in zip(table["slots"], table["shape"])], table["bad"].to_numpy())
+    return TextModel([(np.asarray(s, dtype=np.int32), np.asarray(x)) for s, x in zip(table["slots"], table["shape"])], table["bad"].to_numpy())
 
 
 def evidence(docs: DataFrame, models: Sequence[TextModel], extra: Sequence[str]) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame
 
 ROWS_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
@@ -15,7 +17,14 @@ def in_small_batches(texts: DataFrame) -> DataFrame:
     Spark's default of 10,000 rows is made for short rows: with documents, one
     batch and its copies can take hundreds of megabytes in each worker. A value
     that the user has set stays.
+
+    Workers on this machine also learn where this package lies, if PYTHONPATH does not say so.
     """
+    home = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    told = texts.sparkSession.sparkContext.environment
+    paths = [p for p in (told.get("PYTHONPATH"), os.environ.get("PYTHONPATH")) if p]
+    if home not in os.pathsep.join(paths).split(os.pathsep):
+        told["PYTHONPATH"] = os.pathsep.join([home, *paths[:1]])
     conf = texts.sparkSession.conf
     if conf.get(ROWS_CONF, SPARK_DEFAULT) == SPARK_DEFAULT:
         conf.set(ROWS_CONF, TEXT_ROWS)

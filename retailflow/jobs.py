@@ -389,8 +389,8 @@ def publish_clean_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def load_ledger(spark: SparkSession, data_dir: str, ledger_path: str | None = None) -> DataFrame:
     """Cleaned export validated, published as the ledger table and reconciled."""
-    cleaned = cleaning.clean_transactions(_raw(spark, data_dir), sort=False)
-    return publishing.load_ledger(cleaned, ledger_path or scratch_path(spark, "ledger"))
+    with publishing.cleaned_export(_raw(spark, data_dir)) as cleaned:
+        return publishing.load_ledger(cleaned, ledger_path or scratch_path(spark, "ledger"), staged=True, checked=True)
 
 
 def export_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -420,8 +420,8 @@ def incremental_ledger_upsert(spark: SparkSession, data_dir: str, ledger_path: s
     from retailflow.sources import files
 
     files.write_ledger(_ledger(spark, data_dir), target)
-    cleaned = cleaning.clean_transactions(_raw(spark, data_dir), sort=False)
-    return publishing.merge_into_ledger(spark, target, cleaned)
+    with publishing.cleaned_export(_raw(spark, data_dir)) as cleaned:
+        return publishing.merge_into_ledger(spark, target, cleaned, staged=True)
 
 
 def resumable_export_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -34,7 +34,7 @@ def test_raw_csv_gets_file_order_line_numbers_across_splits(spark, sf0001, scrat
     files.write_csv(out.coalesce(1), path)
     spark.conf.set("spark.sql.files.maxPartitionBytes", str(64 * 1024))
     try:
-        back = files.read_raw_csv(spark, path)
+        back = files.read_raw_csv(spark, path, line_breaks=False)
         assert back.rdd.getNumPartitions() > 1
         got = cleaning.ingest_raw_export(back).collect()
     finally:
@@ -151,3 +151,56 @@ def test_pipeline_from_a_raw_csv_matches_the_table_pipeline(spark, sf0001, scrat
     ledger = files.read_ledger(spark, os.path.join(out, "ledger"))
     assert_same_rows(ledger.collect(), jobs.clean_transactions(spark, sf0001).collect(), tol=0)
     assert counts["top_products"] == 10 and len(counts) == 9
+
+
+def test_quoted_line_breaks_stay_in_their_cell(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "breaks.csv")
+    # Records made up for this test.
+    with open(path, "w", newline="") as fh:
+        fh.write('Transaction ID,Item,Total Spent\nT1,"SKU-1\nsaid ""new"", red",5\nT2,,7\nT3,SKU-3,\n')
+    rows = [tuple(r) for r in files.read_raw_csv(spark, path).orderBy("line_no").collect()]
+    assert rows == [(2, "T1", 'SKU-1\nsaid "new", red', "5"), (3, "T2", None, "7"), (4, "T3", "SKU-3", None)]
+
+
+def test_a_failed_report_leaves_the_old_ledger_and_reports(spark, sf0001, scratch_dir, monkeypatch):
+    import pytest
+
+    from retailflow.plans import reports
+
+    ledger, out = os.path.join(scratch_dir, "kept", "ledger"), os.path.join(scratch_dir, "kept", "reports")
+    export = spark.read.parquet(os.path.join(sf0001, "retail_export.parquet"))
+    publishing.run_end_to_end(export.where("line_no <= 2000"), ledger, out)
+
+    def published():
+        tops = files.read_csv(spark, os.path.join(out, "top_products")).collect()
+        return sorted(files.read_ledger(spark, ledger).collect()), tops, sorted(os.listdir(out))
+
+    before = published()
+
+    def broken(_):
+        raise RuntimeError("no report")
+
+    monkeypatch.setitem(reports.STANDARD_REPORTS, list(reports.STANDARD_REPORTS)[4], broken)
+    with pytest.raises(RuntimeError):
+        publishing.run_end_to_end(export, ledger, out)
+    assert published() == before
+    assert sorted(os.listdir(os.path.dirname(ledger))) == ["ledger", "reports"]
+
+
+def test_updates_win_over_the_ledger_in_a_merge(spark, sf0001, scratch_dir):
+    path = os.path.join(scratch_dir, "merged")
+    ledger = jobs._ledger(spark, sf0001).orderBy("transaction_id").limit(3)
+    files.write_ledger(ledger, path)
+    first, second, third = (r.transaction_id for r in ledger.collect())
+    changed = ledger.where(F.col("transaction_id") == second).withColumn("payment_method", F.lit("Barter"))
+    new = ledger.where(F.col("transaction_id") == third).withColumn("transaction_id", F.lit("TXN_NEW"))
+    merged = publishing.merge_into_ledger(spark, path, changed.unionByName(new))
+    paid = {r.transaction_id: r.payment_method for r in merged.collect()}
+    assert set(paid) == {first, second, third, "TXN_NEW"}
+    assert [i for i, p in paid.items() if p == "Barter"] == [second]
+
+
+def test_a_question_in_sql_is_answered_from_the_ledger(spark, sf0001):
+    asked = jobs.query_ledger_sql(spark, sf0001, "SELECT COUNT(*) AS n, MIN(year) AS first FROM txn_ledger").first()
+    ledger = jobs._ledger(spark, sf0001).collect()
+    assert (asked["n"], asked["first"]) == (len(ledger), min(r.year for r in ledger))

@@ -19,10 +19,11 @@ from retailflow.operators.repair import (
     item_price_lookup as _item_prices,
 )
 from retailflow.operators.standardize import standardize_fields as _standardize
-from retailflow.plans import analytics, cleaning, estimates, exports, insights, publishing, reports
+from retailflow.plans import analytics, baskets, cleaning, estimates, export_checks, exports, insights, publishing, reports
 from retailflow.schema import DATA_COLUMNS
 from retailflow.session import configure, scratch_path
 from retailflow.sources import tables
+from retailflow.sources.staging import stage
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -547,3 +548,52 @@ def monthly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def discount_effect_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bootstrap interval for the discount effect on mean order value."""
     return estimates.discount_effect_interval(_ledger(spark, data_dir))
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Past months forecast again, beside what was sold and last year's figure."""
+    return estimates.forecast_backtest(_ledger(spark, data_dir))
+
+
+# ---- trust in an export, baskets and customers to win back -----------------------------------
+
+
+def recovery_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often hidden values of complete rows are recovered right."""
+    run = _run(spark, data_dir)
+    result, _ = stage(export_checks.recovery_backtest(run.standardized), "recovery-backtest")
+    run.release()
+    return result
+
+
+def export_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and shares per value in the ledger and in the cleaned export."""
+    run = _run(spark, data_dir)
+    result = export_checks.export_drift(run.finished, _ledger(spark, data_dir))
+    run.release()
+    return result
+
+
+def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products that the same customers buy, with their lift."""
+    return baskets.product_affinity(_ledger(spark, data_dir))
+
+
+def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five products per customer that they have not bought yet."""
+    return baskets.recommend_products(_ledger(spark, data_dir))
+
+
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals and subtotals over five dimensions."""
+    return analytics.sales_cube(_ledger(spark, data_dir))
+
+
+def unusual_sales_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days whose revenue departs sharply from the four weeks before."""
+    return analytics.unusual_sales_days(_ledger(spark, data_dir))
+
+
+def overdue_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who have stayed away much longer than their habit."""
+    return analytics.overdue_customers(_ledger(spark, data_dir))

@@ -285,6 +285,75 @@ def customer_repeat_rate(sales: DataFrame) -> DataFrame:
 # Cents are CAST(round(total_spent * 100) AS HUGEINT); a ratio n / d rounded half
 # away from zero to hundredths is sign(n * d) * ((2 * abs(n) + abs(d)) // (2 * abs(d))) / 100.
 
+
+def sales_cube(sales: DataFrame) -> DataFrame:
+    """Totals for every combination of year, category, channel, payment method and discount; null means all.
+
+    Rows are reduced to one per full combination first, so only those few are
+    repeated for the 32 kinds of subtotal.
+    """
+    dimensions = ["year", "category", "location", "payment_method", "discount_applied"]
+    totals = sales_measures(sales, dimensions).cube(*dimensions).agg(*[F.sum(c).alias(c) for c in (CENTS, ROWS, UNITS)])
+    return totals.select(
+        *dimensions,
+        F.col(ROWS).alias("orders"),
+        revenue().alias("revenue"),
+        F.col(UNITS).alias("units_sold"),
+        mean_order_value().alias("avg_order_value"),
+    )
+
+
+def unusual_sales_days(sales: DataFrame, days: int = 28, limit: float = 3.0) -> DataFrame:
+    """Days whose revenue lies more than ``limit`` standard deviations off the mean of the ``days`` before.
+
+    Days without sales count as 0 and can be unusual themselves. The windows
+    run over one row per calendar day.
+    """
+    sold = sales_measures(sales, ["transaction_date"])
+    following = F.lead("transaction_date").over(Window.orderBy("transaction_date"))
+    sold = sold.withColumn("_until", F.coalesce(F.date_sub(following, 1), F.col("transaction_date")))
+    every = F.sequence("transaction_date", "_until")
+    calendar = sold.select(F.col("transaction_date").alias("_sold"), CENTS, F.explode(every).alias("transaction_date"))
+    calendar = calendar.withColumn(CENTS, F.when(F.col("_sold") == F.col("transaction_date"), F.col(CENTS)).otherwise(0))
+    before = Window.orderBy("transaction_date").rowsBetween(-days, -1)
+    seen = calendar.select(
+        "transaction_date",
+        CENTS,
+        F.count(CENTS).over(before).alias("_n"),
+        F.avg(CENTS).over(before).alias("_mean"),
+        F.stddev_samp(CENTS).over(before).alias("_spread"),
+        (F.min(CENTS).over(before) < F.max(CENTS).over(before)).alias("_varied"),
+    )
+    # Days that were all alike have no spread to measure by.
+    deviation = F.when(F.col("_varied"), F.try_divide(F.col(CENTS) - F.col("_mean"), F.col("_spread")))
+    return (
+        seen.where(F.col("_n") == days)
+        .select("transaction_date", revenue().alias("revenue"), (F.col("_mean") / 100).alias("expected_revenue"), deviation.alias("deviation"))
+        .where(F.abs("deviation") > limit)
+    )
+
+
+def overdue_customers(sales: DataFrame, factor: float = 3.0) -> DataFrame:
+    """Customers away for more than ``factor`` times their median gap between visits, with what they have spent.
+
+    Sales on one day are one visit, so a customer has at most one row per
+    calendar day when the gaps are taken.
+    """
+    visits = sales_measures(sales, ["customer_id", "transaction_date"])
+    previous = F.lag("transaction_date").over(Window.partitionBy("customer_id").orderBy("transaction_date"))
+    habits = visits.withColumn("_gap", F.datediff("transaction_date", previous)).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.max("transaction_date").alias("last_purchase"),
+        F.percentile("_gap", 0.5).alias("typical_gap_days"),
+        F.sum(CENTS).alias(CENTS),
+    )
+    latest = sales.agg(F.max("transaction_date")).scalar()
+    away = habits.withColumn("days_since_last", F.datediff(latest, F.col("last_purchase")))
+    return away.where(F.col("days_since_last") > F.col("typical_gap_days") * factor).select(
+        "customer_id", "visits", "last_purchase", "typical_gap_days", "days_since_last", revenue().alias("lifetime_spend")
+    )
+
+
 CUSTOMER_LIFETIME_SUMMARY_SQL = """
 WITH g AS (SELECT customer_id, SUM(CAST(round(total_spent * 100) AS HUGEINT)) AS c, COUNT(*) AS n,
                   MIN(transaction_date) AS first_purchase, MAX(transaction_date) AS last_purchase

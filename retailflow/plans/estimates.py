@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from retailflow.functions.money import cents, from_cents, ratio_2dp
 from retailflow.operators.relational import CENTS, ROWS, sales_measures
+from retailflow.sources.staging import stage
 
 QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.99)
 
@@ -120,6 +121,31 @@ def _month_name(idx):
     return F.format_string("%04d-%02d", F.floor(idx / 12).cast("int"), (idx % 12 + 1).cast("int"))
 
 
+def _category_months(sales: DataFrame) -> DataFrame:
+    """Revenue in cents ``c`` per category and month number ``t``."""
+    return sales_measures(sales, ["category", "year_month"]).select(
+        "category", _month_index(F.col("year_month")).alias("t"), F.col(CENTS).cast("double").alias("c")
+    )
+
+
+def _forecasts(history: DataFrame, horizon: int) -> DataFrame:
+    """Level times season for ``horizon`` months from each ``origin`` on, learned from that origin's rows alone.
+
+    ``history`` has (origin, category, t, c) with every t before its origin.
+    """
+    m = history.withColumn("cal", F.col("t") % 12)
+    m = m.withColumn("_catmean", F.avg("c").over(Window.partitionBy("origin", "category")))
+    index = m.groupBy("origin", "cal").agg(F.avg(F.col("c") / F.col("_catmean")).alias("_raw"))
+    index = index.select("origin", "cal", (F.col("_raw") / F.avg("_raw").over(Window.partitionBy("origin"))).alias("season"))
+    recent = F.when(F.col("t") >= F.col("origin") - 12, F.col("c") / F.col("season"))
+    # A category without sales for a year is expected to sell nothing.
+    level = m.join(F.broadcast(index), ["origin", "cal"]).groupBy("origin", "category").agg(F.coalesce(F.avg(recent), F.lit(0.0)).alias("level"))
+    targets = level.withColumn("t", F.explode(F.sequence(F.col("origin"), F.col("origin") + horizon - 1)))
+    # A calendar month that the history lacks counts as an average month.
+    out = targets.withColumn("cal", F.col("t") % 12).join(F.broadcast(index), ["origin", "cal"], "left").fillna(1.0, ["season"])
+    return out.select("category", "t", F.round(F.col("level") * F.col("season") / 100, 2).alias("forecast_revenue"), "season")
+
+
 def monthly_revenue_forecast(sales: DataFrame, horizon: int = 3, before_month: str | None = None) -> DataFrame:
     """Revenue per category for the ``horizon`` months after the last complete month.
 
@@ -134,23 +160,34 @@ def monthly_revenue_forecast(sales: DataFrame, horizon: int = 3, before_month: s
     cutoff = F.lit(before_month) if before_month is not None else sales.agg(
         F.date_format(F.max("transaction_date"), "yyyy-MM")
     ).scalar()
-    m = sales_measures(sales.where(F.col("year_month") < cutoff), ["category", "year_month"]).select(
-        "category", _month_index(F.col("year_month")).alias("t"), F.col(CENTS).cast("double").alias("c")
+    history = _category_months(sales.where(F.col("year_month") < cutoff)).withColumn("origin", _month_index(cutoff))
+    return _forecasts(history, horizon).select(
+        "category", _month_name(F.col("t")).alias("year_month"), "forecast_revenue", F.round("season", 4).alias("seasonal_index")
     )
-    m = m.withColumn("cal", F.col("t") % 12).withColumn("_catmean", F.avg("c").over(Window.partitionBy("category")))
-    index = m.groupBy("cal").agg(F.avg(F.col("c") / F.col("_catmean")).alias("_raw"))
-    index = index.select("cal", (F.col("_raw") / F.avg("_raw").over(Window.partitionBy())).alias("season"))
-    last = m.agg(F.max("t")).scalar()
-    recent = m.where(F.col("t") > last - 12).join(F.broadcast(index), "cal")
-    level = recent.groupBy("category").agg(F.avg(F.col("c") / F.col("season")).alias("level"))
-    targets = level.select("category", "level", F.explode(F.sequence(last + 1, last + horizon)).alias("t"))
-    # A calendar month that the history lacks counts as an average month.
-    out = targets.withColumn("cal", F.col("t") % 12).join(F.broadcast(index), "cal", "left").fillna(1.0, ["season"])
-    return out.select(
+
+
+def forecast_backtest(sales: DataFrame, months: int = 12) -> DataFrame:
+    """Forecasts for the last ``months`` complete months, each from earlier months only, beside what was sold.
+
+    Last year's revenue of the same month is the figure to beat; it is null
+    before the ledger's first month. The monthly totals are staged, so the
+    ledger is read once.
+    """
+    sold, _ = stage(_category_months(sales), "category-months")
+    first, last = sold.agg(F.min("t")).scalar(), sold.agg(F.max("t")).scalar()
+    origins = F.sequence(F.greatest(F.col("t") + 1, last - months), last - 1)
+    history = sold.where(F.col("t") < last - 1).withColumn("origin", F.explode(origins))
+    now = sold.select("category", "t", F.col("c").alias("_now"))
+    year_ago = sold.select("category", (F.col("t") + 12).alias("t"), F.col("c").alias("_ago"))
+    both = _forecasts(history, 1).join(now, ["category", "t"], "left").join(year_ago, ["category", "t"], "left").fillna(0.0, ["_now", "_ago"])
+    actual = from_cents(F.col("_now"))
+    return both.select(
         "category",
         _month_name(F.col("t")).alias("year_month"),
-        F.round(F.col("level") * F.col("season") / 100, 2).alias("forecast_revenue"),
-        F.round(F.col("season"), 4).alias("seasonal_index"),
+        "forecast_revenue",
+        actual.alias("actual_revenue"),
+        F.when(F.col("t") - 12 >= first, from_cents(F.col("_ago"))).alias("last_year_revenue"),
+        F.try_divide(100 * (F.col("forecast_revenue") - actual), actual).alias("error_pct"),
     )
 
 

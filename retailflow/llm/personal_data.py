@@ -2,12 +2,14 @@
 
 Well-formed addresses and numbers (e-mail, IP, card, phone) are found by
 pattern and check. Other strings, such as passwords, keys and local phone
-numbers, have no sure form. For these a wide pattern proposes spans, and
-several labelers vote on each: by form, by known words before the span, and by
-the signs around it. How far each labeler can be trusted is estimated from how
-they agree, by expectation-maximisation over the few possible vote patterns.
-The estimated labels then train the final classifier, which also looks at the
-span's length and mix of characters.
+numbers, have no sure form. For these wide patterns propose spans of three
+sorts: long runs of letters and digits, values assigned to a word such as
+"password", and numbers in groups. Several labelers vote on each: by form, by
+known words before the span, and by the signs around it. How far each labeler
+can be trusted is estimated for every sort from how they agree, by
+expectation-maximisation over the few possible vote patterns. The estimated
+labels then train the final classifier, which also looks at the span's length
+and mix of characters.
 """
 
 from __future__ import annotations
@@ -29,16 +31,41 @@ CARD = r"(?:\G|(?<![0-9]))[0-9]++(?:[\x20-][0-9]++)*+"  # digits, single blanks
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"  # + and digits with signs between
 KINDS = ("email", "ip", "card", "phone")
 
-# Proposals of the wide pattern: long runs of letters and digits mixed, or numbers written in groups.
-WIDE = (
-    r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]{0,40}[0-9])(?=[0-9_-]{0,40}[A-Za-z])[A-Za-z0-9_-]{12,}"
-    r"|(?<![0-9+.)-])(?<![0-9] )\(?[0-9]{3}\)?[ -][0-9]{3}[ -][0-9]{4}(?![0-9-])"
-)
 SECRET_WORDS = ("password", "passwd", "pwd", "token", "secret", "key", "apikey", "auth", "login", "pin")
 CONTACT_WORDS = ("phone", "tel", "telephone", "call", "fax", "mobile", "cell", "sms", "contact")
+ONLY_SECRET = "password|passwd|pwd|apikey|api[_-]key|pin"  # words that hardly stand before anything else
+
+# Proposals of the wide patterns.
+RUN = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]{0,40}[0-9])(?=[0-9_-]{0,40}[A-Za-z])[A-Za-z0-9_-]{12,}"  # letters and digits mixed
+ASSIGN = r"[\"']?[\x20\t]{0,3}[:=][\x20\t]{0,3}"
+CUE = rf"(?i:(?:password|passwd|pwd|(?<![A-Za-z])(?:{'|'.join(SECRET_WORDS)})){ASSIGN})"
+# In quotes all up to the closing one; else up to white space or the next assignment, without closing punctuation.
+VALUE = (
+    r"(?:\"[^\"\n]{1,200}(?=\")|'[^'\n]{1,200}(?=')"
+    r"|(?![=:])(?:(?![&,;][\w-]{1,40}[=:])[^\s\"'<>]){0,199}(?![&,;][\w-]{1,40}[=:])[^\s\"'<>.,;:)\]}])"
+)
+JOIN = r"(?:\)[\x20/-]?|[\x20./ -]|\x20[/-]\x20)"  # signs between the groups of a number
+NUMBER = (
+    r"(?<![\p{L}0-9_+.,$€£#/-])(?:"
+    rf"\(?[0-9]{{3}}{JOIN}[0-9]{{3}}{JOIN}[0-9]{{4}}(?![\p{{L}}0-9_-])"
+    rf"|[0-9]{{2}}(?:[\x20.-][0-9]{{2}}){{4}}(?![\p{{L}}0-9_-])"
+    rf"|\(?0[0-9]{{1,4}}{JOIN}[0-9]{{5,8}}(?![\p{{L}}0-9_-])"
+    rf"|(?<![0-9]\x20)\(?[0-9](?:{JOIN}?[0-9]){{6,11}}(?!{JOIN}?[0-9]|[\p{{L}}_])"
+    rf"|(?<=(?i:{'|'.join(CONTACT_WORDS)})\.?[\x20]?[:=][\x20]?)[0-9](?:{JOIN}?[0-9]){{2,5}}(?!{JOIN}?[0-9]|[\p{{L}}_]))"
+)
+# Numbers that read as a date, years, thousands or a decimal.
+OTHER_NUMBER = (
+    r"^([0-9]{4}([./-])[0-9]{1,2}\2[0-9]{1,2}|[0-9]{1,2}([./-])[0-9]{1,2}\3[0-9]{4}"
+    r"|(1[0-9]|20)[0-9]{2}([\x20/-]|\x20-\x20)(1[0-9]|20)[0-9]{2}|[0-9]{1,3}([\x20. ][0-9]{3})+|[0-9]+\.[0-9]+)$"
+)
+PHONE_FORM = r"^(\(?[0-9]{3}[^0-9]+[0-9]{3}[^0-9]+[0-9]{4}|[0-9]{2}([^0-9][0-9]{2}){4}|\(?0[0-9]{1,4}[^0-9]+[0-9].*)$"
+NOTHING = "^(?i:none|null|nil|true|false)$"
+STAND_INS = r"^(?i:yes|no|str|string|required|optional|password|passwd|pwd|token|secret|key|pin|(.)\1*)$"
 BEFORE = 24  # characters before a span that labelers look at
+SORTS = {"run": "secret", "value": "secret", "number": "contact"}  # and the kind of their spans
 LABELERS = ("form", "known_word", "assigned", "variety")
 SURE = 0.9
+PRIOR = 20  # spans of each class that the first guess counts as
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -83,16 +110,37 @@ def _find(text: Column, kind: str, pattern: str, needs: str) -> Column:
     return F.when(text.rlike(needs), spans).otherwise(F.array().cast("array<struct<start:int,end:int,found:string,before:string>>"))
 
 
-def votes(span: Column) -> list[Column]:
-    """One vote per labeler on a proposed span: 1 for personal, 0 against."""
+def _values(text: Column) -> Column:
+    """Values assigned to a secret word, with that word as ``before``; ``closing`` marks those that end their line."""
+
+    def value(span: Column) -> Column:
+        head = F.regexp_extract(span["found"], f"^{CUE}[\"']?", 0)
+        rest = F.substring(text, span["end"] + 1, F.lit(4))
+        return F.struct(
+            (span["start"] + F.length(head)).alias("start"), span["end"].alias("end"),
+            F.substring(span["found"], F.length(head) + 1, F.length(span["found"])).alias("found"), head.alias("before"),
+            rest.rlike(r"^[\"'.,;:)\]}]*\s*(\n|$)").alias("closing"),
+        )
+
+    none = F.array().cast("array<struct<start:int,end:int,found:string,before:string,closing:boolean>>")
+    given = F.filter(F.transform(matches(text, CUE + VALUE), value), lambda s: ~s["found"].rlike(NOTHING))
+    return F.when(text.rlike(CUE), given).otherwise(none)
+
+
+def votes(sort: str, span: Column) -> list[Column]:
+    """One vote per labeler on a proposed span of a sort: 1 for personal, 0 against."""
     found, before = span["found"], F.lower(span["before"])
     words = "|".join(SECRET_WORDS + CONTACT_WORDS)
-    return [
-        (found.rlike("^[0-9a-f]+$|^[0-9A-F]+$") | found.rlike(r"^\(?[0-9]{3}\)?[ -]")).cast("int"),
-        before.rlike(rf"(^|[^a-z])({words})[^a-z]*$").cast("int"),
-        before.rlike(r"[=:][\s\"']*$").cast("int"),
-        (F.size(F.array_distinct(F.split(_digits(found), ""))) >= 5).cast("int"),
-    ]
+    known = before.rlike(rf"(^|[^a-z])({words})[^a-z]*$")
+    digits = F.size(F.array_distinct(F.split(_digits(found), "")))
+    if sort == "run":
+        asked = [found.rlike("^[0-9a-f]+$|^[0-9A-F]+$"), known, before.rlike(r"[=:][\s\"']*$"), digits >= 5]
+    elif sort == "value":
+        odd = found.rlike(r"[0-9]|[a-z][A-Z]|[!@#$%^&*?~]")
+        asked = [odd, before.rlike(ONLY_SECRET), before.rlike("=|[\"']$") | span["closing"], ~found.rlike(STAND_INS)]
+    else:
+        asked = [found.rlike(PHONE_FORM), known, ~found.rlike(OTHER_NUMBER), digits >= 3]
+    return [vote.cast("int") for vote in asked]
 
 
 def _shape(span: Column) -> Column:
@@ -107,13 +155,14 @@ def reliabilities(patterns: list[Row], rounds: int = 50) -> dict[tuple[int, ...]
     """The chance that a span with given votes is personal, for every vote pattern.
 
     Expectation-maximisation over two hidden classes in which the labelers err
-    independently. It starts from labelers that are right four times in five.
+    independently. It starts from labelers that are right four times in five,
+    a guess that a few spans change little.
     """
-    width = len(LABELERS)
+    width, start = len(LABELERS), (0.2, 0.8)
     counts = defaultdict(float)
     for row in patterns:
         counts[tuple(row["votes"])] += row["n"]
-    share, rates = 0.5, [[0.2] * width, [0.8] * width]
+    share, rates = 0.5, [[rate] * width for rate in start]
 
     def posterior(vote: tuple[int, ...]) -> float:
         odds = math.log(share / (1 - share))
@@ -126,8 +175,8 @@ def reliabilities(patterns: list[Row], rounds: int = 50) -> dict[tuple[int, ...]
         total = sum(counts.values())
         for side in (0, 1):
             weight = {v: n * (belief[v] if side else 1 - belief[v]) for v, n in counts.items()}
-            rates[side] = [(sum(w for v, w in weight.items() if v[k]) + 1) / (sum(weight.values()) + 2) for k in range(width)]
-        share = (sum(n * belief[v] for v, n in counts.items()) + 1) / (total + 2)
+            rates[side] = [(sum(w for v, w in weight.items() if v[k]) + PRIOR * start[side]) / (sum(weight.values()) + PRIOR) for k in range(width)]
+        share = (sum(n * belief[v] for v, n in counts.items()) + PRIOR) / (total + 2 * PRIOR)
     return {vote: posterior(vote) for vote in product((0, 1), repeat=width)}
 
 
@@ -155,19 +204,23 @@ def proposals(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     needs = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9]", "phone": r"\+[0-9]"}
     found = [_find(text, k, p, needs[k]).alias(f"_{k}") for k, p in zip(KINDS, (EMAIL, IP, CARD, PHONE))]
-    rows = docs.select("doc_id", *found, _find(text, "wide", WIDE, "[0-9]").alias("_wide"))
+    wide = {"run": _find(text, "run", RUN, "[0-9]"), "value": _values(text), "number": _find(text, "number", NUMBER, "[0-9]")}
+    rows = docs.select("doc_id", *found, *[column.alias(f"_{sort}") for sort, column in wide.items()])
     spans = lambda kind, column: F.transform(column, lambda s: F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     base = F.concat(*[spans(k, F.col(f"_{k}")) for k in KINDS])
-    rows = rows.select("doc_id", base.alias("base"), "_wide")
+    rows = rows.select("doc_id", base.alias("base"), *[f"_{sort}" for sort in SORTS])
     apart = lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    marked = F.transform(
-        F.filter("_wide", apart),
-        lambda s: F.struct(
-            F.when(s["found"].rlike("[A-Za-z]"), "secret").otherwise("contact").alias("kind"),
-            s["start"].alias("start"), s["end"].alias("end"), F.array(*votes(s)).alias("votes"), _shape(s).alias("shape"),
-        ),
-    )
-    return rows.select("doc_id", "base", marked.alias("proposed"))
+
+    def marked(sort: str, kind: str) -> Column:
+        return F.transform(
+            F.filter(f"_{sort}", apart),
+            lambda s: F.struct(
+                F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
+                F.lit(sort).alias("sort"), F.array(*votes(sort, s)).alias("votes"), _shape(s).alias("shape"),
+            ),
+        )
+
+    return rows.select("doc_id", "base", F.concat(*[marked(*pair) for pair in SORTS.items()]).alias("proposed"))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -175,18 +228,22 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     ``base`` has the well-formed e-mails, IP addresses, card and phone numbers,
     by kind and then start. ``more`` has the proposed spans that the classifier
-    is sure of and that touch no base span, of kind ``secret`` or ``contact``.
+    is sure of and that touch no base span, of kind ``secret`` or ``contact``;
+    of spans within each other only the longest.
 
     A null or empty text has no spans. Equal rows all come back. An empty table
     gives an empty result; other columns are ignored. The spans are staged
     under the shared checkpoint folder, so texts are searched once.
     """
     found, _ = stage(proposals(docs), "personal-data")
-    each = found.select(F.explode("proposed").alias("s")).groupBy("s.votes", "s.shape").agg(F.count(F.lit(1)).alias("n"))
-    # At most one row per pattern of votes and shape.
-    sure = sorted(k for k, p in classifier(each.collect()).items() if p >= SURE)
-    known = lambda s: F.concat_ws(" ", F.array_join(s["votes"].cast("array<string>"), ""), s["shape"]).isin(sure)
-    more = F.transform(F.filter("proposed", known), lambda s: F.struct(s["kind"], s["start"], s["end"]))
+    each = found.select(F.explode("proposed").alias("s")).groupBy("s.sort", "s.votes", "s.shape").agg(F.count(F.lit(1)).alias("n"))
+    # At most one row per sort and pattern of votes and shape.
+    patterns = each.collect()
+    sure = sorted(f"{sort} {k}" for sort in SORTS for k, p in classifier([r for r in patterns if r["sort"] == sort]).items() if p >= SURE)
+    known = lambda s: F.concat_ws(" ", s["sort"], F.array_join(s["votes"].cast("array<string>"), ""), s["shape"]).isin(sure)
+    spans = F.array_distinct(F.transform(F.filter("proposed", known), lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))))
+    within = lambda s, o: (o["start"] <= s["start"]) & (s["end"] <= o["end"]) & (o["end"] - o["start"] > s["end"] - s["start"])
+    more = once(spans, lambda all_: F.filter(all_, lambda s: ~F.exists(all_, lambda o: within(s, o))))
     return found.select("doc_id", "base", more.cast("array<struct<kind:string,start:int,end:int>>").alias("more"))
 
 

@@ -120,6 +120,20 @@ def test_personal_data_spans(spark):
     assert got[4].base == [] and [s.kind for s in got[6].more] == ["secret"]
 
 
+def test_short_passwords_and_local_numbers_are_found(spark):
+    # Made-up passwords and numbers; the texts after them hold none.
+    cases = {
+        "password=Summer2024 end": "Summer2024", "the pin: 4821 is": "4821", "password=correcthorse": "correcthorse",
+        '{"pwd": "Ab3! x"}': "Ab3! x", "?pwd=ab12&x=1": "ab12", "😀 call 030 12345678 now": "030 12345678",
+        "at 01 23 45 67 89 or": "01 23 45 67 89", "Jenny 555.867.5309": "555.867.5309", "in 2019 (555) 867-5309": "(555) 867-5309",
+    }
+    cases |= dict.fromkeys(["on 2024-01-15 we", "1.234.567 people", "1939-1945", "id 12345678", "the key: patience is", "password=None"])
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    texts = list(cases)
+    got = {texts[r.doc_id]: [texts[r.doc_id][s.start : s.end] for s in r.more] for r in personal_data.find_personal_data(docs).collect()}
+    assert got == {text: [span] if span else [] for text, span in cases.items()}
+
+
 def test_equal_texts_have_equal_fingerprints(docs):
     terms = fingerprints.lexicon(docs, 0.05, 0.9)
     rows = docs.select("doc_id", fingerprints.fingerprint(F.col("text"), terms).alias("p"))

@@ -29,20 +29,24 @@ from retailflow.llm.hashing import ODD, mix, shingles
 from retailflow.sources.staging import stage, unstage
 
 BANDS, ROWS = 32, 4
+SMALL = 16  # sets of fewer shingles have twice the bands
 SHINGLES_AT_ONCE = 4_000_000  # most shingles that a task should compare at a time
 _random = np.random.default_rng(7)
-FACTORS = _random.integers(1, 2**63, BANDS * ROWS // 2, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-OFFSETS = _random.integers(0, 2**63, BANDS * ROWS // 2, dtype=np.uint64)
+_draws = [[_random.integers(low, 2**63, BANDS * ROWS // 2, dtype=np.uint64) for low in (1, 0)] for _ in range(2)]
+FACTORS, OFFSETS = np.concatenate(_draws, axis=1)
+FACTORS = FACTORS * np.uint64(2) + np.uint64(1)
 
 
 def signature(own: np.ndarray) -> np.ndarray:
     """One key per band of a non-empty set: the least and the greatest value under two permutations."""
-    least, greatest = np.full(len(FACTORS), 2**64 - 1, dtype=np.uint64), np.zeros(len(FACTORS), dtype=np.uint64)
+    bands = 2 * BANDS if len(own) < SMALL else BANDS
+    factors, offsets = (x[: bands * ROWS // 2] for x in (FACTORS, OFFSETS))
+    least, greatest = np.full(len(factors), 2**64 - 1, dtype=np.uint64), np.zeros(len(factors), dtype=np.uint64)
     for i in range(0, len(own), 4096):
-        values = own[i : i + 4096] * FACTORS[:, None] + OFFSETS[:, None]
+        values = own[i : i + 4096] * factors[:, None] + offsets[:, None]
         least, greatest = np.minimum(least, values.min(axis=1)), np.maximum(greatest, values.max(axis=1))
-    keys = np.arange(BANDS, dtype=np.uint64)
-    for column in np.concatenate([least.reshape(BANDS, -1), greatest.reshape(BANDS, -1)], axis=1).T:
+    keys = np.arange(bands, dtype=np.uint64)
+    for column in np.concatenate([least.reshape(bands, -1), greatest.reshape(bands, -1)], axis=1).T:
         keys = mix(keys * ODD + column)
     return keys.view(np.int64)
 
@@ -136,8 +140,10 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     Two documents are linked when their sets have at least ``percent`` of their
     union in common. ``component_id`` is the smallest id that links lead to and
-    ``kept`` marks that document. With 32 bands of 4 values, two sets exactly
-    at 75% miss each other in every bucket about once in 200,000 times.
+    ``kept`` marks that document. With 32 bands of 4 values, two large sets
+    exactly at 75% miss each other in every bucket about once in 200,000 times,
+    and sets of about 16 shingles once in 100,000. Smaller sets would miss up to
+    once in 10,000 times; with 64 bands they do so once in 100 million at most.
 
     A document with fewer than five words is its whole word sequence; one
     without words (null, empty, blank) stands alone. Equal rows all come back

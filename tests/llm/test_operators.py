@@ -59,6 +59,12 @@ def test_links_within_a_large_bucket_join_everything_similar():
     assert {frozenset(k for k in range(60) if top(k) == top(i)) for i in range(60)} == expected
 
 
+def test_small_sets_share_a_band():
+    # The first 32 bands of these two sets all differ.
+    four = np.array([6193908596068856395, 6713976140309671725, 8647532072997366702, 9063965355198065565], dtype=np.uint64)
+    assert (near_duplicates.signature(four) == near_duplicates.signature(four[:3])).any()
+
+
 def test_common_lines_go_and_others_stay(docs):
     got = {r.doc_id: r for r in line_dedup.drop_common_lines(docs).collect()}
     assert [(got[20 + i].text, got[20 + i].n_lines, got[20 + i].n_dropped) for i in range(12)] == [(words(30 + i, 60), 2, 1) for i in range(12)]

@@ -170,19 +170,19 @@ class Bins:
     def _step(self, source: int) -> bool:
         """Shift tokens from bin ``source`` to a fuller bin: the step that shifts most, if there is any."""
         own = self.items[source]
-        best = (0, 0, ())
-        groups = [(x,) for x in set(own)] + [(own[i], own[j]) for i in range(len(own)) for j in range(i)][:50]
-        for group in groups:
-            size = sum(group)
-            if len(group) == 1 and size <= self.rooms_most():
-                best = max(best, (size, 0, group))
-            # An exchange against a length y frees size - y here and must fit beside y there.
-            low = max(1, size - int(self.most.max()))
-            fits = np.flatnonzero(self.most[low:size] >= size - np.arange(low, min(size, self.capacity + 1)))
-            if len(fits):
-                best = max(best, (size - low - int(fits[0]), low + int(fits[0]), group))
-        shift, length, group = best
-        if not shift:
+        values, counts = np.unique(own, return_counts=True)
+        i, j = np.triu_indices(len(values))
+        i, j = (k[(i != j) | (counts[i] > 1)] for k in (i, j))
+        sizes = np.concatenate([values, values[i] + values[j]])  # of every single document and every pair
+        # An exchange against a length y frees size - y here and must fit beside y there, so the least such y is best.
+        against = np.searchsorted(np.maximum.accumulate(self.most + np.arange(self.capacity + 1)), sizes)
+        k = int(np.argmax(sizes - against))
+        shift, length = int(sizes[k] - against[k]), int(against[k])
+        group = (int(values[k]),) if k < len(values) else (int(values[i[k - len(values)]]), int(values[j[k - len(values)]]))
+        movable = int(values[values <= self.rooms_most()].max(initial=0))
+        if movable > max(shift, 0):
+            shift, length, group = movable, 0, (movable,)
+        if shift <= 0:
             return False
         among = self.holders[length] if length else self.open
         other = min((b for b in among if self.room[b] >= shift), key=lambda b: (self.room[b], b), default=None)

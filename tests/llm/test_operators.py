@@ -96,6 +96,13 @@ def test_packing_loses_nothing_and_fills_sequences():
         assert lengths.sum() / 100 <= len(fill) <= start
 
 
+def test_any_pair_of_a_sequence_can_be_exchanged():
+    # Only the two shortest documents of the second sequence together fill the first one, in place of its 4.
+    bins = packing.Bins(np.array([95, 4] + [4] * 12 + [3, 2]), 100)
+    bins.search()
+    assert sorted(bins.room) == [0, 48]
+
+
 def test_token_counts_and_ids_are_those_of_the_libraries():
     from sentencepiece import SentencePieceProcessor
     from tokenizers import Tokenizer

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.llm import line_dedup, mixing, near_duplicates, packing, personal_data, quality_rules, site_quality, token_counts
+from retailflow.llm import line_dedup, mixing, near_duplicates, packing, personal_data, quality_rules, search, site_quality, token_counts
 from retailflow.llm.text import word_count
 from retailflow.sources.tables import table_path
 
@@ -82,3 +82,8 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the chance that it is of low quality or toxic, by its text and its site, and whether it is kept."""
     return site_quality.judge(documents(spark, data_dir), labels(spark, data_dir))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per benchmark item: the ten documents whose words match it best, to see where benchmark texts may have leaked in."""
+    return search.search(documents(spark, data_dir), spark.read.parquet(table_path(data_dir, "benchmark")))

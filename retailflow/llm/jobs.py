@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.llm import line_dedup, mixing, near_duplicates, packing, personal_data, quality_rules, search, site_quality, token_counts
+from retailflow.llm import line_dedup, mixing, near_duplicates, packing, personal_data, quality_rules, search, sharding, site_quality, token_counts
 from retailflow.llm.text import word_count
 from retailflow.sources.tables import table_path
 
@@ -87,3 +87,15 @@ def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per benchmark item: the ten documents whose words match it best, to see where benchmark texts may have leaked in."""
     return search.search(documents(spark, data_dir), spark.read.parquet(table_path(data_dir, "benchmark")))
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its shard of eight and its place there; shards have equal counts and equal texts stay together."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    docs = documents(spark, data_dir).select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).cast("long").alias("text_crc32"),
+        F.unhex(F.sha2(text, 256)).alias("digest"),
+    )
+    return sharding.assign(docs, F.array("digest")).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )

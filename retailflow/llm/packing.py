@@ -11,9 +11,12 @@ the search ends.
 from __future__ import annotations
 
 import json
+import re
+import string
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Sequence
+from itertools import chain, filterfalse, islice
 
 import numpy as np
 import pandas as pd
@@ -25,8 +28,13 @@ from retailflow.llm.token_counts import in_portions
 from retailflow.sources.staging import stage
 
 CHARS_AT_ONCE = 2_000_000
-CACHED_WORDS = 300_000
-STOPS = frozenset(".,")
+CACHED_WORDS = 500_000
+# Plain words are Latin letters, whose lower case has one form however text is normalised, and signs behind them.
+LETTERS = "".join(c for c in map(chr, range(0x250)) if c.isalpha() and c == c.lower())
+SIGNS = re.escape("".join(c for c in string.punctuation if c not in "'|<"))
+PLAIN = re.compile(f"[{LETTERS}]+[{SIGNS}]*|[{SIGNS}]+")
+LETTER_THEN_SIGN = re.compile(f"(?<=[{LETTERS}])(?=[{SIGNS}])")
+WORD_END, END_SIGN = "</w>", "\0"  # how the vocabulary and our byte pairs mark the end of a word
 ID_BYTES = 4
 _ids: dict[int, dict[str, bytes]] = {}  # of this Python worker, by tokenizer
 
@@ -36,54 +44,65 @@ def lower_plain(text: str) -> str:
     return text if "<|" in text else text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
 
 
-class WordTokenizer:
-    """Token ids of texts by a tokenizer that drops case and white space, each distinct word made once.
+class WordPairs:
+    """The tokenizer's merges for plain words, as byte pairs: many words at a time and without its text clean-up."""
+
+    def __init__(self, model: dict):
+        import tiktoken
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        vocabulary = model["vocab"]
+        # Bytes that print stand for themselves; the others take the signs from U+0100 on, in order.
+        signs = sorted(ByteLevel.alphabet())
+        shown = {ord(c): c for c in signs if ord(c) < 256}
+        shown |= zip([b for b in range(256) if b not in shown], [c for c in signs if ord(c) >= 256])
+        byte_of = {c: bytes([b]) for b, c in shown.items()}
+        spell = lambda piece: b"".join(map(byte_of.__getitem__, piece.removesuffix(WORD_END))) + END_SIGN.encode() * piece.endswith(WORD_END)
+        pieces = [shown[b] for b in range(256)] + [shown[b] + WORD_END for b in range(256)]
+        pieces += ["".join(pair if isinstance(pair, list) else pair.split(" ")) for pair in model["merges"]]
+        ranks = {spell(piece): rank for rank, piece in enumerate(pieces)}
+        self.ids = np.array([vocabulary[p] for p in pieces], dtype="<u4")
+        self.pairs = tiktoken.Encoding("words", pat_str=rf"\n|[^\n{END_SIGN}]+{END_SIGN}", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, words: Sequence[str]) -> Iterator[bytes]:
+        """Ids of each of some plain words."""
+        text = LETTER_THEN_SIGN.sub(END_SIGN, "\n".join([*words, ""])).replace("\n", f"{END_SIGN}\n")
+        ranks = np.array(self.pairs.encode_ordinary(text), dtype=np.int64)
+        raw, start = self.ids[ranks].tobytes(), 0
+        for end in (np.flatnonzero(ranks == ord("\n")) * ID_BYTES).tolist():
+            yield raw[start:end]
+            start = end + ID_BYTES
 
-    The mark that sets words apart is a sign that is a token by itself.
-    """
+
+class WordTokenizer:
+    """Token ids of texts by a tokenizer that drops case and white space, each distinct word made once."""
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        normal = json.loads(definition)["normalizer"]
-        if "Lowercase" not in json.dumps(normal):
-            raise ValueError("the tokenizer must drop case and white space")
-        self.mark = "|"
-        (self.mark_id,) = self.tokenizer.encode(self.mark, add_special_tokens=False).ids
+        parts = json.loads(definition)
+        if "Lowercase" not in json.dumps(parts["normalizer"]) or parts["model"]["end_of_word_suffix"] != WORD_END:
+            raise ValueError("the tokenizer must drop case and white space and mark the ends of words")
+        self.pairs = WordPairs(parts["model"])
         self.known = _ids.setdefault(zlib.crc32(definition.encode()), {})
 
-    def _encode(self, texts: Sequence[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, dtype="<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
     def _learn(self, words: set[str]) -> None:
-        """Encode many words as one text with marks between them; words that hold the mark go by themselves.
-
-        A full stop or comma behind a letter is a token of its own, so such a word takes the ids of the word before it.
-        """
-        ended = [w for w in words if w[-1:] in STOPS and w[-2:-1].isalpha()]
-        plain = (words.difference(ended) | {w[:-1] for w in ended} | STOPS) - self.known.keys()
-        marked = [w for w in plain if self.mark in w]
-        plain = list(plain.difference(marked))
-        for i in range(0, len(plain), 20_000):
-            part = plain[i : i + 20_000]
-            ids = self._encode([f" {self.mark} ".join(part)])[0]
-            ends = np.append(np.flatnonzero(ids == self.mark_id), len(ids)) * ID_BYTES
-            raw, start = ids.tobytes(), 0
-            for word, end in zip(part, ends.tolist(), strict=True):
-                self.known[word] = raw[start:end]
-                start = end + ID_BYTES
-        self.known.update(zip(marked, (ids.tobytes() for ids in self._encode(marked))))
-        for word in ended:
-            self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
+        """Encode new words: plain ones by their byte pairs, all others by the tokenizer itself."""
+        plain = list(filter(PLAIN.fullmatch, words))
+        self.known.update(zip(plain, self.pairs.encode(plain), strict=True))
+        others = [w for w in words if w not in self.known]
+        for word, made in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self.known[word] = np.array(made.ids, dtype="<u4").tobytes()
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit numbers."""
         words = [lower_plain(t or "").replace("\n", " ").split(" ") for t in texts]
-        new = set().union(*words) - self.known.keys()
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known.clear()
-            new = set().union(*words)
+        new = set(filterfalse(self.known.__contains__, chain.from_iterable(words)))
+        if len(self.known) > CACHED_WORDS:
+            for word in list(islice(self.known, CACHED_WORDS // 2)):  # the oldest half
+                del self.known[word]
+            new = set().union(*words) - self.known.keys()
         self._learn(new)
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.llm.text import BLANKS, lower_ascii
+from retailflow.llm.text import BLANKS, bundled, lower_ascii
 from retailflow.sources.staging import stage, unstage
 
 KEY = ["_k1", "_k2"]  # two hashes of a line
@@ -78,7 +78,8 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, b
     and all come back. An empty table gives an empty result;
     other columns are carried along.
     """
-    names = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    own, back = bundled(docs, ("doc_id", "text"), ("n_lines", "n_dropped"))
+    docs = docs.select(*own)
     row = [F.xxhash64("doc_id", "text").alias("_row"), F.xxhash64(F.lit(1), "text", "doc_id").alias("_row2")]
     lines = docs.select(*row, F.posexplode(line_keys(F.col("text"))).alias("_pos", "_line"))
     lines = lines.where(F.length("_line") >= max(1, min_chars)).select(
@@ -101,10 +102,10 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, b
     text = F.coalesce(F.col("text"), F.lit(""))
     kept = F.zip_with(F.split(text, "\n", -1), F.split("_marks", ""), lambda x, m: F.when(F.coalesce(m, F.lit("0")) != "1", x))
     kept = F.when(F.col("_n").isNull(), text).otherwise(F.array_join(kept, "\n"))
-    out = docs.select(*names, *row).join(dropped, ROW, "left")
+    out = docs.select("*", *row).join(dropped, ROW, "left")
     return out.select(
-        *[kept.alias("text") if c == "text" else F.col(c) for c in names],
+        "doc_id", kept.alias("text"), "other_columns",
         (F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1).cast("long").alias("n_lines"),
         F.coalesce("_n", F.lit(0)).cast("long").alias("n_dropped"),
-    )
+    ).select(*back, "n_lines", "n_dropped")
 

@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from retailflow.llm.text import bundled
+
 WEIGHTS = (5.0, 2.0, 1.0)
 
 
@@ -86,10 +88,10 @@ def mix(
     gives an empty result. Equal rows are separate documents. Other columns
     are carried along.
     """
-    names = [c for c in docs.columns if c not in ("size", "source_size", "target", "shards")]
+    own, back = bundled(docs, ("doc_id", "source"), ("size", "source_size", "target", "shards"))
     place = F.xxhash64(F.lit(seed), "doc_id")
-    rows = docs.withColumn("_size", size.cast("long")).select(
-        *names, "_size", place.alias("_place"), F.pmod(F.shiftright(place, 20), F.lit(buckets)).alias("_bucket")
+    rows = docs.select(*own, size.cast("long").alias("_size")).select(
+        "*", place.alias("_place"), F.pmod(F.shiftright(place, 20), F.lit(buckets)).alias("_bucket")
     )
     sums = rows.groupBy("source", "_bucket").agg(F.sum("_size").alias("_bucket_size"))
     so_far = Window.partitionBy("source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -113,7 +115,7 @@ def mix(
     )
     shards = F.when(F.col("_copies") > 0, shards).otherwise(F.array().cast("array<int>"))
     return placed.withColumn("_copies", copies).select(
-        *names, F.col("_size").alias("size"), "source_size", "target", shards.alias("shards")
+        *back, F.col("_size").alias("size"), "source_size", "target", shards.alias("shards")
     )
 
 

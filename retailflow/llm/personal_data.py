@@ -21,7 +21,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from retailflow.llm.text import once
+from retailflow.llm.text import before_each, once
 from retailflow.sources.staging import stage
 
 # Patterns find what the plain forms in the comments find, but start only where a match can start.
@@ -36,14 +36,15 @@ CONTACT_WORDS = ("phone", "tel", "telephone", "call", "fax", "mobile", "cell", "
 ONLY_SECRET = "password|passwd|pwd|apikey|api[_-]key|pin"  # words that hardly stand before anything else
 
 # Proposals of the wide patterns.
-RUN = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]{0,40}[0-9])(?=[0-9_-]{0,40}[A-Za-z])[A-Za-z0-9_-]{12,}"  # letters and digits mixed
+RUN = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{12,}+"  # letters and digits mixed
 ASSIGN = r"[\"']?[\x20\t]{0,3}[:=][\x20\t]{0,3}"
 CUE = rf"(?i:(?:password|passwd|pwd|(?<![A-Za-z])(?:{'|'.join(SECRET_WORDS)})){ASSIGN})"
-# In quotes all up to the closing one; else up to white space or the next assignment, without closing punctuation.
+# In quotes all up to the closing one; else up to white space or the next assignment. Closing punctuation is taken off later.
 VALUE = (
-    r"(?:\"[^\"\n]{1,200}(?=\")|'[^'\n]{1,200}(?=')"
-    r"|(?![=:])(?:(?![&,;][\w-]{1,40}[=:])[^\s\"'<>]){0,199}(?![&,;][\w-]{1,40}[=:])[^\s\"'<>.,;:)\]}])"
+    r"(?:\"[^\"\n]++(?=\")|'[^'\n]++(?=')"
+    r"|(?![=:])[^\s\"'<>&,;]*+(?:[&,;](?![\w-]++[=:])[^\s\"'<>&,;]*+)*+)"
 )
+CLOSING = ".,;:)]}"
 JOIN = r"(?:\)[\x20/-]?|[\x20./ -]|\x20[/-]\x20)"  # signs between the groups of a number
 NUMBER = (
     r"(?<![\p{L}0-9_+.,$€£#/-])(?:"
@@ -61,7 +62,8 @@ OTHER_NUMBER = (
 PHONE_FORM = r"^(\(?[0-9]{3}[^0-9]+[0-9]{3}[^0-9]+[0-9]{4}|[0-9]{2}([^0-9][0-9]{2}){4}|\(?0[0-9]{1,4}[^0-9]+[0-9].*)$"
 NOTHING = "^(?i:none|null|nil|true|false)$"
 STAND_INS = r"^(?i:yes|no|str|string|required|optional|password|passwd|pwd|token|secret|key|pin|(.)\1*)$"
-BEFORE = 24  # characters before a span that labelers look at
+BEFORE, AFTER = 24, 4  # characters around a span that labelers look at
+SPANS = "array<struct<start:int,end:int,found:string,before:string,after:string>>"
 SORTS = {"run": "secret", "value": "secret", "number": "contact"}  # and the kind of their spans
 LABELERS = ("form", "known_word", "assigned", "variety")
 SURE = 0.9
@@ -69,19 +71,22 @@ PRIOR = 20  # spans of each class that the first guess counts as
 
 
 def matches(text: Column, pattern: str) -> Column:
-    """Array of (start, end, found, before) for the matches of ``pattern``, in characters, end exclusive."""
+    """Array of (start, end, found, before, after) for the matches of ``pattern``, in characters, end exclusive."""
     gaps = F.split(text, pattern, -1)
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
 
-    def add(done: Column, pair: Column) -> Column:
-        start = done["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["found"])
-        span = F.struct(start.alias("start"), end.alias("end"), pair["found"].alias("found"), F.right(pair["gap"], F.lit(BEFORE)).alias("before"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+    def placed(found: Column, gaps: Column) -> Column:
+        lengths = F.transform(found, lambda f, i: F.length(F.get(gaps, i)) + F.length(f))
+        span = lambda starts, f, i: once(
+            F.get(starts, i) + F.length(F.get(gaps, i)),
+            lambda start: F.struct(
+                start.alias("start"), (start + F.length(f)).alias("end"), f.alias("found"),
+                F.right(F.get(gaps, i), F.lit(BEFORE)).alias("before"), F.left(F.get(gaps, i + 1), F.lit(AFTER)).alias("after"),
+            ),
+        )
+        return once(before_each(lengths, F.lit(0), lambda a, b: a + b), lambda starts: F.transform(found, lambda f, i: span(starts, f, i)))
 
-    none = F.array().cast("array<struct<start:int,end:int,found:string,before:string>>")
-    pairs = F.filter(F.arrays_zip(gaps.alias("gap"), found.alias("found")), lambda p: p["found"].isNotNull())
-    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda done: done["spans"])
+    return once(found, lambda f: F.when(F.size(f) > 0, once(gaps, lambda g: placed(f, g))).otherwise(F.array().cast(SPANS)))
 
 
 def _digits(text: Column) -> Column:
@@ -107,7 +112,7 @@ def _well_formed(kind: str, found: Column) -> Column:
 def _find(text: Column, kind: str, pattern: str, needs: str) -> Column:
     """Well-formed matches as (kind, start, end, ...); texts without the sign ``needs`` are not searched."""
     spans = F.filter(matches(text, pattern), lambda s: _well_formed(kind, s["found"]))
-    return F.when(text.rlike(needs), spans).otherwise(F.array().cast("array<struct<start:int,end:int,found:string,before:string>>"))
+    return F.when(text.rlike(needs), spans).otherwise(F.array().cast(SPANS))
 
 
 def _values(text: Column) -> Column:
@@ -115,18 +120,54 @@ def _values(text: Column) -> Column:
 
     def value(span: Column) -> Column:
         head = F.regexp_extract(span["found"], f"^{CUE}[\"']?", 0)
-        rest = F.substring(text, span["end"] + 1, F.lit(4))
+        whole = F.substring(span["found"], F.length(head) + 1, F.length(span["found"]))
+        return once(F.struct(head.alias("head"), F.when(head.rlike("[\"']$"), whole).otherwise(F.rtrim(whole, F.lit(CLOSING))).alias("found")), lambda v: trimmed(span, v))
+
+    def trimmed(span: Column, v: Column) -> Column:
+        start = span["start"] + F.length(v["head"])
+        end = start + F.length(v["found"])
+        rest = F.left(F.concat(F.right(span["found"], F.least(span["end"] - end, F.lit(AFTER))), span["after"]), F.lit(AFTER))
+        rest = F.when(span["end"] - end < AFTER, rest).otherwise(F.lit(CLOSING[:AFTER]))
         return F.struct(
-            (span["start"] + F.length(head)).alias("start"), span["end"].alias("end"),
-            F.substring(span["found"], F.length(head) + 1, F.length(span["found"])).alias("found"), head.alias("before"),
+            start.alias("start"), end.alias("end"), v["found"].alias("found"), v["head"].alias("before"),
             rest.rlike(r"^[\"'.,;:)\]}]*\s*(\n|$)").alias("closing"),
         )
 
     none = F.array().cast("array<struct<start:int,end:int,found:string,before:string,closing:boolean>>")
-    given = F.filter(F.transform(matches(text, CUE + VALUE), value), lambda s: ~s["found"].rlike(NOTHING))
+    given = F.filter(F.transform(matches(text, CUE + VALUE), value), lambda s: (s["start"] < s["end"]) & ~s["found"].rlike(NOTHING))
     return F.when(text.rlike(CUE), given).otherwise(none)
 
 
+def _apart(spans: Column, base: Column) -> Column:
+    """The ``spans`` that touch none of ``base``, by start: all are sorted together and look at the last end before and the next start behind."""
+    span = lambda s, own: F.struct(s["start"].alias("start"), s["end"].alias("end"), own.alias("span"))
+    nothing = F.filter(F.transform(spans, lambda s: s), lambda s: F.lit(False))
+    both = F.array_sort(F.concat(F.transform(spans, lambda s: span(s, s)), F.transform(base, lambda b: span(b, F.get(nothing, F.lit(0))))))
+    last = F.lit(2**31 - 1)
+
+    def kept(both: Column) -> Column:
+        ends = before_each(F.transform(both, lambda s: F.when(s["span"].isNull(), s["end"]).otherwise(0)), F.lit(0), F.greatest)
+        starts = before_each(F.reverse(F.transform(both, lambda s: F.when(s["span"].isNull(), s["start"]).otherwise(last))), last, F.least)
+        free = lambda e, n, s, i: s["span"].isNotNull() & (F.get(e, i) <= s["start"]) & (F.get(n, F.size(both) - 1 - i) >= s["end"])
+        return once(ends, lambda e: once(starts, lambda n: F.transform(F.filter(both, lambda s, i: free(e, n, s, i)), lambda s: s["span"])))
+
+    return F.when((F.size(spans) == 0) | (F.size(base) == 0), spans).otherwise(once(both, kept))
+
+
+def _outermost(spans: Column) -> Column:
+    """``spans`` (kind, start, end) without repeats and without those inside a longer one."""
+    wide = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("back"), s["kind"].alias("kind"))))
+    reach = lambda s: F.struct((-s["back"]).alias("end"), (-s["start"]).alias("from"))
+
+    def kept(wide: Column) -> Column:
+        before = before_each(F.transform(wide, reach), F.struct(F.lit(-1).alias("end"), F.lit(0).alias("from")), F.greatest)
+        new = lambda s, i: (i == 0) | (F.get(wide, i - 1) != s)
+        return once(before, lambda b: F.filter(wide, lambda s, i: (F.get(b, i) <= reach(s)) & new(s, i)))
+
+    found = F.when(F.size(spans) > 1, once(wide, kept)).otherwise(wide)
+    return F.transform(found, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), (-s["back"]).alias("end")))
+
+
 def votes(sort: str, span: Column) -> list[Column]:
     """One vote per labeler on a proposed span of a sort: 1 for personal, 0 against."""
     found, before = span["found"], F.lower(span["before"])
@@ -209,11 +250,10 @@ def proposals(docs: DataFrame) -> DataFrame:
     spans = lambda kind, column: F.transform(column, lambda s: F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     base = F.concat(*[spans(k, F.col(f"_{k}")) for k in KINDS])
     rows = rows.select("doc_id", base.alias("base"), *[f"_{sort}" for sort in SORTS])
-    apart = lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
 
     def marked(sort: str, kind: str) -> Column:
         return F.transform(
-            F.filter(f"_{sort}", apart),
+            _apart(F.col(f"_{sort}"), F.col("base")),
             lambda s: F.struct(
                 F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
                 F.lit(sort).alias("sort"), F.array(*votes(sort, s)).alias("votes"), _shape(s).alias("shape"),
@@ -241,9 +281,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     patterns = each.collect()
     sure = sorted(f"{sort} {k}" for sort in SORTS for k, p in classifier([r for r in patterns if r["sort"] == sort]).items() if p >= SURE)
     known = lambda s: F.concat_ws(" ", s["sort"], F.array_join(s["votes"].cast("array<string>"), ""), s["shape"]).isin(sure)
-    spans = F.array_distinct(F.transform(F.filter("proposed", known), lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))))
-    within = lambda s, o: (o["start"] <= s["start"]) & (s["end"] <= o["end"]) & (o["end"] - o["start"] > s["end"] - s["start"])
-    more = once(spans, lambda all_: F.filter(all_, lambda s: ~F.exists(all_, lambda o: within(s, o))))
+    more = _outermost(F.transform(F.filter("proposed", known), lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))))
     return found.select("doc_id", "base", more.cast("array<struct<kind:string,start:int,end:int>>").alias("more"))
 
 

@@ -167,7 +167,7 @@ def token_count(text: Column, model_file: str) -> Column:
 
 def with_token_counts(docs: DataFrame, model_file: str, limit: int = 4096) -> DataFrame:
     """Add ``n_bytes`` (UTF-8), ``n_tokens`` and ``over_limit`` to ``docs``; every row stays, other columns are carried along."""
-    names = [c for c in docs.columns if c not in ("n_bytes", "n_tokens", "over_limit")]
+    names = [c for c in docs.columns if c.lower() not in ("n_bytes", "n_tokens", "over_limit")]
     counted = in_small_batches(docs).select(
         *names, F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), token_count(F.col("text"), model_file).alias("n_tokens")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from retailflow.llm import chat, fingerprints, jobs, line_dedup, mixing, near_duplicates, packing, personal_data, quality_rules, site_quality
 from retailflow.llm.text import word_count
-from retailflow.llm.token_counts import PieceMerges, count_texts
+from retailflow.llm.token_counts import PieceMerges, count_texts, with_token_counts
 
 DOCS = "doc_id long, text string, source string, lang string, size int"
 
@@ -186,3 +186,24 @@ def test_classifier_finds_held_out_bad_documents(spark):
     judged = site_quality.judge(docs, known).join(labels.where("doc_id % 2 = 1"), "doc_id")
     right = judged.select(F.avg((F.col("kept") == ((F.col("quality") == 1) & (F.col("toxic") == 0))).cast("int"))).first()[0]
     assert right > 0.9
+
+
+def test_columns_of_any_name_are_carried_along(spark):
+    row = spark.createDataFrame([(1, "one\ntwo", "a", 1, 2, 3, 4, 5)], "doc_id long, text string, source string, _n int, `N_tokens` int, _bucket int, _size int, `a.b` int")
+    kept = ["_n", "_bucket", "_size", "a.b"]
+    model = jobs.tokenizer_file("piece_bpe_32k.model", None)
+    for made in (line_dedup.drop_common_lines(row), mixing.mix(row, word_count(F.col("text"))), with_token_counts(row.drop("a.b"), model)):
+        got = made.first().asDict()
+        assert [got[c] for c in kept if c in got] == [1, 3, 4, 5][: 3 + ("a.b" in got)]
+
+
+def test_long_texts_of_numbers_and_secrets_are_searched_whole(spark):
+    # Made-up secrets.
+    rng = random.Random(6)
+    secret = "".join(rng.choices("abcXYZ123", k=500))
+    texts = [" ".join(str(rng.randrange(10**9)) for _ in range(100_000)), f"password={secret}. End", "key=abcd1234 " * 20_000]
+    found = []
+    for part in (texts[:2], texts[2:]):
+        docs = spark.createDataFrame(list(enumerate(part)), "doc_id long, text string").repartition(2)
+        found += [[(s.start, s.end) for s in r.more] for r in personal_data.find_personal_data(docs).orderBy("doc_id").collect()]
+    assert found[1:] == [[(9, 509)], [(13 * i + 4, 13 * i + 12) for i in range(20_000)]]

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import csv
 import os
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from retailflow import jobs
@@ -204,3 +207,36 @@ def test_a_question_in_sql_is_answered_from_the_ledger(spark, sf0001):
     asked = jobs.query_ledger_sql(spark, sf0001, "SELECT COUNT(*) AS n, MIN(year) AS first FROM txn_ledger").first()
     ledger = jobs._ledger(spark, sf0001).collect()
     assert (asked["n"], asked["first"]) == (len(ledger), min(r.year for r in ledger))
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_records_do_not_depend_on_where_files_are_split(spark, scratch_dir, end):
+    # Made-up cells with line breaks, quotes and empty lines, in two files.
+    rng = random.Random(3)
+    cell = lambda: "".join(rng.choices(["a", "b", "é", ",", '"', "\n", "\r\n", " ", "\n\n", '""'], [9, 9, 3, 1, 1, 1, 1, 1, 1, 1], k=rng.randint(1, 30)))
+    rows, line = [], 1
+    for name in ("a.csv", "b.csv"):
+        with open(os.path.join(scratch_dir, name), "w", newline="", encoding="utf-8") as f:
+            out = csv.writer(f, lineterminator=end)
+            out.writerow(["Item", "Price Per Unit"])
+            for _ in range(300):
+                line += 1
+                rows.append((line, cell(), cell()))
+                out.writerow(rows[-1][1:])
+                f.write(end * (rng.random() < 0.05))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in ("97b", "1000b", "128m"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            got = files.read_raw_csv(spark, scratch_dir)
+            assert got.columns == ["line_no", "item", "price_per_unit"]
+            assert sorted(map(tuple, got.collect())) == rows
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_an_unclosed_quote_fails_the_read(spark, scratch_dir):
+    with open(os.path.join(scratch_dir, "a.csv"), "w") as f:
+        f.write('item,price\na,1\n"b,2\nc,3\n')
+    with pytest.raises(Exception, match="never closed"):
+        files.read_raw_csv(spark, scratch_dir).collect()

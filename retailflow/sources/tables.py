@@ -27,10 +27,14 @@ def read_export_table(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*cols)
 
 
+def as_clean(df: DataFrame) -> DataFrame:
+    """The columns of the clean schema, in its order and types."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in CLEAN_SCHEMA.fields])
+
+
 def read_ledger_table(spark: SparkSession, path: str) -> DataFrame:
     """The published ledger, columns in table order and cast to the clean schema."""
-    df = spark.read.parquet(path)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in CLEAN_SCHEMA.fields])
+    return as_clean(spark.read.parquet(path))
 
 
 def export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,8 +19,9 @@ from retailflow.functions.money import cents, from_cents
 from retailflow.operators.relational import with_running_max_before
 from retailflow.operators.standardize import standardize_fields
 from retailflow.plans.cleaning import ingest_raw_export
-from retailflow.plans.publishing import upsert_ledger
+from retailflow.plans.publishing import merge_rows
 from retailflow.schema import CLEAN_COLUMNS, DATA_COLUMNS, ORDER_COLUMN, RAW_SCHEMA
+from retailflow.sources import files, versions
 from retailflow.streaming.cleaner import DEDUP, EMITTED, EMITTED_SCHEMA, clean_batch, dedup_batch
 from retailflow.streaming.state import BatchStore
 
@@ -183,14 +184,19 @@ def stream_late_rows(source: DataFrame, work_dir: str, days: int = 7) -> DataFra
 def stream_ledger_upsert(source: DataFrame, ledger: DataFrame, work_dir: str) -> DataFrame:
     """The ledger with every streamed clean row merged in by transaction id.
 
-    Each micro-batch appends its clean rows to the change table (replayed
-    batches overwrite their own rows); the ledger is the base table with every
-    changed id replaced. Ids are unique across the stream, so the merge is a
-    single anti-join and union.
+    The table lies at ``work_dir/ledger``, starts as a copy of ``ledger`` and is
+    current after each micro-batch, which writes only the years it changes. A
+    replayed batch merges the same rows again and changes nothing.
     """
-    store = run_stream(source, work_dir, _clean_handler)
-    changes = store.read(EMITTED, EMITTED_SCHEMA).select(*CLEAN_COLUMNS)
-    return upsert_ledger(ledger, changes)
+    spark, table = source.sparkSession, os.path.join(work_dir, "ledger")
+    if not versions.current(spark, table).number:
+        files.write_ledger(ledger, table)
+
+    def merge(store: BatchStore, batch: DataFrame, batch_id: int) -> None:
+        merge_rows(spark, table, clean_batch(store, batch, batch_id))
+
+    run_stream(source, work_dir, merge)
+    return files.read_ledger(spark, table)
 
 
 _TYPES = {"string": T.StringType(), "long": T.LongType(), "int": T.IntegerType(), "date": T.DateType()}

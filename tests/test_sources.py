@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from retailflow import jobs
 from retailflow.plans import cleaning, publishing
 from retailflow.schema import CLEAN_COLUMNS, DATA_COLUMNS
-from retailflow.sources import files
+from retailflow.sources import files, versions
 from tests.conftest import assert_same_rows
 
 RAW_HEADERS = {
@@ -240,3 +240,31 @@ def test_an_unclosed_quote_fails_the_read(spark, scratch_dir):
         f.write('item,price\na,1\n"b,2\nc,3\n')
     with pytest.raises(Exception, match="never closed"):
         files.read_raw_csv(spark, scratch_dir).collect()
+
+
+def test_a_merge_writes_only_the_years_it_changes(spark, sf0001, scratch_dir):
+    path = os.path.join(scratch_dir, "ledger")
+    ledger = jobs._ledger(spark, sf0001)
+    files.write_ledger(ledger, path)
+    before = versions.current(spark, path)
+    sale = ledger.where("year = 2021").orderBy("transaction_id").limit(1)
+    moved = sale.withColumns({"year": F.lit(2022), "transaction_date": F.lit("2022-02-03").cast("date"), "month": F.lit(2), "year_month": F.lit("2022-02")})
+    publishing.merge_into_ledger(spark, path, moved)
+    after = versions.current(spark, path)
+    assert {part for part in before.loads if before.loads[part] != after.loads[part]} == {"year=2021", "year=2022"}
+    expected = publishing.upsert_ledger(ledger, moved).collect()
+    assert_same_rows(files.read_ledger(spark, path).collect(), expected, tol=0)
+    assert_same_rows(files.read_ledger(spark, path, before.number).collect(), ledger.collect(), tol=0)
+
+
+def test_a_load_that_stops_before_its_commit_changes_nothing(spark, sf0001, scratch_dir):
+    path = os.path.join(scratch_dir, "ledger")
+    ledger = jobs._ledger(spark, sf0001)
+    files.write_ledger(ledger, path)
+    base = versions.current(spark, path)
+    other = files.add_load(ledger.limit(5), path)
+    assert files.read_ledger(spark, path).count() == ledger.count()
+    versions.commit(spark, path, base, other)
+    with pytest.raises(versions.ConcurrentLoad):
+        versions.commit(spark, path, base, base.loads)
+    assert files.read_ledger(spark, path).count() == 5

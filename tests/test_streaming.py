@@ -11,6 +11,7 @@ import pytest
 
 from retailflow import jobs
 from retailflow.plans import publishing, reports
+from retailflow.sources import files, versions
 from retailflow.streaming import jobs as streaming
 from tests import row_rules as ref
 from tests.conftest import assert_same_rows
@@ -105,8 +106,13 @@ def test_stream_aggregates_equal_batch_reports_over_emitted_rows(spark, sf0001,
     exp_daily = emitted.groupBy("transaction_date", "location").agg(F.round(F.sum("total_spent"), 2), F.count("*"))
     assert_same_rows(daily.collect(), exp_daily.collect())
     ledger = jobs._ledger(spark, sf0001)
-    upserted = streaming.stream_ledger_upsert(_source(spark, arrived), ledger, _work()).collect()
+    work = _work()
+    upserted = streaming.stream_ledger_upsert(_source(spark, arrived), ledger, work).collect()
     assert_same_rows(upserted, publishing.upsert_ledger(ledger, emitted).collect())
+    table = os.path.join(work, "ledger")
+    assert versions.current(spark, table).number == 5  # the copy and four micro-batches
+    sizes = [files.read_ledger(spark, table, n).count() for n in range(1, 6)]
+    assert sizes == sorted(sizes) and sizes[0] == ledger.count() and sizes[-1] == len(upserted)
 
 
 def test_stream_monthly_revenue_survives_a_restart(spark, raw_pdf, arrived):

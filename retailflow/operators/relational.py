@@ -45,6 +45,11 @@ def grand_total(df: DataFrame, col: str) -> Column:
     return df.agg(F.sum(col)).scalar()
 
 
+def total_of_groups(col: str) -> Column:
+    """Sum of ``col`` over all rows of a small aggregate, such as one row per category, without reading its input again."""
+    return F.sum(col).over(Window.partitionBy())
+
+
 def share_pct(part: Column, whole: Column) -> Column:
     """100 * part / whole rounded half away from zero to 2 places; null when whole is 0."""
     return ratio_2dp(part, whole, 100)
@@ -80,11 +85,6 @@ def growth_pct(cur: Column, prev: Column) -> Column:
     return ratio_2dp(cur - prev, prev, 100)
 
 
-def rank_within(partition: Sequence[str], order: Sequence[Column]) -> Column:
-    """Rank inside each partition key: 1 + rows before with a different order value."""
-    return F.rank().over(Window.partitionBy(*partition).orderBy(*order))
-
-
 def with_value_buckets(df: DataFrame, key: str, buckets: int, out_col: str = "_bucket") -> DataFrame:
     """Add ``out_col``: the bucket 0..buckets-1 of numeric ``key`` by approximate quantile boundaries.
 

@@ -25,6 +25,7 @@ from retailflow.operators.relational import (
     sales_measures,
     share_pct,
     with_global_positions,
+    total_of_groups,
 )
 from retailflow.schema import UNKNOWN_ITEM
 
@@ -259,7 +260,7 @@ def weekday_revenue(sales: DataFrame) -> DataFrame:
     """Revenue, orders and mean order value per day of the week (1 = Monday), for staffing and promotions."""
     dow = ((F.dayofweek("transaction_date") + 5) % 7 + 1).alias("weekday")
     m = sales_measures(sales.select(dow, "total_spent", "quantity"), ["weekday"])
-    whole = grand_total(m, CENTS)
+    whole = total_of_groups(CENTS)
     return m.select(
         F.col("weekday").cast("int"),
         F.date_format(F.date_add(F.lit("2024-01-01").cast("date"), F.col("weekday") - 1), "EEEE").alias("day_name"),

@@ -173,11 +173,6 @@ def clean_transactions(
     return rows.orderBy("transaction_date", "transaction_id") if sort else rows
 
 
-def standardized_view(raw: DataFrame) -> DataFrame:
-    """Every raw row standardised, with the discount flag labelled."""
-    return standardize_fields(raw)
-
-
 def cleaning_null_profile(run: CleaningRun) -> DataFrame:
     """Null counts per column of the parsed rows (flag judged raw) and of the cleaned rows."""
     coerced = null_counts(run.standardized, list(DATA_COLUMNS), "coerced")

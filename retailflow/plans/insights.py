@@ -23,6 +23,7 @@ from retailflow.operators.relational import (
     sales_measures,
     share_pct,
     top_k,
+    total_of_groups,
 )
 from retailflow.schema import UNKNOWN_ITEM
 
@@ -191,7 +192,7 @@ def discount_lift(sales: DataFrame) -> DataFrame:
 def channel_share(sales: DataFrame) -> DataFrame:
     """Revenue, orders and share of total revenue per sales channel."""
     m = sales_measures(sales, ["location"])
-    whole = grand_total(m, CENTS)
+    whole = total_of_groups(CENTS)
     return m.select(
         "location", revenue().alias("revenue"), F.col(ROWS).alias("orders"), share_pct(F.col(CENTS), whole).alias("revenue_share_pct")
     )

@@ -15,13 +15,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from retailflow.operators.dedup import keep_first
 from retailflow.operators.joins import join_lookup
 from retailflow.operators.quality import clean_row_rules
 from retailflow.operators.repair import PRICE_KEY, derive_from_identity
 from retailflow.operators.standardize import standardize_fields
 from retailflow.plans.cleaning import finish_rows, ingest_raw_export
-from retailflow.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, DATA_COLUMNS, ORDER_COLUMN, RAW_SCHEMA
+from retailflow.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, DATA_COLUMNS, ORDER_COLUMN
 from retailflow.streaming.state import BatchStore
 
 DEDUP = "deduplicated"
@@ -30,6 +29,7 @@ CATEGORY_ITEMS = "category_items"
 EMITTED = "clean_rows"
 QUARANTINE = "quarantine"
 CHECKED = "checked_rows"
+LAST_LINE = "last_line"
 
 ITEM_PRICE_SCHEMA = T.StructType(
     [T.StructField("item", T.StringType()), T.StructField("price_per_unit", T.DoubleType()), T.StructField("first_line", T.LongType())]
@@ -42,15 +42,32 @@ CATEGORY_ITEM_SCHEMA = T.StructType(
         T.StructField("first_line", T.LongType()),
     ]
 )
+LAST_LINE_SCHEMA = T.StructType([T.StructField("last_line", T.LongType())])
 EMITTED_SCHEMA = T.StructType([*CLEAN_SCHEMA.fields, T.StructField(ORDER_COLUMN, T.LongType())])
 
 
-def dedup_batch(store: BatchStore, raw: DataFrame, batch_id: int) -> DataFrame:
-    """Rows of this batch whose raw id (nulls one id) no earlier row carried; earliest per id wins."""
-    firsts = keep_first(raw, ["transaction_id"])
-    seen = store.read(DEDUP, RAW_SCHEMA, before=batch_id).select(F.col("transaction_id").alias("_seen"))
-    new = firsts.join(seen, firsts["transaction_id"].eqNullSafe(seen["_seen"]), "left_anti")
-    return store.write(DEDUP, batch_id, new.select(ORDER_COLUMN, *DATA_COLUMNS))
+def first_rows(source: DataFrame) -> DataFrame:
+    """A stream of the earliest row per raw transaction id (nulls are one id), for the ids in each micro-batch.
+
+    Spark's state store keeps one row per id, so a batch looks up its own ids
+    and never reads earlier batches. Run it in update mode.
+    """
+    rest = [c for c in DATA_COLUMNS if c != "transaction_id"]
+    first = F.min(F.struct(ORDER_COLUMN, *rest)).alias("first")
+    return ingest_raw_export(source).groupBy("transaction_id").agg(first).select("transaction_id", "first.*")
+
+
+def dedup_batch(store: BatchStore, firsts: DataFrame, batch_id: int) -> DataFrame:
+    """Of the :func:`first_rows` of this batch, those of ids that no earlier batch had.
+
+    Batches follow each other in line order, so these are the rows after the
+    last line kept before.
+    """
+    last = store.latest(LAST_LINE, LAST_LINE_SCHEMA, before=batch_id).agg(F.max("last_line")).first()[0]
+    new = firsts if last is None else firsts.where(F.col(ORDER_COLUMN) > last)
+    kept = store.write(DEDUP, batch_id, new.select(ORDER_COLUMN, *DATA_COLUMNS))
+    store.write(LAST_LINE, batch_id, kept.agg(F.greatest(F.max(ORDER_COLUMN), F.lit(last).cast("long")).alias("last_line")))
+    return kept
 
 
 def _first_per_key(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
@@ -125,21 +142,19 @@ def check_rules(finished: DataFrame, earlier_ids: DataFrame) -> DataFrame:
     return checked.withColumn("broken_rules", broken).drop("_fails", "_pos", "_seen_id")
 
 
-def clean_batch(store: BatchStore, raw_batch: DataFrame, batch_id: int) -> DataFrame:
-    """Clean one micro-batch; returns the rows appended to the clean table for this batch."""
-    new = dedup_batch(store, ingest_raw_export(raw_batch), batch_id)
+def _merged_lookup(store: BatchStore, name: str, schema: T.StructType, batch_id: int, learned: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """The lookup of the batch before with what this batch adds: one row per key, written as this batch's snapshot."""
+    known = store.latest(name, schema, before=batch_id).unionByName(learned)
+    return store.write(name, batch_id, _first_per_key(known, keys, value).select(*schema.names))
+
+
+def clean_batch(store: BatchStore, firsts: DataFrame, batch_id: int) -> DataFrame:
+    """Clean one micro-batch of :func:`first_rows`; returns the rows appended to the clean table for this batch."""
+    new = dedup_batch(store, firsts, batch_id)
     std = standardize_fields(new, raw_discount=True)
     batch_ip, batch_ci = _learn(std)
-    store.write(ITEM_PRICES, batch_id, batch_ip)
-    store.write(CATEGORY_ITEMS, batch_id, batch_ci)
-    ip = _first_per_key(
-        store.read(ITEM_PRICES, ITEM_PRICE_SCHEMA, before=batch_id + 1).drop("batch"), ["item"], "price_per_unit"
-    )
-    ci = _first_per_key(
-        store.read(CATEGORY_ITEMS, CATEGORY_ITEM_SCHEMA, before=batch_id + 1).drop("batch"),
-        ["category", "price_key"],
-        "item",
-    )
+    ip = _merged_lookup(store, ITEM_PRICES, ITEM_PRICE_SCHEMA, batch_id, batch_ip, ["item"], "price_per_unit")
+    ci = _merged_lookup(store, CATEGORY_ITEMS, CATEGORY_ITEM_SCHEMA, batch_id, batch_ci, ["category", "price_key"], "item")
     finished = finish_rows(recover_with_earlier_rows(std, ip, ci))
     earlier = store.read(EMITTED, EMITTED_SCHEMA, before=batch_id)
     checked = store.write(CHECKED, batch_id, check_rules(finished, earlier))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,10 +22,10 @@ from retailflow.plans.cleaning import ingest_raw_export
 from retailflow.plans.publishing import merge_rows
 from retailflow.schema import CLEAN_COLUMNS, DATA_COLUMNS, ORDER_COLUMN, RAW_SCHEMA
 from retailflow.sources import files, versions
-from retailflow.streaming.cleaner import DEDUP, EMITTED, EMITTED_SCHEMA, clean_batch, dedup_batch
+from retailflow.streaming.cleaner import DEDUP, EMITTED, EMITTED_SCHEMA, clean_batch, dedup_batch, first_rows
 from retailflow.streaming.state import BatchStore
 
-Handler = Callable[[BatchStore, DataFrame, int], None]
+Handler = Callable[[BatchStore, DataFrame, int], object]
 
 
 def export_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
@@ -49,7 +49,8 @@ def run_stream(source: DataFrame, work_dir: str, handler: Handler) -> BatchStore
         handler(store, batch, batch_id)
 
     query = (
-        source.writeStream.foreachBatch(each_batch)
+        source.writeStream.outputMode("update")
+        .foreachBatch(each_batch)
         .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))
         .trigger(availableNow=True)
         .start()
@@ -61,52 +62,39 @@ def run_stream(source: DataFrame, work_dir: str, handler: Handler) -> BatchStore
 # ---- handlers -------------------------------------------------------------------------------
 
 
-def _dedup_handler(store: BatchStore, batch: DataFrame, batch_id: int) -> None:
-    dedup_batch(store, ingest_raw_export(batch), batch_id)
-
-
-def _snapshot_merge(store: BatchStore, name: str, batch_id: int, delta: DataFrame, keys: list[str], sums: list[str], maxes: list[str] = ()) -> None:
-    """New snapshot of an aggregate table: the previous snapshot plus this batch's partial aggregate."""
-    prev = store.latest(name, delta.schema, before=batch_id)
-    both = prev.unionByName(delta).groupBy(*keys).agg(
-        *[F.sum(c).alias(c) for c in sums], *[F.max(c).alias(c) for c in maxes]
-    )
-    store.write(name, batch_id, both.select(*delta.columns))
-
-
-MONTHLY = "monthly_revenue"
-DAILY_CHANNEL = "daily_channel_revenue"
-CUSTOMER_SPEND = "customer_spend"
 LATE = "late_rows"
 HIGH_WATER = "high_water"
+TOTALS = "totals"
 
 
-def _monthly_handler(store: BatchStore, batch: DataFrame, batch_id: int) -> None:
-    rows = clean_batch(store, batch, batch_id)
-    delta = rows.groupBy("year_month").agg(
-        F.sum(cents(F.col("total_spent"))).alias("cents"),
-        F.count(F.lit(1)).alias("orders"),
-        F.sum("quantity").alias("units_sold"),
+def _running_totals(source: DataFrame, work_dir: str, keys: list[str], **totals: Column) -> DataFrame:
+    """``totals`` per ``keys`` over the clean rows of ``source``, kept up to date by a streaming aggregate.
+
+    One stream cleans, a second one reads the rows that it has appended and
+    adds them to the totals in Spark's state store. The result table is written
+    anew after each of its micro-batches. The second stream starts when the
+    first has committed all its batches, so it never sees rows that a replay rewrites.
+    """
+    store = run_stream(first_rows(source), work_dir, clean_batch)
+    clean = source.sparkSession.readStream.schema(EMITTED_SCHEMA).option("recursiveFileLookup", True).parquet(store.path(EMITTED))
+    result = clean.groupBy(*keys).agg(*[total.alias(name) for name, total in totals.items()])
+    query = (
+        result.writeStream.outputMode("complete")
+        .foreachBatch(lambda table, batch_id: store.write(TOTALS, batch_id, table) and None)
+        .option("checkpointLocation", os.path.join(work_dir, "totals-checkpoint"))
+        .trigger(availableNow=True)
+        .start()
     )
-    _snapshot_merge(store, MONTHLY, batch_id, delta, ["year_month"], ["cents", "orders", "units_sold"])
+    query.awaitTermination()
+    return store.latest(TOTALS, result.schema)
 
 
-def _daily_channel_handler(store: BatchStore, batch: DataFrame, batch_id: int) -> None:
-    rows = clean_batch(store, batch, batch_id)
-    delta = rows.groupBy("transaction_date", "location").agg(
-        F.sum(cents(F.col("total_spent"))).alias("cents"), F.count(F.lit(1)).alias("orders")
-    )
-    _snapshot_merge(store, DAILY_CHANNEL, batch_id, delta, ["transaction_date", "location"], ["cents", "orders"])
+def _revenue() -> Column:
+    return from_cents(F.sum(cents(F.col("total_spent"))))
 
 
-def _customer_handler(store: BatchStore, batch: DataFrame, batch_id: int) -> None:
-    rows = clean_batch(store, batch, batch_id)
-    delta = rows.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.sum(cents(F.col("total_spent"))).alias("cents"),
-        F.max("transaction_date").alias("last_purchase"),
-    )
-    _snapshot_merge(store, CUSTOMER_SPEND, batch_id, delta, ["customer_id"], ["orders", "cents"], ["last_purchase"])
+def _orders() -> Column:
+    return F.count(F.lit(1))
 
 
 def _late_handler(days: int) -> Handler:
@@ -130,48 +118,34 @@ def _late_handler(days: int) -> Handler:
     return handle
 
 
-def _clean_handler(store: BatchStore, batch: DataFrame, batch_id: int) -> None:
-    clean_batch(store, batch, batch_id)
-
-
 # ---- jobs ----------------------------------------------------------------------------------
 
 
 def stream_dedup_transactions(source: DataFrame, work_dir: str) -> DataFrame:
     """Repeat rows and repeated raw ids dropped as the export streams in; ids remembered across batches."""
-    store = run_stream(source, work_dir, _dedup_handler)
+    store = run_stream(first_rows(source), work_dir, dedup_batch)
     return store.read(DEDUP, RAW_SCHEMA).select(ORDER_COLUMN, *DATA_COLUMNS)
 
 
 def stream_clean_transactions(source: DataFrame, work_dir: str) -> DataFrame:
     """Cleaned rows appended as the export streams in (lookups from earlier lines only)."""
-    store = run_stream(source, work_dir, _clean_handler)
+    store = run_stream(first_rows(source), work_dir, clean_batch)
     return store.read(EMITTED, EMITTED_SCHEMA).select(*CLEAN_COLUMNS)
 
 
 def stream_monthly_revenue(source: DataFrame, work_dir: str) -> DataFrame:
     """Revenue, orders and units per month kept up to date as cleaned rows stream in."""
-    store = run_stream(source, work_dir, _monthly_handler)
-    snap = store.latest(MONTHLY, _schema(("year_month", "string"), ("cents", "long"), ("orders", "long"), ("units_sold", "long")))
-    return snap.select(
-        "year_month", from_cents(F.col("cents")).alias("revenue"), F.col("orders").cast("long"), F.col("units_sold").cast("long")
-    )
+    return _running_totals(source, work_dir, ["year_month"], revenue=_revenue(), orders=_orders(), units_sold=F.sum("quantity"))
 
 
 def stream_daily_channel_revenue(source: DataFrame, work_dir: str) -> DataFrame:
     """Revenue and orders per day and channel, late rows counted in their own day."""
-    store = run_stream(source, work_dir, _daily_channel_handler)
-    snap = store.latest(DAILY_CHANNEL, _schema(("transaction_date", "date"), ("location", "string"), ("cents", "long"), ("orders", "long")))
-    return snap.select("transaction_date", "location", from_cents(F.col("cents")).alias("revenue"), F.col("orders").cast("long"))
+    return _running_totals(source, work_dir, ["transaction_date", "location"], revenue=_revenue(), orders=_orders())
 
 
 def stream_customer_spend(source: DataFrame, work_dir: str) -> DataFrame:
     """Running orders, spend and last purchase per customer, the guest account included."""
-    store = run_stream(source, work_dir, _customer_handler)
-    snap = store.latest(
-        CUSTOMER_SPEND, _schema(("customer_id", "string"), ("orders", "long"), ("cents", "long"), ("last_purchase", "date"))
-    )
-    return snap.select("customer_id", F.col("orders").cast("long"), from_cents(F.col("cents")).alias("spend"), "last_purchase")
+    return _running_totals(source, work_dir, ["customer_id"], orders=_orders(), spend=_revenue(), last_purchase=F.max("transaction_date"))
 
 
 def stream_late_rows(source: DataFrame, work_dir: str, days: int = 7) -> DataFrame:
@@ -195,7 +169,7 @@ def stream_ledger_upsert(source: DataFrame, ledger: DataFrame, work_dir: str) ->
     def merge(store: BatchStore, batch: DataFrame, batch_id: int) -> None:
         merge_rows(spark, table, clean_batch(store, batch, batch_id))
 
-    run_stream(source, work_dir, merge)
+    run_stream(first_rows(source), work_dir, merge)
     return files.read_ledger(spark, table)
 
 

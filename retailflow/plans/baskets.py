@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from retailflow.schema import UNKNOWN_ITEM
 from retailflow.sources.staging import stage
 
+PART = 64  # products of one customer that a task pairs with the rest
 IS_PRODUCT = f"item != '{UNKNOWN_ITEM}'"
 
 
@@ -36,8 +37,12 @@ def product_affinity(sales: DataFrame) -> DataFrame:
     """Per pair of products that a customer bought both of: buyers of each and of both, and the lift over chance."""
     baskets = customer_baskets(sales)
     buyers = baskets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("buyers"))
-    firsts = baskets.select("items", F.posexplode("items").alias("at", "item_a"))
-    later = F.slice("items", F.col("at") + 2, F.size("items"))
+    # A long list is cut into parts that different tasks pair with the items after them.
+    parts = F.explode(F.sequence(F.lit(0), F.floor((F.size("items") - 1) / PART).cast("int"))).alias("part")
+    spread = baskets.where(F.size("items") > 1).select("customer_id", "items", parts).repartition("customer_id", "part")
+    own = F.slice("items", F.col("part") * PART + 1, F.lit(PART))
+    firsts = spread.select("items", "part", F.posexplode(own).alias("at", "item_a"))
+    later = F.slice("items", F.col("part") * PART + F.col("at") + 2, F.size("items"))
     pairs = firsts.select("item_a", F.explode(later).alias("item_b")).groupBy("item_a", "item_b")
     pairs = pairs.agg(F.count(F.lit(1)).alias("customers_both"))
     for side in ("a", "b"):
@@ -53,20 +58,29 @@ def recommend_products(sales: DataFrame, k: int = 5, prior: float = 10.0) -> Dat
     The score is the chance that an order is for the product: the customer's
     share of orders in its category times its share of that category's orders.
     The customer's shares start from everyone's, as if from ``prior`` orders.
-    The catalogue, one entry per product, is compared with each customer's list.
-    """
-    products = sales.where(IS_PRODUCT).groupBy("item").agg(F.min("category").alias("category"), F.count(F.lit(1)).alias("n"))
-    in_category, everywhere = F.sum("n").over(Window.partitionBy("category")), F.sum("n").over(Window.partitionBy())
-    shares = products.select("item", "category", (F.col("n") / in_category).alias("share"), (in_category / everywhere).alias("usual"))
-    catalogue = shares.agg(F.collect_list(F.struct("item", "category", "share", "usual"))).scalar()
-    baskets = customer_baskets(sales).withColumn("catalogue", catalogue)
 
-    def ranked(p):
-        own = F.coalesce(F.try_element_at("by_category", p["category"]), F.lit(0))
-        chance = p["share"] * (own + F.lit(prior) * p["usual"]) / (F.col("orders") + F.lit(prior))
-        return F.struct((-chance).alias("order"), p["item"].alias("item"))
+    Within a category everyone has the same order of products, so a customer
+    who owns m of them needs to look at the first k + m only. Just the list of
+    categories is attached to every customer, never the catalogue.
+    """
+    counts = sales.where(IS_PRODUCT).groupBy("item").agg(F.min("category").alias("category"), F.count(F.lit(1)).alias("n"))
+    best_first = Window.partitionBy("category").orderBy(F.desc("n"), "item")
+    share = F.col("n") / F.sum("n").over(Window.partitionBy("category"))
+    products = stage(counts.select("item", "category", "n", share.alias("share"), F.row_number().over(best_first).alias("at")), "products")[0]
+    categories = products.groupBy("category").agg(F.max("at").alias("size"), F.sum("n").alias("n"))
+    categories = categories.agg(F.collect_list(F.struct("category", "size", "n")), F.sum("n")).toDF("list", "n")
+    category, everything = F.col("c.category"), categories.select("n").scalar()
 
-    fresh = F.filter("catalogue", lambda p: ~F.array_contains("items", p["item"]))
-    best = F.slice(F.array_sort(F.transform(fresh, ranked)), 1, k)
-    placed = baskets.select("customer_id", F.posexplode(best).alias("at", "p"))
-    return placed.select("customer_id", (F.col("at") + 1).alias("place"), "p.item", (-F.col("p.order")).alias("score"))
+    baskets = customer_baskets(sales)
+    bought = F.coalesce(F.try_element_at("by_category", category), F.lit(0))
+    weight = (bought + F.lit(prior) * F.col("c.n") / everything) / (F.col("orders") + F.lit(prior))
+    each = baskets.withColumn("c", F.explode(categories.select("list").scalar()))
+    each = each.select("customer_id", category.alias("category"), F.col("c.size").alias("size"), weight.alias("weight"))
+    owned = baskets.select("customer_id", F.explode("items").alias("item")).join(products.select("item", "category", "at"), "item")
+    owned = owned.groupBy("customer_id", "category").agg(F.collect_list("at").alias("owned"))
+    known = F.coalesce("owned", F.array().cast("array<int>"))
+    fresh = F.slice(F.array_except(F.sequence(F.lit(1), F.least("size", F.size(known) + k)), known), 1, k)
+    open_places = each.join(owned, ["customer_id", "category"], "left").select("customer_id", "category", "weight", F.explode(fresh).alias("at"))
+    scored = open_places.join(products, ["category", "at"]).select("customer_id", "item", F.round(F.col("share") * F.col("weight"), 15).alias("score"))
+    place = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "item"))
+    return scored.withColumn("place", place).where(F.col("place") <= k).select("customer_id", "place", "item", "score")

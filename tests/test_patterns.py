@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -67,6 +69,38 @@ def test_affinity_counts_customers_once(spark):
     assert got == {("x", "y"): (3, 2, 2, 2 * 4 / 6), ("x", "z"): (3, 1, 1, 4 / 3), ("y", "z"): (2, 1, 1, 2.0)}
 
 
+def test_affinity_pairs_every_product_of_a_long_list(spark):
+    names = [f"p{i:03d}" for i in range(2 * baskets.PART + 7)]
+    bought = {"a": names, "b": names[::3], "c": names[baskets.PART - 1 : baskets.PART + 1]}
+    rows = [(c, i, "toys") for c, items in bought.items() for i in items]
+    sales = spark.createDataFrame(rows, "customer_id string, item string, category string")
+    both = Counter(pair for items in bought.values() for pair in combinations(items, 2))
+    assert {(r.item_a, r.item_b): r.customers_both for r in baskets.product_affinity(sales).collect()} == both
+
+
+def test_recommendations_equal_a_search_of_the_whole_catalogue(spark):
+    draw = random.Random(5)
+    products = {f"p{i}": "abc"[i % 3] for i in range(30)} | {"only": "d"}
+    rows = [(f"c{draw.randrange(12)}", draw.choice(list(products))) for _ in range(300)]
+    rows += [("owns all", i) for i in products] + [("owns none", "Unknown Item")]
+    rows = [(c, i, products.get(i, "a")) for c, i in rows]
+    sales = spark.createDataFrame(rows, "customer_id string, item string, category string")
+    sold = Counter(i for _, i, _ in rows if i in products)
+    in_category = Counter(products[i] for _, i, _ in rows if i in products)
+    expected = set()
+    for customer in {c for c, _, _ in rows}:
+        own = [(i, category) for c, i, category in rows if c == customer]
+        orders = Counter(category for _, category in own)
+        scores = []
+        for item in products.keys() - {i for i, _ in own}:
+            c = products[item]
+            weight = (orders[c] + 10 * in_category[c] / sum(sold.values())) / (len(own) + 10)
+            scores.append((-round(sold[item] / in_category[c] * weight, 9), item))
+        expected |= {(customer, n, item, -score) for n, (score, item) in enumerate(sorted(scores)[:4], 1)}
+    got = baskets.recommend_products(sales, k=4).collect()
+    assert {(r.customer_id, r.place, r.item, round(r.score, 9)) for r in got} == expected
+
+
 def test_recommendations_are_new_and_beat_chance(spark, ledger_pdf, sf001):
     known = ledger_pdf[ledger_pdf.item != "Unknown Item"]
     items, owned = set(known.item), known.groupby("customer_id").item.agg(set)

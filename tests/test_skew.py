@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from retailflow.operators.dedup import dedup_transactions
+from retailflow.operators.joins import without_keys
 from retailflow.plans import cleaning
 from retailflow.schema import RAW_SCHEMA
 from tests import row_rules as ref
@@ -66,3 +67,13 @@ def test_hot_keys_fates_and_recovery_match_the_rules(spark, skewed_rows):
     exp = [tuple(ref._v(v) for v in r) for r in expected_clean.drop(columns=["line_no"]).itertuples(index=False)]
     assert_same_rows(got, exp, tol=0)
     run.release()
+
+
+def test_rows_without_a_key_in_the_other_table(spark):
+    rows = spark.range(5000).selectExpr("if(id = 7, null, concat('t', id)) AS id", "id AS n")
+    keys = spark.range(4000, 9000, 3).selectExpr("concat('t', id) AS id", "1 AS n").union(spark.sql("SELECT null, 1"))
+    expected = {n for n in range(5000) if n < 4000 or (n - 4000) % 3}
+    for bits in (1 << 28, 1 << 10):  # almost no and almost only chance hits
+        got = [r.n for r in without_keys(rows, keys, "id", bits).collect()]
+        assert len(got) == len(expected) and set(got) == expected
+    assert without_keys(rows, keys.limit(0), "id").count() == 5000

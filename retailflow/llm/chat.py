@@ -54,11 +54,12 @@ def leaf_paths(messages: DataFrame) -> DataFrame:
     jumps = stage(jumps, "reply-jumps")
     leaves = nodes.join(jumps[0].select("tree", F.col("above").alias("node")), NODE, "left_anti")
     paths = [stage(leaves.select("tree", F.col("node").alias("leaf"), "node", F.lit(0).cast("long").alias("up")), "reply-paths")]
-    step, total = 1, nodes.count()
-    if total and paths[0][0].isEmpty():
+    # No path is longer than the largest tree, so rows that follow a circle at most double beyond it.
+    step, longest = 1, nodes.groupBy("tree").count().agg(F.max("count")).first()[0]
+    if longest and paths[0][0].isEmpty():
         raise ValueError("the messages answer each other in a circle")
     while not jumps[0].isEmpty():
-        if step > total:
+        if step > longest:
             raise ValueError("the messages answer each other in a circle")
         known = paths[0][0]
         for path, _ in paths[1:]:

@@ -76,8 +76,11 @@ def _running_totals(source: DataFrame, work_dir: str, keys: list[str], **totals:
     first has committed all its batches, so it never sees rows that a replay rewrites.
     """
     store = run_stream(first_rows(source), work_dir, clean_batch)
+    adding = [total.alias(name) for name, total in totals.items()]
+    if not store.batches(EMITTED):  # nothing has arrived yet
+        return source.sparkSession.createDataFrame([], EMITTED_SCHEMA).groupBy(*keys).agg(*adding)
     clean = source.sparkSession.readStream.schema(EMITTED_SCHEMA).option("recursiveFileLookup", True).parquet(store.path(EMITTED))
-    result = clean.groupBy(*keys).agg(*[total.alias(name) for name, total in totals.items()])
+    result = clean.groupBy(*keys).agg(*adding)
     query = (
         result.writeStream.outputMode("complete")
         .foreachBatch(lambda table, batch_id: store.write(TOTALS, batch_id, table) and None)

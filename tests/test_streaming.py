@@ -127,6 +127,13 @@ def test_stream_monthly_revenue_survives_a_restart(spark, raw_pdf, arrived):
     assert_same_rows(resumed, one_go)
 
 
+def test_totals_are_empty_until_something_arrives(spark, scratch_dir, raw_pdf):
+    work = _work()
+    assert streaming.stream_customer_spend(_source(spark, scratch_dir), work).count() == 0
+    _arrive(scratch_dir, raw_pdf.head(300), [])
+    assert streaming.stream_customer_spend(_source(spark, scratch_dir), work).count() > 0
+
+
 def test_a_table_of_several_files_streams_like_a_single_file(spark, sf0001, scratch_dir):
     table = spark.read.parquet(os.path.join(sf0001, "retail_export.parquet"))
     table.repartitionByRange(3, "line_no").write.parquet(os.path.join(scratch_dir, "retail_export.parquet"))

@@ -6,9 +6,10 @@ import random
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from retailflow.operators.dedup import dedup_transactions
-from retailflow.operators.joins import without_keys
+from retailflow.operators.joins import join_lookup, without_keys
 from retailflow.plans import cleaning
 from retailflow.schema import RAW_SCHEMA
 from tests import row_rules as ref
@@ -77,3 +78,34 @@ def test_rows_without_a_key_in_the_other_table(spark):
         got = [r.n for r in without_keys(rows, keys, "id", bits).collect()]
         assert len(got) == len(expected) and set(got) == expected
     assert without_keys(rows, keys.limit(0), "id").count() == 5000
+
+
+def test_rows_that_need_no_lookup_are_dealt_out_in_a_shuffle_join(spark):
+    rows = spark.range(4000).selectExpr("id AS line_no", "if(id % 40 = 0, 'a', null) AS want")
+    lookup = spark.createDataFrame([("a", 1), ("b", 2)], "key string, value int")
+    off = ("spark.sql.autoBroadcastJoinThreshold", "-1"), ("spark.sql.adaptive.enabled", "false")
+    for key, value in off:
+        spark.conf.set(key, value)
+    try:
+        joined = join_lookup(rows, lookup, F.col("want") == F.col("key"), F.col("want").isNotNull())
+        assert joined.where("value = 1").count() == 100
+        sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for key, _ in off:
+            spark.conf.unset(key)
+    assert sum(sizes) == 4000 and max(sizes) < 1000
+
+
+def test_small_lookups_are_known_before_the_rows_are_shuffled(spark):
+    # Made-up export lines for the test.
+    fields = {"transaction_id": "concat('T', id)", "category": "'Toys'", "item": "if(id % 9 = 0, null, concat('SKU-', id % 3))",
+              "price_per_unit": "if(id % 7 = 0, null, '2.5')", "quantity": "'2'", "total_spent": "'5.0'", "transaction_date": "'2024-01-05'"}
+    raw = spark.range(2, 20002).selectExpr("id AS line_no", *[f"{fields.get(c, 'string(hash(id))')} AS {c}" for c in ref.DATA])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        run = cleaning.prepare_cleaning(cleaning.ingest_raw_export(raw))
+        text = plan_text(run.recovered)
+        run.release()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert text.count("BroadcastHashJoin") >= 2 and "SortMergeJoin" not in text

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from retailflow import jobs
 from retailflow.functions import label_flag, parse_date, parse_number, round_half_even, strip_space, title_case
+from retailflow.operators import quality
 from retailflow.operators.dedup import keep_first
 from retailflow.operators.quality import RuleViolation
 from retailflow.plans import cleaning
-from retailflow.schema import CLEAN_COLUMNS, RAW_SCHEMA
+from retailflow.schema import CLEAN_COLUMNS, DATA_COLUMNS, RAW_SCHEMA
 from tests import row_rules as ref
 
 
@@ -243,3 +244,15 @@ def test_outsized_numbers_are_counted_by_the_rules(spark, sf0001):
         counts = {r.rule: r.violations for r in cleaning.clean_rule_violations(run.finished).collect()}
         assert counts[rule] > 0
         run.release()
+
+
+def test_duplicate_ids_are_counted_without_multiplying_the_rows(spark):
+    from tests.test_plans import plan_text
+
+    sale = ("C", "Toys", "SKU-A", "1.0", "2", "2.0", "Cash", None, "2024-01-01", "True")
+    other = (*sale[:-1], None)
+    raw = _raw(spark, [("T1", *sale), ("T1", *sale), (" T1", *sale), ("T1", *other), ("T2", *sale), (None, *sale), (None, *sale)])
+    report = quality.duplicate_id_report(raw, DATA_COLUMNS)
+    assert "Expand" not in plan_text(report)
+    first = raw.agg(F.min("line_no")).first()[0]
+    assert [tuple(r) for r in report.collect()] == [("T1", 4, 3, 2, first, first + 3)]

@@ -15,21 +15,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from retailflow.operators.dedup import dedup_transactions
 from retailflow.operators.joins import join_lookup
 from retailflow.operators.quality import clean_row_rules
 from retailflow.operators.repair import PRICE_KEY, derive_from_identity
 from retailflow.operators.standardize import standardize_fields
 from retailflow.plans.cleaning import finish_rows, ingest_raw_export
-from retailflow.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, DATA_COLUMNS, ORDER_COLUMN
+from retailflow.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, ORDER_COLUMN
 from retailflow.streaming.state import BatchStore
 
 DEDUP = "deduplicated"
+STANDARDIZED = "standardized"
 ITEM_PRICES = "item_prices"
 CATEGORY_ITEMS = "category_items"
 EMITTED = "clean_rows"
 QUARANTINE = "quarantine"
 CHECKED = "checked_rows"
-LAST_LINE = "last_line"
 
 ITEM_PRICE_SCHEMA = T.StructType(
     [T.StructField("item", T.StringType()), T.StructField("price_per_unit", T.DoubleType()), T.StructField("first_line", T.LongType())]
@@ -42,32 +43,27 @@ CATEGORY_ITEM_SCHEMA = T.StructType(
         T.StructField("first_line", T.LongType()),
     ]
 )
-LAST_LINE_SCHEMA = T.StructType([T.StructField("last_line", T.LongType())])
+SEEN_SCHEMA = T.StructType([T.StructField("raw_id", T.StringType())])
 EMITTED_SCHEMA = T.StructType([*CLEAN_SCHEMA.fields, T.StructField(ORDER_COLUMN, T.LongType())])
 
 
-def first_rows(source: DataFrame) -> DataFrame:
-    """A stream of the earliest row per raw transaction id (nulls are one id), for the ids in each micro-batch.
+def first_rows(store: BatchStore, name: str, batch: DataFrame, batch_id: int) -> DataFrame:
+    """The earliest row per raw transaction id (nulls are one id), for ids that no earlier batch had.
 
-    Spark's state store keeps one row per id, so a batch looks up its own ids
-    and never reads earlier batches. Run it in update mode.
+    Batches follow each other in line order. The ids of earlier batches are the
+    column ``raw_id`` of their table ``name``; no other column of it is read, and
+    nothing is held in memory between batches.
     """
-    rest = [c for c in DATA_COLUMNS if c != "transaction_id"]
-    first = F.min(F.struct(ORDER_COLUMN, *rest)).alias("first")
-    return ingest_raw_export(source).groupBy("transaction_id").agg(first).select("transaction_id", "first.*")
+    firsts = dedup_transactions(ingest_raw_export(batch)).withColumn("raw_id", F.col("transaction_id"))
+    if not store.has_earlier(name, batch_id):
+        return firsts
+    seen = store.read(name, SEEN_SCHEMA, before=batch_id).select(F.col("raw_id").alias("_seen"))
+    return firsts.join(seen, F.col("raw_id").eqNullSafe(F.col("_seen")), "left_anti")
 
 
-def dedup_batch(store: BatchStore, firsts: DataFrame, batch_id: int) -> DataFrame:
-    """Of the :func:`first_rows` of this batch, those of ids that no earlier batch had.
-
-    Batches follow each other in line order, so these are the rows after the
-    last line kept before.
-    """
-    last = store.latest(LAST_LINE, LAST_LINE_SCHEMA, before=batch_id).agg(F.max("last_line")).first()[0]
-    new = firsts if last is None else firsts.where(F.col(ORDER_COLUMN) > last)
-    kept = store.write(DEDUP, batch_id, new.select(ORDER_COLUMN, *DATA_COLUMNS))
-    store.write(LAST_LINE, batch_id, kept.agg(F.greatest(F.max(ORDER_COLUMN), F.lit(last).cast("long")).alias("last_line")))
-    return kept
+def dedup_batch(store: BatchStore, batch: DataFrame, batch_id: int) -> DataFrame:
+    """Keep the :func:`first_rows` of this batch as exported."""
+    return store.write(DEDUP, batch_id, first_rows(store, DEDUP, batch, batch_id))
 
 
 def _first_per_key(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
@@ -121,7 +117,7 @@ def _learn(std: DataFrame) -> tuple[DataFrame, DataFrame]:
     return ip.select(*ITEM_PRICE_SCHEMA.names), ci.select(*CATEGORY_ITEM_SCHEMA.names)
 
 
-def check_rules(finished: DataFrame, earlier_ids: DataFrame) -> DataFrame:
+def check_rules(finished: DataFrame, earlier_ids: DataFrame | None = None) -> DataFrame:
     """Cleaned rows with ``broken_rules``: the table rules each breaks, empty for rows to emit.
 
     A row breaks ``unique_id`` when its trimmed id was emitted before, or an
@@ -135,11 +131,13 @@ def check_rules(finished: DataFrame, earlier_ids: DataFrame) -> DataFrame:
     marked = finished.withColumn("broken_rules", others).withColumn("_fails", F.size("broken_rules") > 0)
     w = Window.partitionBy("transaction_id").orderBy(F.col("_fails"), F.col(ORDER_COLUMN))
     ranked = marked.withColumn("_pos", F.row_number().over(w))
-    seen = earlier_ids.select(F.col("transaction_id").alias("_seen_id")).distinct()
-    checked = ranked.join(seen, F.col("transaction_id").eqNullSafe(F.col("_seen_id")), "left")
-    repeated = ~F.col("_fails") & ((F.col("_pos") > 1) | F.col("_seen_id").isNotNull())
-    broken = F.when(repeated, F.array(F.lit("unique_id"))).otherwise(F.col("broken_rules"))
-    return checked.withColumn("broken_rules", broken).drop("_fails", "_pos", "_seen_id")
+    repeated = F.col("_pos") > 1
+    if earlier_ids is not None:
+        seen = earlier_ids.select(F.col("transaction_id").alias("_seen_id")).distinct()
+        ranked = ranked.join(seen, F.col("transaction_id").eqNullSafe(F.col("_seen_id")), "left")
+        repeated = repeated | F.col("_seen_id").isNotNull()
+    broken = F.when(~F.col("_fails") & repeated, F.array(F.lit("unique_id"))).otherwise(F.col("broken_rules"))
+    return ranked.withColumn("broken_rules", broken).drop("_fails", "_pos", "_seen_id")
 
 
 def _merged_lookup(store: BatchStore, name: str, schema: T.StructType, batch_id: int, learned: DataFrame, keys: list[str], value: str) -> DataFrame:
@@ -148,15 +146,15 @@ def _merged_lookup(store: BatchStore, name: str, schema: T.StructType, batch_id:
     return store.write(name, batch_id, _first_per_key(known, keys, value).select(*schema.names))
 
 
-def clean_batch(store: BatchStore, firsts: DataFrame, batch_id: int) -> DataFrame:
-    """Clean one micro-batch of :func:`first_rows`; returns the rows appended to the clean table for this batch."""
-    new = dedup_batch(store, firsts, batch_id)
-    std = standardize_fields(new, raw_discount=True)
+def clean_batch(store: BatchStore, batch: DataFrame, batch_id: int) -> DataFrame:
+    """Clean one micro-batch of the export; returns the rows appended to the clean table for this batch."""
+    new = standardize_fields(first_rows(store, STANDARDIZED, batch, batch_id), raw_discount=True)
+    std = store.write(STANDARDIZED, batch_id, new).drop("raw_id")
     batch_ip, batch_ci = _learn(std)
     ip = _merged_lookup(store, ITEM_PRICES, ITEM_PRICE_SCHEMA, batch_id, batch_ip, ["item"], "price_per_unit")
     ci = _merged_lookup(store, CATEGORY_ITEMS, CATEGORY_ITEM_SCHEMA, batch_id, batch_ci, ["category", "price_key"], "item")
     finished = finish_rows(recover_with_earlier_rows(std, ip, ci))
-    earlier = store.read(EMITTED, EMITTED_SCHEMA, before=batch_id)
+    earlier = store.read(EMITTED, EMITTED_SCHEMA, before=batch_id) if store.has_earlier(EMITTED, batch_id) else None
     checked = store.write(CHECKED, batch_id, check_rules(finished, earlier))
     store.write(QUARANTINE, batch_id, checked.where(F.size("broken_rules") > 0))
     return store.write(EMITTED, batch_id, checked.where(F.size("broken_rules") == 0).select(*CLEAN_COLUMNS, ORDER_COLUMN))

@@ -22,7 +22,7 @@ from retailflow.plans.cleaning import ingest_raw_export
 from retailflow.plans.publishing import merge_rows
 from retailflow.schema import CLEAN_COLUMNS, DATA_COLUMNS, ORDER_COLUMN, RAW_SCHEMA
 from retailflow.sources import files, versions
-from retailflow.streaming.cleaner import DEDUP, EMITTED, EMITTED_SCHEMA, clean_batch, dedup_batch, first_rows
+from retailflow.streaming.cleaner import DEDUP, EMITTED, EMITTED_SCHEMA, clean_batch, dedup_batch
 from retailflow.streaming.state import BatchStore
 
 Handler = Callable[[BatchStore, DataFrame, int], object]
@@ -75,7 +75,7 @@ def _running_totals(source: DataFrame, work_dir: str, keys: list[str], **totals:
     anew after each of its micro-batches. The second stream starts when the
     first has committed all its batches, so it never sees rows that a replay rewrites.
     """
-    store = run_stream(first_rows(source), work_dir, clean_batch)
+    store = run_stream(source, work_dir, clean_batch)
     adding = [total.alias(name) for name, total in totals.items()]
     if not store.batches(EMITTED):  # nothing has arrived yet
         return source.sparkSession.createDataFrame([], EMITTED_SCHEMA).groupBy(*keys).agg(*adding)
@@ -126,13 +126,13 @@ def _late_handler(days: int) -> Handler:
 
 def stream_dedup_transactions(source: DataFrame, work_dir: str) -> DataFrame:
     """Repeat rows and repeated raw ids dropped as the export streams in; ids remembered across batches."""
-    store = run_stream(first_rows(source), work_dir, dedup_batch)
+    store = run_stream(source, work_dir, dedup_batch)
     return store.read(DEDUP, RAW_SCHEMA).select(ORDER_COLUMN, *DATA_COLUMNS)
 
 
 def stream_clean_transactions(source: DataFrame, work_dir: str) -> DataFrame:
     """Cleaned rows appended as the export streams in (lookups from earlier lines only)."""
-    store = run_stream(first_rows(source), work_dir, clean_batch)
+    store = run_stream(source, work_dir, clean_batch)
     return store.read(EMITTED, EMITTED_SCHEMA).select(*CLEAN_COLUMNS)
 
 
@@ -172,7 +172,7 @@ def stream_ledger_upsert(source: DataFrame, ledger: DataFrame, work_dir: str) ->
     def merge(store: BatchStore, batch: DataFrame, batch_id: int) -> None:
         merge_rows(spark, table, clean_batch(store, batch, batch_id))
 
-    run_stream(first_rows(source), work_dir, merge)
+    run_stream(source, work_dir, merge)
     return files.read_ledger(spark, table)
 
 

@@ -27,6 +27,10 @@ class BatchStore:
         names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
         return sorted(int(n.removeprefix("batch=")) for n in names if n.startswith("batch="))
 
+    def has_earlier(self, name: str, batch_id: int) -> bool:
+        """Whether a batch before ``batch_id`` wrote rows of ``name``."""
+        return any(b < batch_id for b in self.batches(name))
+
     def write(self, name: str, batch_id: int, df: DataFrame) -> DataFrame:
         """Overwrite this batch's rows of ``name`` and return them read back (durable, no lineage)."""
         target = os.path.join(self.path(name), f"batch={batch_id}")

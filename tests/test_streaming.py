@@ -54,6 +54,13 @@ def test_stream_dedup_equals_batch_dedup(spark, sf0001, arrived):
     assert_same_rows(got, expected)
 
 
+def test_ids_of_earlier_batches_are_not_held_in_memory(spark, sf0001, arrived):
+    work = _work()
+    got = streaming.stream_dedup_transactions(_source(spark, arrived), work)
+    assert got.count() == jobs.dedup_transactions(spark, sf0001).count()
+    assert not os.path.exists(os.path.join(work, "checkpoint", "state"))  # Spark's state store, in executor memory by default
+
+
 def test_stream_dedup_survives_a_restart(spark, sf0001, raw_pdf):
     folder, work = tempfile.mkdtemp(prefix="retailflow-arrivals-"), _work()
     cuts = [700, 2000, 3100]

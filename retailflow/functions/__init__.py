@@ -12,8 +12,8 @@ from retailflow.functions.money import (
     round_half_even,
 )
 from retailflow.functions.calendar import before_period, format_iso_date, month_start
-from retailflow.functions.parse import label_flag, parse_date, parse_number
-from retailflow.functions.text import null_tokens_to_null, strip_space, title_case
+from retailflow.functions.parse import finite, label_flag, parse_date, parse_number, plain_number
+from retailflow.functions.text import capitalize_words, lower_whole_words, null_tokens_to_null, strip_space, title_case
 
 __all__ = [
     "before_period",
@@ -24,9 +24,13 @@ __all__ = [
     "ratio_2dp",
     "ratio_round",
     "round_half_even",
+    "finite",
     "label_flag",
     "parse_date",
     "parse_number",
+    "plain_number",
+    "capitalize_words",
+    "lower_whole_words",
     "null_tokens_to_null",
     "strip_space",
     "title_case",

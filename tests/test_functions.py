@@ -43,3 +43,9 @@ def test_numbers_match_a_plain_decimal_rule(spark, values):
     plain = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
     expected = [float(v.strip()) if plain.fullmatch(v.strip()) else None for v in values]
     assert _apply(spark, values, parse_number) == expected
+
+
+def test_title_case_keeps_unusual_characters(spark):
+    """Zero characters, with and without a space after them, come out as they went in (text made up for the test)."""
+    values = ["a\x00 b", "a\x00\x00  b-c", "\x00 ", "x\x00y", "- a", "--  a"]
+    assert _apply(spark, values, title_case) == [v.title() for v in values]

@@ -86,3 +86,10 @@ def test_results_do_not_depend_on_partitioning(spark, sf0001):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert a == sorted(map(tuple, jobs.category_share(spark, sf0001).collect()))
     assert b == sorted(map(tuple, jobs.clean_transactions(spark, sf0001).collect()))
+
+
+def test_every_cell_is_parsed_once(spark, sf0001):
+    """No step of parsing is repeated within the plan, however often the next step uses its result."""
+    text = plan_text(jobs.standardize_fields(spark, sf0001))
+    assert text.count("translate(") == 3  # one for each measure
+    assert text.count("trim(") == 9  # six texts and three measures

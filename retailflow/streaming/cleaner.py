@@ -11,6 +11,9 @@ the result independent of how the stream is cut into batches:
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,9 +31,9 @@ DEDUP = "deduplicated"
 STANDARDIZED = "standardized"
 ITEM_PRICES = "item_prices"
 CATEGORY_ITEMS = "category_items"
-EMITTED = "clean_rows"
-QUARANTINE = "quarantine"
+REPEATED_IDS = "repeated_ids"
 CHECKED = "checked_rows"
+QUARANTINE = "quarantine"
 
 ITEM_PRICE_SCHEMA = T.StructType(
     [T.StructField("item", T.StringType()), T.StructField("price_per_unit", T.DoubleType()), T.StructField("first_line", T.LongType())]
@@ -45,6 +48,7 @@ CATEGORY_ITEM_SCHEMA = T.StructType(
 )
 SEEN_SCHEMA = T.StructType([T.StructField("raw_id", T.StringType())])
 EMITTED_SCHEMA = T.StructType([*CLEAN_SCHEMA.fields, T.StructField(ORDER_COLUMN, T.LongType())])
+CHECKED_SCHEMA = T.StructType([*EMITTED_SCHEMA.fields, T.StructField("broken_rules", T.ArrayType(T.StringType()))])
 
 
 def first_rows(store: BatchStore, name: str, batch: DataFrame, batch_id: int) -> DataFrame:
@@ -105,39 +109,46 @@ def recover_with_earlier_rows(std: DataFrame, item_prices: DataFrame, category_i
 
 
 def _learn(std: DataFrame) -> tuple[DataFrame, DataFrame]:
-    known = std.where(F.col("item").isNotNull() & F.col("price_per_unit").isNotNull()).withColumn(
-        "first_line", F.col(ORDER_COLUMN)
-    )
-    ip = _first_per_key(known.select("item", "price_per_unit", "first_line"), ["item"], "price_per_unit")
+    """Both lookups of these rows, from one pass: rows are first combined per category, item and price."""
+    known = std.where(F.col("item").isNotNull() & F.col("price_per_unit").isNotNull())
+    known = known.groupBy("category", "item", "price_per_unit").agg(F.min(ORDER_COLUMN).alias("first_line"))
+    ip = _first_per_key(known, ["item"], "price_per_unit")
     ci = _first_per_key(
-        known.select("category", F.col("price_per_unit").try_cast(PRICE_KEY).alias("price_key"), "item", "first_line"),
-        ["category", "price_key"],
-        "item",
+        known.withColumn("price_key", F.col("price_per_unit").try_cast(PRICE_KEY)), ["category", "price_key"], "item"
     )
     return ip.select(*ITEM_PRICE_SCHEMA.names), ci.select(*CATEGORY_ITEM_SCHEMA.names)
 
 
-def check_rules(finished: DataFrame, earlier_ids: DataFrame | None = None) -> DataFrame:
-    """Cleaned rows with ``broken_rules``: the table rules each breaks, empty for rows to emit.
-
-    A row breaks ``unique_id`` when its trimmed id was emitted before, or an
-    earlier row of this batch that passes the other rules has the same id.
-    The earliest passing row per id comes from one window over the id, with
-    passing rows ordered first; a hot id is sorted within its own partition
-    only, and only this batch's rows are involved.
-    """
+def check_rules(finished: DataFrame) -> DataFrame:
+    """Cleaned rows with ``broken_rules``: the row rules each breaks, empty for rows to emit."""
     rules = clean_row_rules()
-    others = F.array_compact(F.array(*[F.when(pred, F.lit(name)) for name, pred in rules.items()]))
-    marked = finished.withColumn("broken_rules", others).withColumn("_fails", F.size("broken_rules") > 0)
-    w = Window.partitionBy("transaction_id").orderBy(F.col("_fails"), F.col(ORDER_COLUMN))
-    ranked = marked.withColumn("_pos", F.row_number().over(w))
-    repeated = F.col("_pos") > 1
-    if earlier_ids is not None:
-        seen = earlier_ids.select(F.col("transaction_id").alias("_seen_id")).distinct()
-        ranked = ranked.join(seen, F.col("transaction_id").eqNullSafe(F.col("_seen_id")), "left")
-        repeated = repeated | F.col("_seen_id").isNotNull()
-    broken = F.when(~F.col("_fails") & repeated, F.array(F.lit("unique_id"))).otherwise(F.col("broken_rules"))
-    return ranked.withColumn("broken_rules", broken).drop("_fails", "_pos", "_seen_id")
+    names = F.array_compact(F.array(*[F.when(pred, F.lit(name)) for name, pred in rules.items()]))
+    passes = ~reduce(or_, rules.values())
+    return finished.withColumn("broken_rules", F.when(passes, F.array().cast("array<string>")).otherwise(names))
+
+
+def passing(checked: DataFrame) -> DataFrame:
+    """The rows to emit: those that break no rule."""
+    return checked.where(F.size("broken_rules") == 0).select(*EMITTED_SCHEMA.names)
+
+
+def _repeats_rule(checked: DataFrame, repeats: Column) -> DataFrame:
+    """Let rows that ``repeats`` marks break ``unique_id``, if they break no other rule."""
+    broken = F.when((F.size("broken_rules") == 0) & repeats, F.array(F.lit("unique_id"))).otherwise(F.col("broken_rules"))
+    return checked.withColumn("broken_rules", broken)
+
+
+def keep_first_passing(checked: DataFrame) -> DataFrame:
+    """Of the rows with one trimmed id that pass the other rules, all but the earliest break ``unique_id``."""
+    w = Window.partitionBy("transaction_id").orderBy(F.size("broken_rules") > 0, F.col(ORDER_COLUMN))
+    return _repeats_rule(checked.withColumn("_pos", F.row_number().over(w)), F.col("_pos") > 1).drop("_pos")
+
+
+def not_emitted_before(checked: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Rows whose trimmed id is among the ``earlier`` rows break ``unique_id``."""
+    seen = earlier.select(F.col("transaction_id").alias("_seen_id"), F.lit(True).alias("_seen")).distinct()
+    joined = checked.join(seen, F.col("transaction_id").eqNullSafe(F.col("_seen_id")), "left")
+    return _repeats_rule(joined, F.col("_seen").isNotNull()).drop("_seen_id", "_seen")
 
 
 def _merged_lookup(store: BatchStore, name: str, schema: T.StructType, batch_id: int, learned: DataFrame, keys: list[str], value: str) -> DataFrame:
@@ -147,14 +158,23 @@ def _merged_lookup(store: BatchStore, name: str, schema: T.StructType, batch_id:
 
 
 def clean_batch(store: BatchStore, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Clean one micro-batch of the export; returns the rows appended to the clean table for this batch."""
+    """Clean one micro-batch of the export; returns its :func:`passing` rows, read from the table of checked rows."""
     new = standardize_fields(first_rows(store, STANDARDIZED, batch, batch_id), raw_discount=True)
     std = store.write(STANDARDIZED, batch_id, new).drop("raw_id")
     batch_ip, batch_ci = _learn(std)
     ip = _merged_lookup(store, ITEM_PRICES, ITEM_PRICE_SCHEMA, batch_id, batch_ip, ["item"], "price_per_unit")
     ci = _merged_lookup(store, CATEGORY_ITEMS, CATEGORY_ITEM_SCHEMA, batch_id, batch_ci, ["category", "price_key"], "item")
-    finished = finish_rows(recover_with_earlier_rows(std, ip, ci))
-    earlier = store.read(EMITTED, EMITTED_SCHEMA, before=batch_id) if store.has_earlier(EMITTED, batch_id) else None
-    checked = store.write(CHECKED, batch_id, check_rules(finished, earlier))
+    # Raw ids are unique by now. Few ids are equal after trimming, and only their rows are shuffled to be compared.
+    ids = std.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+    repeated = store.write(REPEATED_IDS, batch_id, ids.select(F.col("transaction_id").alias("_repeated")))
+
+    def checked_rows(how: str) -> DataFrame:
+        rows = std.join(repeated, F.col("transaction_id").eqNullSafe(F.col("_repeated")), how)
+        return check_rules(finish_rows(recover_with_earlier_rows(rows, ip, ci)))
+
+    checked = checked_rows("left_anti").unionByName(keep_first_passing(checked_rows("left_semi")))
+    if store.has_earlier(CHECKED, batch_id):
+        checked = not_emitted_before(checked, passing(store.read(CHECKED, CHECKED_SCHEMA, before=batch_id)))
+    checked = store.write(CHECKED, batch_id, checked.select(*CHECKED_SCHEMA.names))
     store.write(QUARANTINE, batch_id, checked.where(F.size("broken_rules") > 0))
-    return store.write(EMITTED, batch_id, checked.where(F.size("broken_rules") == 0).select(*CLEAN_COLUMNS, ORDER_COLUMN))
+    return passing(checked)

@@ -22,7 +22,7 @@ from retailflow.plans.cleaning import ingest_raw_export
 from retailflow.plans.publishing import merge_rows
 from retailflow.schema import CLEAN_COLUMNS, DATA_COLUMNS, ORDER_COLUMN, RAW_SCHEMA
 from retailflow.sources import files, versions
-from retailflow.streaming.cleaner import DEDUP, EMITTED, EMITTED_SCHEMA, clean_batch, dedup_batch
+from retailflow.streaming.cleaner import CHECKED, CHECKED_SCHEMA, DEDUP, EMITTED_SCHEMA, clean_batch, dedup_batch, passing
 from retailflow.streaming.state import BatchStore
 
 Handler = Callable[[BatchStore, DataFrame, int], object]
@@ -77,10 +77,10 @@ def _running_totals(source: DataFrame, work_dir: str, keys: list[str], **totals:
     """
     store = run_stream(source, work_dir, clean_batch)
     adding = [total.alias(name) for name, total in totals.items()]
-    if not store.batches(EMITTED):  # nothing has arrived yet
+    if not store.batches(CHECKED):  # nothing has arrived yet
         return source.sparkSession.createDataFrame([], EMITTED_SCHEMA).groupBy(*keys).agg(*adding)
-    clean = source.sparkSession.readStream.schema(EMITTED_SCHEMA).option("recursiveFileLookup", True).parquet(store.path(EMITTED))
-    result = clean.groupBy(*keys).agg(*adding)
+    checked = source.sparkSession.readStream.schema(CHECKED_SCHEMA).option("recursiveFileLookup", True).parquet(store.path(CHECKED))
+    result = passing(checked).groupBy(*keys).agg(*adding)
     query = (
         result.writeStream.outputMode("complete")
         .foreachBatch(lambda table, batch_id: store.write(TOTALS, batch_id, table) and None)
@@ -133,7 +133,7 @@ def stream_dedup_transactions(source: DataFrame, work_dir: str) -> DataFrame:
 def stream_clean_transactions(source: DataFrame, work_dir: str) -> DataFrame:
     """Cleaned rows appended as the export streams in (lookups from earlier lines only)."""
     store = run_stream(source, work_dir, clean_batch)
-    return store.read(EMITTED, EMITTED_SCHEMA).select(*CLEAN_COLUMNS)
+    return passing(store.read(CHECKED, CHECKED_SCHEMA)).select(*CLEAN_COLUMNS)
 
 
 def stream_monthly_revenue(source: DataFrame, work_dir: str) -> DataFrame:

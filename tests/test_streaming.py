@@ -98,6 +98,25 @@ def test_stream_clean_is_the_same_for_one_batch(spark, arrived, raw_pdf):
     assert_same_rows(a, b)
 
 
+def test_only_rows_with_equal_trimmed_ids_are_compared_and_clean_rows_are_written_once(spark, scratch_dir):
+    # Made-up export lines for the test: T1 is exported with padding as well, and its first line has no valid quantity.
+    sale = ("C1", "Toys", "SKU-TOY-001", "2.5", "2", "5.0", "Cash", "Online", "2024-01-05", "True")
+    broken = (*sale[:4], "-2", "-5.0", *sale[6:])
+    lines = [("T1", broken), (" T1", sale), ("T1 ", sale), ("T2", sale), ("T3", sale), (" T2", sale)]
+    raw = pd.DataFrame([(i + 2, key, *rest) for i, (key, rest) in enumerate(lines)], columns=["line_no", *ref.DATA])
+    _arrive(scratch_dir, raw, [5])
+    work = _work()
+    got = streaming.stream_clean_transactions(_source(spark, scratch_dir), work)
+    assert sorted(r.transaction_id for r in got.collect()) == ["T1", "T2", "T3"]
+    state = os.path.join(work, "state")
+    rejected = spark.read.parquet(os.path.join(state, "quarantine")).select("line_no", "broken_rules").collect()
+    assert {r.line_no: r.broken_rules[-1] for r in rejected} == {2: "positive_total", 4: "unique_id", 7: "unique_id"}
+    compared = spark.read.parquet(os.path.join(state, "repeated_ids")).collect()
+    assert [r[0] for r in compared] == ["T1"]
+    copies = [name for name in os.listdir(state) if "year_month" in spark.read.parquet(os.path.join(state, name)).columns]
+    assert sorted(copies) == ["checked_rows", "quarantine"]
+
+
 def test_stream_aggregates_equal_batch_reports_over_emitted_rows(spark, sf0001, arrived):
     emitted = streaming.stream_clean_transactions(_source(spark, arrived), _work())
     monthly = streaming.stream_monthly_revenue(_source(spark, arrived), _work()).collect()
